@@ -86,9 +86,12 @@ def tokenize(text: str | Column) -> Column:
 
 
 def remove_stop_words(words: str | Column, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> Column:
-    """Drops stop words (case-insensitively), keeping order, repeats and empties."""
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(_col(words), lambda w: ~F.array_contains(stop, F.lower(w)))
+    """Drops stop words (case-insensitively), keeping order, repeats and empties.
+
+    A long literal ``IN`` list is planned as a hash-set lookup.
+    """
+    stop = [w.lower() for w in stop_words]
+    return F.filter(_col(words), lambda w: ~F.coalesce(F.lower(w).isin(*stop), F.lit(False)))
 
 
 def drop_empty(words: str | Column) -> Column:
