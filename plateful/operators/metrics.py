@@ -18,18 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def regression_metrics(df: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
-    """One row: ``n_scored``, ``rmse``, ``r2`` (null when the labels are constant)."""
+def regression_metrics(
+    df: DataFrame, label: str = "rating", prediction: str = "prediction", baseline: str | None = None
+) -> DataFrame:
+    """One row: ``n_scored``, ``rmse``, ``r2`` (null when the labels are
+    constant) and, given a ``baseline`` prediction column, ``baseline_rmse``."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    agg = df.agg(
+    sums = [
         F.count(F.lit(1)).alias("n_scored"),
         F.sum((y - p) * (y - p)).alias("sse"),
         (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
-    )
+    ]
+    if baseline:
+        b = F.col(baseline).cast("double")
+        sums.append(F.sqrt(F.avg((y - b) * (y - b))).alias("baseline_rmse"))
+    agg = df.agg(*sums)
     return agg.select(
         "n_scored",
         F.sqrt(F.col("sse") / F.col("n_scored")).alias("rmse"),
         F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
+        *(["baseline_rmse"] if baseline else []),
     )
 
 
