@@ -31,3 +31,9 @@ def ingest_exports(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Da
     quarantine(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/reviews"), spark.read.parquet(f"{out_dir}/quarantine")
+
+
+def review_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records that cannot be typed: missing fields, or a rating or date
+    that does not read, with file name, record number and reason."""
+    return quarantine(parsed_exports(spark, data_dir))

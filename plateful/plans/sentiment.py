@@ -69,6 +69,15 @@ def classifier_pipeline(vocab_size: int = TF.DEFAULT_VOCAB_SIZE) -> Pipeline:
     )
 
 
+def training_partitions(df: DataFrame) -> DataFrame:
+    """One partition per core for the iterative optimiser: every iteration is
+    a distributed job, and more tasks than cores only add scheduling rounds."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() > cores:
+        return df.coalesce(cores)
+    return df
+
+
 def split_documents(
     spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, train_share: int = TRAIN_SHARE
 ) -> tuple[DataFrame, list[str]]:
@@ -84,7 +93,7 @@ def fit_sentiment(spark: SparkSession, data_dir: str, vocab_size: int = TF.DEFAU
     """Fits the classifier on the training documents; returns it and the documents."""
     docs, phrases = split_documents(spark, data_dir)
     docs = docs.withColumn("label", F.col("label").cast("double")).persist()
-    train = docs.where(F.col("split") == "train")
+    train = training_partitions(docs.where(F.col("split") == "train"))
     model = classifier_pipeline(vocab_size).fit(train)
     return SentimentModel(model, phrases), docs
 

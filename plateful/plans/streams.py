@@ -108,3 +108,42 @@ def stream_trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trigram counts over streamed review text (at least 51 times)."""
     out, ckpt = _folders(spark, "trigram-counts")
     return jobs.run_trigram_counts(spark, tables.table_path(data_dir, tables.REVIEWS), out, ckpt)
+
+
+STREAM_REVIEW_QUARANTINE_SQL = f"""
+SELECT review_id, user_id, business_id, stars, ingested_at, reason, count(*) AS n_rows FROM (
+  SELECT *, CASE
+      WHEN NOT coalesce(regexp_full_match(review_id, '[A-Za-z0-9_-]{{22}}'), false) THEN 'bad_id'
+      WHEN NOT coalesce({_VALID_SQL} BETWEEN 1 AND 5, false) THEN 'bad_stars'
+      WHEN business_id IS NULL THEN 'no_business'
+      WHEN user_id IS NULL THEN 'no_user' END AS reason
+  FROM reviews)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
+def stream_review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries the streaming ingest sets aside, with the first check they
+    fail; identical rows are reported once with their count."""
+    out, ckpt = _folders(spark, "review-ingest")
+    jobs.run_review_ingest(spark, tables.table_path(data_dir, tables.REVIEWS), out, ckpt)
+    return jobs.quarantine_table(spark, out)
+
+
+LATE_REVIEW_DELIVERIES_SQL = f"""
+SELECT business_id, CAST(date AS DATE) AS day, count(*) AS n_late,
+       max(ingested_at - date) AS max_delay
+FROM reviews
+WHERE business_id IS NOT NULL AND date IS NOT NULL AND {_VALID_SQL} BETWEEN 1 AND 5
+  AND ingested_at > date + INTERVAL 720 HOUR
+GROUP BY ALL
+"""
+
+
+def late_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side output of the on-time daily ratings stream: per business and
+    day written, how many rated deliveries arrived over 30 days late and the
+    longest delay."""
+    out, ckpt = _folders(spark, "daily-ratings")
+    jobs.run_daily_business_ratings(spark, tables.table_path(data_dir, tables.REVIEWS), out, ckpt)
+    return jobs.late_table(spark, out)

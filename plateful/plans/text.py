@@ -147,7 +147,8 @@ def merged_documents(
     Columns: ``review_id``, ``business_id``, ``rating``, ``label``, ``merged``,
     ``terms``.
     """
-    docs = _texted(spark, data_dir)
+    # Read twice (phrase mining, then merging): keep the de-duplicated rows.
+    docs = _texted(spark, data_dir).persist()
     phrases = TF.phrase_list(frequent_trigram_table(docs, min_count, top_k))
     merged = docs.withColumn("merged", merge_phrases_expr(F.lower("text"), phrases))
     merged = merged.withColumn("terms", drop_empty(remove_stop_words(tokenize("merged"))))

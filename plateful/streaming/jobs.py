@@ -67,6 +67,15 @@ def current_from_valid_log(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined deliveries with their reason; identical rows once, counted."""
+    schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("reason", T.StringType())])
+    log = read_log(spark, out_dir, "quarantine", schema)
+    return log.groupBy("review_id", "user_id", "business_id", "stars", "ingested_at", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def run_review_ingest(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -161,10 +170,14 @@ def run_daily_business_ratings(
     return _write_result(result, out_dir, "daily_ratings")
 
 
-def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Late rows per batch, from the side log."""
+def late_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Late deliveries per business and day written, from the side log: their
+    number and the longest delay."""
     schema = T.StructType([f for f in REVIEW_SCHEMA.fields if f.name in ON_TIME_COLUMNS])
-    return read_log(spark, out_dir, "late", schema).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_late"))
+    late = read_log(spark, out_dir, "late", schema)
+    return late.groupBy("business_id", F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_late"), F.max(F.col("ingested_at") - F.col("date")).alias("max_delay")
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -20,6 +20,8 @@ CASES = [
     (ST.stream_daily_business_ratings, ST.STREAM_DAILY_BUSINESS_RATINGS_SQL),
     (ST.stream_city_review_counts, ST.STREAM_CITY_REVIEW_COUNTS_SQL),
     (ST.stream_trigram_counts, ST.STREAM_TRIGRAM_COUNTS_SQL),
+    (ST.stream_review_quarantine, ST.STREAM_REVIEW_QUARANTINE_SQL),
+    (ST.late_review_deliveries, ST.LATE_REVIEW_DELIVERIES_SQL),
 ]
 
 
