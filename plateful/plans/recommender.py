@@ -9,6 +9,7 @@ user-item pair in a join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from plateful.functions.reviews import split_bucket
 from plateful.operators import metrics as M
 from plateful.operators.dense_ids import dense_ids
+from plateful.operators.partitioning import task_count
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY, scope_businesses
 from plateful.plans.reviews import CURRENT_VALID_SQL, SCOPED_BUSINESSES_SQL, current_valid
 from plateful.sources import tables
@@ -32,6 +34,9 @@ MAX_ITER = 10
 GRID_RANKS = (10, 20)
 GRID_REGS = (0.01, 0.3, 0.8)
 TOP_K = 10
+GRID_PARALLELISM = 3
+# Training ratings per ALS block.
+RATINGS_PER_BLOCK = 20_000
 
 
 @dataclass
@@ -68,15 +73,31 @@ def with_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return rows.withColumn("bucket", split_bucket("review_id", seed))
 
 
-def als(rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER, seed: int = ALS_SEED) -> ALS:
+def als(
+    rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER, seed: int = ALS_SEED, blocks: int | None = None
+) -> ALS:
     """Explicit-feedback, non-negative ALS; unseen users and items are dropped
-    when scoring."""
+    when scoring.
+
+    The factor matrices are split into ``blocks`` blocks; ``fit_als`` sizes
+    them to the ratings (see ``operators.partitioning``) instead of a fixed
+    ten, so small fits run in few tasks and large ones use every core.
+    """
+    if blocks is None:
+        active = SparkSession.getActiveSession()
+        blocks = active.sparkContext.defaultParallelism if active is not None else 10
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         nonnegative=True, coldStartStrategy="drop", seed=seed,
+        numUserBlocks=max(1, blocks), numItemBlocks=max(1, blocks),
     )
 
 
+def fit_als(train: DataFrame, rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALSModel:
+    """Fits ALS with blocks sized to the training ratings."""
+    return als(rank, reg, max_iter, blocks=task_count(train, RATINGS_PER_BLOCK)).fit(train)
+
+
 def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFrame, DataFrame]:
     ratings = build_ratings(spark, data_dir)
     rows = with_split(ratings.rows).persist()
@@ -85,7 +106,7 @@ def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFra
 
 def fit_default(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFrame, DataFrame, ALSModel]:
     ratings, train, test = _split_ratings(spark, data_dir)
-    return ratings, train, test, als().fit(train)
+    return ratings, train, test, fit_als(train)
 
 
 # ---------------------------------------------------------------------------
@@ -173,16 +194,23 @@ def recommend_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
 
 
 def grid_search(
-    fit_rows: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS, max_iter: int = MAX_ITER
+    fit_rows: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS, max_iter: int = MAX_ITER,
+    parallelism: int = GRID_PARALLELISM,
 ) -> list[tuple[int, float, float | None]]:
-    """Validation RMSE of every (rank, reg) point, in grid order."""
-    out = []
-    for rank in ranks:
-        for reg in regs:
-            model = als(rank, reg, max_iter).fit(fit_rows)
-            row = M.regression_metrics(model.transform(validation), "rating", "prediction").first()
-            out.append((int(rank), float(reg), row["rmse"]))
-    return out
+    """Validation RMSE of every (rank, reg) point, in grid order.
+
+    The fits are independent Spark jobs and run ``parallelism`` at a time.
+    """
+    points = [(int(rank), float(reg)) for rank in ranks for reg in regs]
+    blocks = task_count(fit_rows, RATINGS_PER_BLOCK)
+
+    def score(point: tuple[int, float]) -> tuple[int, float, float | None]:
+        model = als(point[0], point[1], max_iter, blocks=blocks).fit(fit_rows)
+        row = M.regression_metrics(model.transform(validation), "rating", "prediction").first()
+        return point[0], point[1], row["rmse"]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(points)))) as pool:
+        return list(pool.map(score, points))
 
 
 def best_point(points: list[tuple[int, float, float | None]]) -> tuple[int, float]:
@@ -216,7 +244,7 @@ def tuned_recommend_items(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     training rows."""
     ratings, rows, points = _grid(spark, data_dir)
     rank, reg = best_point(points)
-    model = als(rank, reg).fit(rows.where(F.col("bucket") < TRAIN_SHARE))
+    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), rank, reg)
     recs = user_recommendations(model, ratings, k)
     return recs.select(
         "user", "rank", "item", "business_name", "score",
@@ -306,12 +334,12 @@ def recommender_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     ratings = build_ratings(spark, data_dir)
     rows = with_split(ratings.rows).persist()
     train, test = rows.where(F.col("bucket") < TRAIN_SHARE), rows.where(F.col("bucket") >= TRAIN_SHARE)
-    model = als().fit(train)
+    model = fit_als(train)
     quality = M.regression_metrics(model.transform(test), "rating", "prediction").first()
     fit_rows = rows.where(F.col("bucket") < FIT_SHARE)
     validation = rows.where((F.col("bucket") >= FIT_SHARE) & (F.col("bucket") < TRAIN_SHARE))
     best_rank, best_reg = best_point(grid_search(fit_rows, validation))
-    tuned = als(best_rank, best_reg).fit(train)
+    tuned = fit_als(train, best_rank, best_reg)
     n_user_recs = user_recommendations(tuned, ratings, k).count()
     n_item_recs = item_recommendations(tuned, ratings, k).count()
     sizes = {r["s"]: r["n"] for r in rows.groupBy((F.col("bucket") < TRAIN_SHARE).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}

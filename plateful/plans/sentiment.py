@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plateful.functions.reviews import split_bucket, valid_rating
 from plateful.operators import metrics as M
 from plateful.operators import text_features as TF
+from plateful.operators.partitioning import for_iterative_fit
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY
 from plateful.plans.reviews import RESTAURANT_REVIEWS_SQL, current
 from plateful.plans.text import labelled_review_table, merged_documents
@@ -30,6 +31,8 @@ TRAIN_SHARE = 80
 SVM_ITERATIONS = 50
 SVM_REG = 0.01
 TOP_TERMS = 25
+# Training documents per task of the SVM's iterations.
+DOCS_PER_TASK = 50_000
 
 
 @dataclass
@@ -69,15 +72,6 @@ def classifier_pipeline(vocab_size: int = TF.DEFAULT_VOCAB_SIZE) -> Pipeline:
     )
 
 
-def training_partitions(df: DataFrame) -> DataFrame:
-    """One partition per core for the iterative optimiser: every iteration is
-    a distributed job, and more tasks than cores only add scheduling rounds."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > cores:
-        return df.coalesce(cores)
-    return df
-
-
 def split_documents(
     spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, train_share: int = TRAIN_SHARE
 ) -> tuple[DataFrame, list[str]]:
@@ -93,7 +87,7 @@ def fit_sentiment(spark: SparkSession, data_dir: str, vocab_size: int = TF.DEFAU
     """Fits the classifier on the training documents; returns it and the documents."""
     docs, phrases = split_documents(spark, data_dir)
     docs = docs.withColumn("label", F.col("label").cast("double")).persist()
-    train = training_partitions(docs.where(F.col("split") == "train"))
+    train = for_iterative_fit(docs.where(F.col("split") == "train"), DOCS_PER_TASK)
     model = classifier_pipeline(vocab_size).fit(train)
     return SentimentModel(model, phrases), docs
 
