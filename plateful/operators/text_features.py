@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateful.functions.text import clean_text, drop_empty, merge_phrases, remove_stop_words, tokenize, trigrams
+from plateful.operators.dense_ids import number_rows
 
 DEFAULT_VOCAB_SIZE = 262_144
 PHRASE_MIN_COUNT = 51
@@ -59,9 +60,35 @@ def term_counts(docs: DataFrame, id_col: str = "review_id", terms_col: str = "te
 
 def vocabulary(tf: DataFrame, size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """The ``size`` terms with the greatest total count (ties: term ascending),
-    with their document frequency ``df`` and ``total``."""
+    with their document frequency ``df`` and ``total``.
+
+    No single task sorts candidates: a histogram of totals (at most ``size``
+    rows reach the driver) gives the cut-off total; terms above it are all
+    kept, and only the terms tied at the cut-off are ranked, by the
+    range-partitioned numbering, to fill the remaining places.
+    """
     stats = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    return stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
+    histogram = (
+        stats.groupBy("total").agg(F.count(F.lit(1)).alias("n_terms"))
+        .orderBy(F.col("total").desc()).limit(size).collect()
+    )
+    kept = 0
+    for row in histogram:
+        if kept + row["n_terms"] > size:
+            cutoff, room = row["total"], size - kept
+            above = stats.where(F.col("total") > cutoff)
+            tied = number_rows(stats.where(F.col("total") == cutoff), [F.col("term").asc()], "_place")
+            return above.unionByName(tied.where(F.col("_place") <= room).drop("_place"))
+        kept += row["n_terms"]
+        if kept == size:
+            return stats.where(F.col("total") >= row["total"])
+    return stats
+
+
+def vocabulary_terms(vocab: DataFrame) -> list[str]:
+    """Vocabulary terms by total count descending, then term (bounded by the
+    vocabulary size, so safe to collect)."""
+    return [r["term"] for r in vocab.orderBy(F.col("total").desc(), F.col("term").asc()).select("term").collect()]
 
 
 def restrict_to_vocabulary(tf: DataFrame, vocab: DataFrame) -> DataFrame:

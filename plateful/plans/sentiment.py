@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,12 +57,21 @@ class SentimentModel:
         return scored.withColumn("margin", margin).withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
-def classifier_pipeline(vocab_size: int = TF.DEFAULT_VOCAB_SIZE) -> Pipeline:
+def classifier_pipeline(vocab_size: int = TF.DEFAULT_VOCAB_SIZE, vocabulary: list[str] | None = None) -> Pipeline:
     """Term counts, smoothed IDF and a hinge-loss linear SVM (L2 0.01, 50
-    iterations, no intercept, unscaled features)."""
+    iterations, no intercept, unscaled features).
+
+    Given a ``vocabulary`` the term counter is fixed to it; otherwise it is
+    learned by Spark ML's ``CountVectorizer``.
+    """
+    counter = (
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="tf")
+        if vocabulary is not None
+        else CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=1.0)
+    )
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=1.0),
+            counter,
             IDF(inputCol="tf", outputCol="features"),
             LinearSVC(
                 featuresCol="features", labelCol="label", maxIter=SVM_ITERATIONS, regParam=SVM_REG,
@@ -88,7 +97,8 @@ def fit_sentiment(spark: SparkSession, data_dir: str, vocab_size: int = TF.DEFAU
     docs, phrases = split_documents(spark, data_dir)
     docs = docs.withColumn("label", F.col("label").cast("double")).persist()
     train = for_iterative_fit(docs.where(F.col("split") == "train"), DOCS_PER_TASK)
-    model = classifier_pipeline(vocab_size).fit(train)
+    vocab = TF.vocabulary_terms(TF.vocabulary(TF.term_counts(train), vocab_size))
+    model = classifier_pipeline(vocab_size, vocab).fit(train)
     return SentimentModel(model, phrases), docs
 
 

@@ -212,3 +212,13 @@ def test_version_merge_is_idempotent_and_order_free(spark):
     batched = merge_versions(merge_versions(merge_versions(None, b), a), b)
     assert sorted(latest_versions(batched).collect()) == once
     assert {r["review_id"]: r["n_versions"] for r in once} == {"r1": 2, "r2": 1}
+
+
+def test_vocabulary_cut_keeps_top_terms_and_breaks_ties_by_term(spark):
+    rows = [("d1", "a", 5), ("d1", "b", 3), ("d2", "c", 3), ("d2", "d", 3), ("d3", "e", 1), ("d3", "b", 1)]
+    tf = spark.createDataFrame(rows, "review_id string, term string, tf long")
+    # totals: a 5, b 4, c 3, d 3, e 1
+    assert TF.vocabulary_terms(TF.vocabulary(tf, 3)) == ["a", "b", "c"]
+    assert TF.vocabulary_terms(TF.vocabulary(tf, 2)) == ["a", "b"]
+    assert TF.vocabulary_terms(TF.vocabulary(tf, 10)) == ["a", "b", "c", "d", "e"]
+    assert {r["term"]: r["df"] for r in TF.vocabulary(tf, 10).collect()}["b"] == 2
