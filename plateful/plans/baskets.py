@@ -86,12 +86,14 @@ def shard_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liked_basket_table(
     reviews: DataFrame, businesses: DataFrame, category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY,
-    liked: tuple[float, ...] = (3.0, 4.0, 5.0),
+    liked: tuple[float, ...] = (3.0, 4.0, 5.0), distinct: bool = True,
 ) -> DataFrame:
     """One basket per user of the distinct cleaned names of scoped businesses
     the user rated with a liked rating (current reviews with complete votes).
 
-    ``reviews`` must already hold one current row per review.
+    ``reviews`` must already hold one current row per review.  With
+    ``distinct=False`` a basket keeps one entry per liked review, repeats
+    included, in no set order.
     """
     scoped = scope_businesses(businesses, category, city).select(
         "business_id", normalize_name("name").alias("item")
@@ -103,7 +105,8 @@ def liked_basket_table(
         .join(scoped, "business_id")
         .where(F.col("item") != "")
     )
-    baskets = liked_rows.groupBy("user_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    collected = F.array_sort(F.collect_set("item")) if distinct else F.collect_list("item")
+    baskets = liked_rows.groupBy("user_id").agg(collected.alias("items"))
     return baskets.select("user_id", "items", F.size("items").alias("n_items"))
 
 

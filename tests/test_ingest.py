@@ -74,3 +74,32 @@ def test_ingest_writes_rows_and_quarantine(spark, sf001, scratch):
     assert rows.count() == ingest.review_csv_ingest(spark, sf001).count()
     assert bad.count() >= 1
     assert set(r["reason"] for r in bad.collect()) <= {"missing_fields", "bad_stars", "bad_date"}
+
+
+def test_csv_table_round_trip_keeps_quotes_and_line_breaks(spark, sf0001, scratch):
+    from plateful.sources.csv_tables import read_csv_table, write_csv_table
+    from plateful.sources.tables import REVIEW_SCHEMA
+
+    original = tables.reviews(spark, sf0001)
+    path = os.path.join(scratch, "reviews-csv")
+    write_csv_table(original, path)
+    back = read_csv_table(spark, path, REVIEW_SCHEMA)
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert original.where(F.col("text").contains("\n")).count() > 0
+
+
+def test_csv_table_types_junk_as_null(spark, scratch):
+    from pyspark.sql import types as T
+
+    from plateful.sources.csv_tables import read_csv_table
+
+    path = os.path.join(scratch, "junk.csv")
+    # Made-up rows for the test: a quoted comma and line break, a rating word, an empty vote.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('id,stars,text,useful\nx1,4.0,"a, b\nc",3\nx2,five,plain,\n')
+    schema = T.StructType([
+        T.StructField("id", T.StringType()), T.StructField("stars", T.DoubleType()),
+        T.StructField("text", T.StringType()), T.StructField("useful", T.IntegerType()),
+    ])
+    rows = sorted(read_csv_table(spark, path, schema).collect())
+    assert [tuple(r) for r in rows] == [("x1", 4.0, "a, b\nc", 3), ("x2", None, "plain", None)]
