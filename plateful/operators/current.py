@@ -28,13 +28,47 @@ def _tie_fields(df: DataFrame) -> list[str]:
     return [c for c in TIE_ORDER if c in df.columns]
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id: its current version, columns as delivered."""
+def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per review_id: its current version, columns as delivered.
+
+    With ``columns`` only those are returned (with review_id).  When they do
+    not include the text, the text is kept out of the shuffle: see
+    ``_current_without_text``.
+    """
+    if columns is not None and "text" not in columns and "text" in reviews.columns:
+        return _current_without_text(reviews, [c for c in columns if c != "review_id"])
     fields = _tie_fields(reviews)
     latest = reviews.groupBy("review_id").agg(F.max(F.struct(*fields)).alias("v"))
-    return latest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in fields]).select(
+    out = latest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in fields]).select(
         *[c for c in reviews.columns if c in fields or c == "review_id"]
     )
+    return out if columns is None else out.select("review_id", *[c for c in columns if c != "review_id"])
+
+
+def _current_without_text(reviews: DataFrame, wanted: list[str]) -> DataFrame:
+    """Current versions of the ``wanted`` columns without shuffling text.
+
+    Each delivery carries two independent hashes of everything but its key
+    and arrival time.  Per review_id, the greatest (arrival, hashes) and the
+    greatest (arrival, inverted hashes) agree exactly when every delivery at
+    the latest arrival is the same row, which is the common case; its narrow
+    columns are then the answer.  Only the review_ids whose latest deliveries
+    differ, where text breaks the tie, are resolved again from full rows.
+    """
+    rest = [c for c in _tie_fields(reviews) if c != "ingested_at"]
+    # Spark's hashes skip nulls, so the null pattern is hashed as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rest])
+    h1, h2 = F.xxhash64(nulls, *rest), F.hash(nulls, *rest).cast("long")
+    narrow = [c for c in wanted if c != "ingested_at"]
+    top = reviews.groupBy("review_id").agg(
+        F.max(F.struct("ingested_at", h1.alias("h1"), h2.alias("h2"), *narrow)).alias("hi"),
+        F.max(F.struct("ingested_at", F.bitwise_not(h1).alias("n1"), F.bitwise_not(h2).alias("n2"))).alias("lo"),
+    )
+    tied = (F.col("hi.h1") != F.bitwise_not(F.col("lo.n1"))) | (F.col("hi.h2") != F.bitwise_not(F.col("lo.n2")))
+    settled = top.where(~tied).select("review_id", *[F.col(f"hi.{c}").alias(c) for c in wanted])
+    contested = top.where(tied).select("review_id")
+    resolved = current_reviews(reviews.join(contested, "review_id", "left_semi")).select("review_id", *wanted)
+    return settled.unionByName(resolved)
 
 
 def review_versions(deliveries: DataFrame) -> DataFrame:

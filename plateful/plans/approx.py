@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct users per business among current reviews."""
-    cur = current(spark, data_dir).where(F.col("business_id").isNotNull())
+    cur = current(spark, data_dir, ["business_id", "user_id"]).where(F.col("business_id").isNotNull())
     return cur.groupBy("business_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")
     )

@@ -114,7 +114,8 @@ def liked_baskets(
     spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY
 ) -> DataFrame:
     """One basket per user of the scoped restaurants they rated 3, 4 or 5."""
-    return liked_basket_table(current(spark, data_dir), tables.businesses(spark, data_dir), category, city)
+    cur = current(spark, data_dir, ["user_id", "business_id", "stars", "useful", "funny", "cool"])
+    return liked_basket_table(cur, tables.businesses(spark, data_dir), category, city)
 
 
 def export_liked_baskets(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

@@ -61,7 +61,9 @@ def build_ratings(
     users = dense_ids(tables.reviewers(spark, data_dir).select("user_id", "name"), "user_id", "user").select(
         "user_id", F.col("name").alias("user_name"), "user"
     )
-    rated = current_valid(spark, data_dir).select("review_id", "user_id", "business_id", "rating")
+    rated = current_valid(spark, data_dir, ["user_id", "business_id", "stars"]).select(
+        "review_id", "user_id", "business_id", "rating"
+    )
     rows = rated.join(items, "business_id").join(users, "user_id").select(
         "review_id", "user", "item", "business_name", "user_name", "rating"
     )
@@ -313,7 +315,7 @@ def user_top_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each user's k best-rated businesses by their own mean rating, packed as
     a ranked list of (rank, business_id, name, mean_rating)."""
     pairs = (
-        current_valid(spark, data_dir)
+        current_valid(spark, data_dir, ["user_id", "business_id", "stars"])
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", "business_id")
         .agg(F.avg("rating").alias("mean_rating"))

@@ -52,14 +52,16 @@ CURRENT_VALID_SQL = f"SELECT *, {VALID_RATING_SQL} AS rating FROM ({CURRENT_REVI
 # Building blocks.
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every delivered review."""
-    return current_reviews(tables.reviews(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current version of every delivered review (only ``columns`` if given;
+    without text among them the text stays out of the shuffle)."""
+    return current_reviews(tables.reviews(spark, data_dir), columns)
 
 
-def current_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current reviews with a usable 1-5 rating, as column ``rating``."""
-    return with_valid_rating(current(spark, data_dir))
+def current_valid(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current reviews with a usable 1-5 rating, as column ``rating``
+    (``columns`` must then include stars)."""
+    return with_valid_rating(current(spark, data_dir, columns))
 
 
 # ---------------------------------------------------------------------------
@@ -233,7 +235,7 @@ def top_reviewed_cities(
     spark: SparkSession, data_dir: str, k: int = 10, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """The k cities with the most current reviews of businesses in a category."""
-    per_business = current(spark, data_dir).groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    per_business = current(spark, data_dir, ["business_id"]).groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     places = in_category(tables.businesses(spark, data_dir), category).where(F.col("city").isNotNull())
     per_city = (
         per_business.join(places.select("business_id", "city"), "business_id")
@@ -335,7 +337,7 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reviews whose business or user is missing from its table."""
     known_business = tables.businesses(spark, data_dir).select("business_id", F.lit(True).alias("_b"))
     known_user = tables.reviewers(spark, data_dir).select("user_id", F.lit(True).alias("_u"))
-    cur = current(spark, data_dir).select("review_id", "business_id", "user_id")
+    cur = current(spark, data_dir, ["business_id", "user_id"])
     flagged = (
         cur.join(known_business, "business_id", "left")
         .join(known_user, "user_id", "left")
@@ -383,7 +385,7 @@ GROUP BY b.business_id, b.name
 
 def business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: current rated reviews, mean rating, positives, date span."""
-    per_business = current_valid(spark, data_dir).groupBy("business_id").agg(
+    per_business = current_valid(spark, data_dir, ["business_id", "stars", "date"]).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg("rating").alias("mean_rating"),
         F.count_if(F.col("rating") >= 4).alias("n_positive"),
@@ -413,7 +415,7 @@ LEFT JOIN reviewers u ON r.user_id = u.user_id
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with current rated reviews: counts, mean rating, active period."""
     per_user = (
-        current_valid(spark, data_dir)
+        current_valid(spark, data_dir, ["user_id", "business_id", "stars", "date"])
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
@@ -449,7 +451,7 @@ def monthly_city_ratings(spark: SparkSession, data_dir: str, category: str = DEF
     combined map-side.
     """
     per_business_month = (
-        current_valid(spark, data_dir)
+        current_valid(spark, data_dir, ["business_id", "stars", "date"])
         .where(F.col("date").isNotNull())
         .groupBy("business_id", F.trunc(F.col("date").cast("date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))

@@ -204,6 +204,25 @@ def test_current_version_tie_breaks(spark):
     assert got == {"r1": ("4", "new"), "r2": ("2", "bbb"), "r3": ("1", "same"), "r4": ("1", "t")}
 
 
+def test_narrow_current_versions_equal_full_rows(spark):
+    rows = [
+        _row("r1", "3", "old", 1), _row("r1", "4", "new", 2),
+        _row("r2", "4", "aaa", 5), _row("r2", "2", "bbb", 5),           # decided by text alone
+        _row("r3", "2", "x", 5), _row("r3", "2", "x", 5),               # identical re-delivery
+        _row("r4", "5", None, 5), _row("r4", "1", "t", 5),
+        (("r5", None, "b", "4", None, "t", 1, 1, 1, datetime(2020, 1, 1, 5))),
+        (("r5", "b", None, "4", None, "t", 1, 1, 1, datetime(2020, 1, 1, 5))),  # nulls swapped
+        _row("r6", "1", "z", 5, user="v"), _row("r6", "1", "z", 5, user="w"),   # differ past text
+        _row("r7", "5", "only", 7),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    cols = ["user_id", "business_id", "stars", "date", "useful", "funny", "cool", "ingested_at"]
+    full = current_reviews(df).select("review_id", *cols)
+    narrow = current_reviews(df, cols)
+    assert narrow.columns == ["review_id", *cols]
+    assert sorted(narrow.collect()) == sorted(full.collect())
+
+
 def test_version_merge_is_idempotent_and_order_free(spark):
     rows = [_row("r1", "3", "a", 1), _row("r1", "3", "a", 1), _row("r1", "5", "b", 2), _row("r2", "2", "c", 3)]
     df = spark.createDataFrame(rows, SCHEMA)

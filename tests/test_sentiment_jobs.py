@@ -71,3 +71,22 @@ def test_business_summary_counts(spark, sf001):
     rows = S.business_sentiment_summary(spark, sf001).collect()
     assert rows
     assert all(0.0 <= r["positive_share"] <= 1.0 and r["n_rated"] <= r["n_scored"] for r in rows)
+
+
+def test_top_terms_lean_toward_their_own_label(spark, sf001):
+    model, docs = S.fit_sentiment(spark, sf001)
+    terms = S.term_weight_table(model).collect()
+    train = docs.where(F.col("split") == "train").select("label", F.array_distinct("terms").alias("t"))
+    n = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    counts = {
+        (r["term"], r["label"]): r["c"]
+        for r in train.select("label", F.explode("t").alias("term")).groupBy("term", "label")
+        .agg(F.count(F.lit(1)).alias("c")).collect()
+    }
+
+    def share(term, label):
+        return counts.get((term, label), 0) / n[label]
+
+    own_neg = sum(share(r["term"], 0.0) > share(r["term"], 1.0) for r in terms if r["side"] == "negative")
+    own_pos = sum(share(r["term"], 1.0) > share(r["term"], 0.0) for r in terms if r["side"] == "positive")
+    assert own_neg >= 20 and own_pos >= 20
