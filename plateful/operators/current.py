@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateful.runtime import checkpoint_dir
 from plateful.sources.tables import REVIEW_COLUMNS
 
 # Tie order for choosing the current version: latest arrival, then text, then
@@ -45,29 +46,53 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
     return out if columns is None else out.select("review_id", *[c for c in columns if c != "review_id"])
 
 
+# Characters of text that order deliveries in the narrow aggregate.  Only
+# deliveries that share the latest arrival and this prefix but differ later in
+# the text need their full rows.
+TEXT_PREFIX = 64
+
+# Contested review ids up to this count are broadcast to pick their full rows
+# out of the reviews scan map-side (22-character ids: about 100 MB); beyond it
+# the full rows are found with a shuffle semi-join.
+MAX_BROADCAST_CONTESTED = 1_000_000
+
+
 def _current_without_text(reviews: DataFrame, wanted: list[str]) -> DataFrame:
     """Current versions of the ``wanted`` columns without shuffling text.
 
-    Each delivery carries two independent hashes of everything but its key
-    and arrival time.  Per review_id, the greatest (arrival, hashes) and the
-    greatest (arrival, inverted hashes) agree exactly when every delivery at
-    the latest arrival is the same row, which is the common case; its narrow
-    columns are then the answer.  Only the review_ids whose latest deliveries
-    differ, where text breaks the tie, are resolved again from full rows.
+    Per review_id the aggregate orders deliveries by arrival, a text prefix,
+    two hashes of the full text and then the remaining tie columns, and keeps
+    only narrow columns.  The greatest (arrival, prefix, hashes) and the
+    greatest (arrival, prefix, inverted hashes) agree exactly when every
+    delivery at the latest arrival and greatest prefix has the same text; the
+    rest of the tie order then decides, so the narrow columns are the answer.
+    Review_ids whose tied deliveries differ beyond the prefix are contested
+    and resolved again from full rows.
+
+    The aggregate is pinned with a reliable checkpoint so the contested ids can
+    be counted before choosing how to fetch their rows: none (the usual case)
+    means no second pass; a bounded number is broadcast into the reviews scan;
+    more use a shuffle semi-join.
     """
-    rest = [c for c in _tie_fields(reviews) if c != "ingested_at"]
-    # Spark's hashes skip nulls, so the null pattern is hashed as well.
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rest])
-    h1, h2 = F.xxhash64(nulls, *rest), F.hash(nulls, *rest).cast("long")
-    narrow = [c for c in wanted if c != "ingested_at"]
+    text = F.col("text")
+    prefix = F.substring(text, 1, TEXT_PREFIX)
+    t1, t2 = F.xxhash64(text), F.hash(text).cast("long")
+    rest = [c for c in _tie_fields(reviews) if c not in ("ingested_at", "text")]
+    extra = [c for c in wanted if c not in rest and c != "ingested_at"]
     top = reviews.groupBy("review_id").agg(
-        F.max(F.struct("ingested_at", h1.alias("h1"), h2.alias("h2"), *narrow)).alias("hi"),
-        F.max(F.struct("ingested_at", F.bitwise_not(h1).alias("n1"), F.bitwise_not(h2).alias("n2"))).alias("lo"),
+        F.max(F.struct("ingested_at", prefix.alias("p"), t1.alias("t1"), t2.alias("t2"), *rest, *extra)).alias("hi"),
+        F.max(F.struct("ingested_at", prefix.alias("p"), F.bitwise_not(t1).alias("n1"), F.bitwise_not(t2).alias("n2"))).alias("lo"),
     )
-    tied = (F.col("hi.h1") != F.bitwise_not(F.col("lo.n1"))) | (F.col("hi.h2") != F.bitwise_not(F.col("lo.n2")))
-    settled = top.where(~tied).select("review_id", *[F.col(f"hi.{c}").alias(c) for c in wanted])
-    contested = top.where(tied).select("review_id")
-    resolved = current_reviews(reviews.join(contested, "review_id", "left_semi")).select("review_id", *wanted)
+    tied = (F.col("hi.t1") != F.bitwise_not(F.col("lo.n1"))) | (F.col("hi.t2") != F.bitwise_not(F.col("lo.n2")))
+    checkpoint_dir(reviews.sparkSession)
+    top = top.select("review_id", "hi", tied.alias("contested")).checkpoint(eager=True)
+    settled = top.where(~F.col("contested")).select("review_id", *[F.col(f"hi.{c}").alias(c) for c in wanted])
+    contested = top.where(F.col("contested")).select("review_id")
+    n_contested = contested.count()
+    if n_contested == 0:
+        return settled
+    ids = F.broadcast(contested) if n_contested <= MAX_BROADCAST_CONTESTED else contested
+    resolved = current_reviews(reviews.join(ids, "review_id", "left_semi")).select("review_id", *wanted)
     return settled.unionByName(resolved)
 
 

@@ -17,6 +17,7 @@ from plateful.functions.text import clean_text, merge_phrases, normalize_name, t
 from plateful.operators import itemsets as I
 from plateful.operators import metrics as M
 from plateful.operators import text_features as TF
+from plateful.operators import current as current_module
 from plateful.operators.current import current_reviews, latest_versions, merge_versions
 from plateful.operators.dense_ids import dense_ids, number_rows
 
@@ -204,7 +205,7 @@ def test_current_version_tie_breaks(spark):
     assert got == {"r1": ("4", "new"), "r2": ("2", "bbb"), "r3": ("1", "same"), "r4": ("1", "t")}
 
 
-def test_narrow_current_versions_equal_full_rows(spark):
+def test_narrow_current_versions_equal_full_rows(spark, monkeypatch):
     rows = [
         _row("r1", "3", "old", 1), _row("r1", "4", "new", 2),
         _row("r2", "4", "aaa", 5), _row("r2", "2", "bbb", 5),           # decided by text alone
@@ -214,13 +215,19 @@ def test_narrow_current_versions_equal_full_rows(spark):
         (("r5", "b", None, "4", None, "t", 1, 1, 1, datetime(2020, 1, 1, 5))),  # nulls swapped
         _row("r6", "1", "z", 5, user="v"), _row("r6", "1", "z", 5, user="w"),   # differ past text
         _row("r7", "5", "only", 7),
+        _row("r8", "5", "p" * 70 + "a", 5), _row("r8", "1", "p" * 70 + "b", 5),  # differ past the prefix
+        _row("r9", "2", "q" * 64, 5), _row("r9", "4", "q" * 64 + " ", 5),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     cols = ["user_id", "business_id", "stars", "date", "useful", "funny", "cool", "ingested_at"]
-    full = current_reviews(df).select("review_id", *cols)
+    full = sorted(current_reviews(df).select("review_id", *cols).collect())
     narrow = current_reviews(df, cols)
     assert narrow.columns == ["review_id", *cols]
-    assert sorted(narrow.collect()) == sorted(full.collect())
+    assert sorted(narrow.collect()) == full
+    monkeypatch.setattr(current_module, "MAX_BROADCAST_CONTESTED", 0)
+    assert sorted(current_reviews(df, cols).collect()) == full
+    uncontested = df.where(~F.col("review_id").isin("r8", "r9"))
+    assert sorted(current_reviews(uncontested, cols).collect()) == [r for r in full if r["review_id"] not in ("r8", "r9")]
 
 
 def test_version_merge_is_idempotent_and_order_free(spark):
