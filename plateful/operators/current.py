@@ -34,15 +34,16 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
 
     With ``columns`` only those are returned (with review_id).  When they do
     not include the text, the text is kept out of the shuffle: see
-    ``_current_without_text``.
+    ``_current_without_text``.  Columns beyond the review columns must be
+    functions of the row (such as a text-present flag); they come last in
+    the tie order.
     """
     if columns is not None and "text" not in columns and "text" in reviews.columns:
         return _current_without_text(reviews, [c for c in columns if c != "review_id"])
     fields = _tie_fields(reviews)
-    latest = reviews.groupBy("review_id").agg(F.max(F.struct(*fields)).alias("v"))
-    out = latest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in fields]).select(
-        *[c for c in reviews.columns if c in fields or c == "review_id"]
-    )
+    derived = [c for c in reviews.columns if c not in fields and c != "review_id"]
+    latest = reviews.groupBy("review_id").agg(F.max(F.struct(*fields, *derived)).alias("v"))
+    out = latest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in fields + derived]).select(*reviews.columns)
     return out if columns is None else out.select("review_id", *[c for c in columns if c != "review_id"])
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from plateful.functions.text import clean_text, tokenize, trigrams
 from plateful.functions.reviews import valid_rating
+from plateful.operators.current import current_reviews
 from plateful.plans.reviews import current
+from plateful.sources import tables
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -32,11 +34,12 @@ def approx_text_length_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Estimated quartiles of text length (code points) per valid rating."""
+    measured = tables.reviews(spark, data_dir).withColumn("len", F.length("text"))
     rows = (
-        current(spark, data_dir)
+        current_reviews(measured, ["stars", "len"])
         .withColumn("rating", valid_rating("stars"))
-        .where(F.col("rating").isNotNull() & F.col("text").isNotNull())
-        .select("rating", F.length("text").alias("len"))
+        .where(F.col("rating").isNotNull() & F.col("len").isNotNull())
+        .select("rating", "len")
     )
     q = F.percentile_approx("len", [0.25, 0.5, 0.75], accuracy)
     out = rows.groupBy("rating").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -273,11 +273,13 @@ def cleaning_funnel(
     scoped = scope_filter(tables.businesses(spark, data_dir), category, city).select(
         "business_id", F.lit(True).alias("_scoped")
     )
-    cur = current(spark, data_dir).join(scoped, "business_id", "left")
+    flagged = tables.reviews(spark, data_dir).withColumn("text_present", F.col("text").isNotNull())
+    narrow = ["business_id", "stars", "useful", "funny", "cool", "text_present"]
+    cur = current_reviews(flagged, narrow).join(scoped, "business_id", "left")
     votes = F.col("useful").isNotNull() & F.col("funny").isNotNull() & F.col("cool").isNotNull()
     valid = votes & valid_rating("stars").isNotNull()
     in_scope = valid & F.col("_scoped").isNotNull()
-    has_text = in_scope & F.col("text").isNotNull()
+    has_text = in_scope & F.col("text_present")
     counts = cur.agg(
         F.count(F.lit(1)).alias("current"),
         F.count_if(votes).alias("votes_complete"),
@@ -492,18 +494,27 @@ FROM ({CURRENT_VALID_SQL}) GROUP BY rating
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of current review text per valid rating (null: invalid ratings)."""
     t = F.col("text")
+    # Per delivery, the text's measures; the current version keeps them
+    # without moving the text itself through the shuffle.
+    measured = tables.reviews(spark, data_dir).select(
+        "*",
+        F.length(t).alias("n_chars"),
+        t.rlike(r"^[ \t\n\r\f\x0B]*$").alias("is_blank"),
+        t.rlike(r"[^\x00-\x7F]").alias("is_non_ascii"),
+        (t.contains("\n") | t.contains("\r")).alias("is_multiline"),
+    )
+    cur = current_reviews(measured, ["stars", "n_chars", "is_blank", "is_non_ascii", "is_multiline"])
     return (
-        current(spark, data_dir)
-        .withColumn("rating", valid_rating("stars"))
+        cur.withColumn("rating", valid_rating("stars"))
         .groupBy("rating")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
-            F.count_if(t.isNull()).alias("n_null_text"),
-            F.count_if(t.rlike(r"^[ \t\n\r\f\x0B]*$")).alias("n_blank_text"),
-            F.avg(F.length(t)).alias("mean_chars"),
-            F.max(F.length(t)).alias("max_chars"),
-            F.count_if(t.rlike(r"[^\x00-\x7F]")).alias("n_non_ascii"),
-            F.count_if(t.contains("\n") | t.contains("\r")).alias("n_multiline"),
+            F.count_if(F.col("n_chars").isNull()).alias("n_null_text"),
+            F.count_if("is_blank").alias("n_blank_text"),
+            F.avg("n_chars").alias("mean_chars"),
+            F.max("n_chars").alias("max_chars"),
+            F.count_if("is_non_ascii").alias("n_non_ascii"),
+            F.count_if("is_multiline").alias("n_multiline"),
         )
     )
 
