@@ -85,3 +85,24 @@ def test_window_check_flags_a_global_window(spark):
     assert _unbounded_windows(_plan(df))
     bounded = spark.range(100).orderBy("id").limit(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert not _unbounded_windows(_plan(bounded))
+
+
+def test_narrow_current_versions_leave_text_out(spark):
+    from datetime import datetime
+
+    from plateful.operators.current import current_reviews
+
+    schema = (
+        "review_id string, user_id string, business_id string, stars string, date timestamp_ntz, text string, "
+        "useful int, funny int, cool int, ingested_at timestamp_ntz"
+    )
+    at = datetime(2020, 1, 1, 5)
+    plain = [("a", "u", "b", "4", at, "good food", 1, 0, 0, at), ("a", "u", "b", "4", at, "good food", 1, 0, 0, at)]
+    tied = [("c", "u", "b", "2", at, "x" * 80 + "1", 1, 0, 0, at), ("c", "u", "b", "5", at, "x" * 80 + "2", 1, 0, 0, at)]
+    cols = ["user_id", "business_id", "stars"]
+    settled = current_reviews(spark.createDataFrame(plain, schema), cols)
+    assert "text#" not in settled._jdf.queryExecution().executedPlan().toString()
+    fetched = current_reviews(spark.createDataFrame(plain + tied, schema), cols)
+    plan = fetched._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert {r["review_id"]: r["stars"] for r in fetched.collect()} == {"a": "4", "c": "5"}
