@@ -30,3 +30,43 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_baskets_by_hand_with_and_without_repeats(spark):
+    from datetime import datetime
+
+    at = datetime(2020, 1, 1)
+    businesses = spark.createDataFrame(
+        [
+            ("b1", "Joe's Pizza", "Toronto", "Restaurants, Pizza"),
+            ("b2", "Café Olé", "North Toronto", "Restaurants"),
+            ("b3", "Ñú", "Toronto", "Restaurants"),  # nothing left after normalising
+            ("b4", "Far Diner", "Ottawa", "Restaurants"),
+            ("b5", "Shoe Shop", "Toronto", "Shopping"),
+        ],
+        "business_id string, name string, city string, categories string",
+    )
+    rows = [
+        ("r1", "u1", "b1", "5", "t", 1, 0, 0),
+        ("r2", "u1", "b1", "3.0", "t", 0, 0, 0),    # second liked review of b1
+        ("r3", "u1", "b2", "4", "t", 2, 1, 0),
+        ("r4", "u1", "b4", "5", "t", 0, 0, 0),      # out of scope
+        ("r5", "u2", "b1", "2", "t", 0, 0, 0),      # not liked
+        ("r6", "u2", "b2", "5", "t", None, 0, 0),   # votes incomplete
+        ("r7", "u3", "b3", "5", "t", 0, 0, 0),      # empty item
+        ("r8", "u3", "b5", "5", "t", 0, 0, 0),      # not a restaurant
+        ("r9", "u4", "b2", " 4 ", "t", 0, 0, 0),
+        ("r10", None, "b2", "5", "t", 0, 0, 0),     # no user
+    ]
+    reviews = spark.createDataFrame(
+        [(r, u, b, s, at, t, x, y, z, at) for r, u, b, s, t, x, y, z in rows],
+        "review_id string, user_id string, business_id string, stars string, date timestamp_ntz, text string, "
+        "useful int, funny int, cool int, ingested_at timestamp_ntz",
+    )
+    sets = {r["user_id"]: (r["items"], r["n_items"]) for r in B.liked_basket_table(reviews, businesses).collect()}
+    assert sets == {"u1": (["CafOl", "JoesPizza"], 2), "u4": (["CafOl"], 1)}
+    bags = {
+        r["user_id"]: (sorted(r["items"]), r["n_items"])
+        for r in B.liked_basket_table(reviews, businesses, distinct=False).collect()
+    }
+    assert bags == {"u1": (["CafOl", "JoesPizza", "JoesPizza"], 3), "u4": (["CafOl"], 1)}
