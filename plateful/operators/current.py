@@ -81,10 +81,12 @@ def _current_without_text(reviews: DataFrame, wanted: list[str]) -> DataFrame:
     rest = [c for c in _tie_fields(reviews) if c not in ("ingested_at", "text")]
     extra = [c for c in wanted if c not in rest and c != "ingested_at"]
     top = reviews.groupBy("review_id").agg(
-        F.max(F.struct("ingested_at", prefix.alias("p"), t1.alias("t1"), t2.alias("t2"), *rest, *extra)).alias("hi"),
-        F.max(F.struct("ingested_at", prefix.alias("p"), F.bitwise_not(t1).alias("n1"), F.bitwise_not(t2).alias("n2"))).alias("lo"),
+        F.max(F.struct("ingested_at", prefix.alias("_p"), t1.alias("_t1"), t2.alias("_t2"), *rest, *extra)).alias("hi"),
+        F.max(
+            F.struct("ingested_at", prefix.alias("_p"), F.bitwise_not(t1).alias("_n1"), F.bitwise_not(t2).alias("_n2"))
+        ).alias("lo"),
     )
-    tied = (F.col("hi.t1") != F.bitwise_not(F.col("lo.n1"))) | (F.col("hi.t2") != F.bitwise_not(F.col("lo.n2")))
+    tied = (F.col("hi._t1") != F.bitwise_not(F.col("lo._n1"))) | (F.col("hi._t2") != F.bitwise_not(F.col("lo._n2")))
     checkpoint_dir(reviews.sparkSession)
     top = top.select("review_id", "hi", tied.alias("contested")).checkpoint(eager=True)
     settled = top.where(~F.col("contested")).select("review_id", *[F.col(f"hi.{c}").alias(c) for c in wanted])

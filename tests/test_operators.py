@@ -226,9 +226,9 @@ def test_narrow_current_versions_equal_full_rows(spark, monkeypatch):
     assert sorted(narrow.collect()) == full
     monkeypatch.setattr(current_module, "MAX_BROADCAST_CONTESTED", 0)
     assert sorted(current_reviews(df, cols).collect()) == full
-    flagged = df.withColumn("text_len", F.length("text"))
-    with_flag = current_reviews(flagged, ["stars", "text_len"]).collect()
-    assert sorted(with_flag) == sorted(current_reviews(flagged).select("review_id", "stars", "text_len").collect())
+    flagged = df.withColumn("text_len", F.length("text")).withColumn("p", F.lit(1))
+    with_flag = current_reviews(flagged, ["stars", "text_len", "p"]).collect()
+    assert sorted(with_flag) == sorted(current_reviews(flagged).select("review_id", "stars", "text_len", "p").collect())
     uncontested = df.where(~F.col("review_id").isin("r8", "r9"))
     assert sorted(current_reviews(uncontested, cols).collect()) == [r for r in full if r["review_id"] not in ("r8", "r9")]
 
