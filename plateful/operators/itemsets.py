@@ -112,6 +112,26 @@ def association_rules(itemsets: DataFrame) -> DataFrame:
     )
 
 
+def rule_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """Adds ``support_consequent``, ``lift`` and ``leverage`` to association rules.
+
+    A consequent is a subset of a frequent itemset, so it is frequent itself
+    and its count is one equi-join away on the sorted items.  With n baskets,
+    lift = n * support_all / (support_antecedent * support_consequent): above
+    1 the two sides are liked together more often than independence predicts.
+    Leverage is the difference of the joint share and the product of shares.
+    """
+    counts = itemsets.select(F.col("items").alias("consequent"), F.col("n_baskets").alias("support_consequent"))
+    n = F.lit(float(n_baskets))
+    joined = rules.join(counts, "consequent")
+    return joined.select(
+        *rules.columns,
+        "support_consequent",
+        (n * F.col("support_all") / (F.col("support_antecedent") * F.col("support_consequent"))).alias("lift"),
+        (F.col("support_all") / n - (F.col("support_antecedent") / n) * (F.col("support_consequent") / n)).alias("leverage"),
+    )
+
+
 def rules_from_item(itemsets: DataFrame, item: str) -> DataFrame:
     """Rules whose antecedent is exactly ``[item]``, straight from the frequent
     sets that contain it (no subset enumeration needed)."""

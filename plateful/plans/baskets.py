@@ -310,6 +310,37 @@ def basket_rules(
 
 BASKET_RULES_SQL = _rules_sql(_frequent_sql(LIKED_BASKET_RELATION_SQL, _auto_min_sql()))
 
+BASKET_RULE_LIFT_SQL = (
+    _frequent_sql(LIKED_BASKET_RELATION_SQL, _auto_min_sql())
+    + """,
+r AS (
+  SELECT c.items AS antecedent, list_filter(p.items, lambda x: NOT list_contains(c.items, x)) AS consequent,
+         p.n AS support_all, c.n AS support_antecedent, 100.0 * p.n / c.n AS confidence
+  FROM f p JOIN f c ON len(c.items) < len(p.items) AND list_has_all(p.items, c.items)
+  WHERE len(p.items) >= 2),
+nb AS (SELECT count(*) AS n FROM b WHERE len(items) > 0)
+SELECT r.*, k.n AS support_consequent,
+       1.0 * (SELECT n FROM nb) * r.support_all / (r.support_antecedent * k.n) AS lift,
+       1.0 * r.support_all / (SELECT n FROM nb)
+         - (1.0 * r.support_antecedent / (SELECT n FROM nb)) * (1.0 * k.n / (SELECT n FROM nb)) AS leverage
+FROM r JOIN f k ON k.items = r.consequent
+"""
+)
+
+
+def basket_rule_lift(
+    spark: SparkSession, data_dir: str, min_count: int | None = None,
+    category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY,
+) -> DataFrame:
+    """Liked-restaurant rules with lift and leverage beside confidence, so a
+    consequent that almost everyone likes does not look like a strong
+    "also liked" pairing."""
+    baskets = liked_baskets(spark, data_dir, category, city).select("items").persist()
+    itemsets = I.frequent_itemsets(baskets, min_count)
+    n_baskets = baskets.where(F.size("items") > 0).count()
+    return I.rule_lift(I.association_rules(itemsets), itemsets, n_baskets)
+
+
 BASKET_CSV_EXPORT_SQL = f"""
 SELECT user_id, CASE WHEN len(items) >= 2 THEN '"' || array_to_string(items, ', ') || '"'
                      ELSE array_to_string(items, ', ') END AS line

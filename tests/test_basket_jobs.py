@@ -19,6 +19,7 @@ CASES = [
     (B.shard_basket_rules, B.SHARD_BASKET_RULES_SQL),
     (B.rules_for_item, B.RULES_FOR_ITEM_SQL),
     (B.basket_rules, B.BASKET_RULES_SQL),
+    (B.basket_rule_lift, B.BASKET_RULE_LIFT_SQL),
 ]
 
 

@@ -101,6 +101,14 @@ def test_itemsets_and_rules_match_brute_force(spark):
     rules = I.association_rules(I.frequent_itemsets(baskets, min_count)).collect()
     assert len(rules) == sum(2 ** len(s) - 2 for s in expected if len(s) >= 2)
     assert all(0 < r["confidence"] <= 100 for r in rules)
+    itemsets = I.frequent_itemsets(baskets, min_count)
+    lifted = I.rule_lift(I.association_rules(itemsets), itemsets, len(rows)).collect()
+    assert len(lifted) == len(rules)
+    for r in lifted:
+        a, c = set(r["antecedent"]), set(r["consequent"])
+        p_a, p_c = (sum(x <= set(b) for b in rows) / len(rows) for x in (a, c))
+        p_ac = sum((a | c) <= set(b) for b in rows) / len(rows)
+        assert math.isclose(r["lift"], p_ac / (p_a * p_c)) and math.isclose(r["leverage"], p_ac - p_a * p_c, abs_tol=1e-12)
     support = I.containment_support(baskets).collect()
     for r in support:
         s = set(r["items"])
