@@ -21,7 +21,8 @@ JOBS = [
     reviews.monthly_city_ratings, reviews.normalize_name, reviews.text_profile, reviews.clean_text,
     baskets.liked_baskets, baskets.basket_shard_scan, baskets.item_frequency, baskets.auto_min_support,
     baskets.itemset_support, baskets.basket_size_profile, baskets.shard_basket_rules, baskets.rules_for_item,
-    baskets.basket_rules, text.labelled_reviews, text.review_tokens, text.frequent_trigrams, text.tf_idf,
+    baskets.basket_rules, baskets.basket_rule_lift, text.labelled_reviews, text.review_tokens,
+    text.frequent_trigrams, text.tf_idf,
     recommender.review_ratings, recommender.train_test_split, recommender.cold_start_report,
     recommender.baseline_regression_metrics, recommender.user_top_rated,
     approx.approx_distinct_reviewers, approx.approx_text_length_quantiles, approx.approx_frequent_trigrams,
