@@ -147,6 +147,29 @@ def top_weighted_terms(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -
     return term_weight_table(model, k)
 
 
+def phrase_weight_table(model: SentimentModel) -> DataFrame:
+    """Each merged trigram phrase in rank order, its token and the
+    classifier's weight for it (null when the token is not in the
+    vocabulary).  Both sides are bounded: the phrases by their top-k, the
+    weights by the vocabulary size."""
+    spark = SparkSession.getActiveSession()
+    phrases = spark.createDataFrame(
+        [(rank, p, p.replace(" ", "_")) for rank, p in enumerate(model.phrases, start=1)],
+        "phrase_rank int, phrase string, token string",
+    )
+    weights = spark.createDataFrame(list(zip(model.vocabulary, model.weights)), "token string, weight double")
+    return phrases.join(weights, "token", "left").select(
+        "phrase_rank", "phrase", "token", F.col("weight").isNotNull().alias("in_vocabulary"), "weight"
+    )
+
+
+def phrase_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each merged phrase pushes a review toward positive or
+    negative: shows what the phrase-merging step adds to the classifier."""
+    model, _ = fit_sentiment(spark, data_dir)
+    return phrase_weight_table(model)
+
+
 def score_reviews(model: SentimentModel, reviews: DataFrame) -> DataFrame:
     """Scores reviews with text, prepared exactly as the training text."""
     docs = reviews.where(F.col("text").isNotNull()).withColumn(

@@ -90,3 +90,15 @@ def test_top_terms_lean_toward_their_own_label(spark, sf001):
     own_neg = sum(share(r["term"], 0.0) > share(r["term"], 1.0) for r in terms if r["side"] == "negative")
     own_pos = sum(share(r["term"], 1.0) > share(r["term"], 0.0) for r in terms if r["side"] == "positive")
     assert own_neg >= 20 and own_pos >= 20
+
+
+def test_phrase_weights_follow_the_model(spark, sf001):
+    model, _ = S.fit_sentiment(spark, sf001)
+    rows = S.phrase_weight_table(model).orderBy("phrase_rank").collect()
+    assert [r["phrase"] for r in rows] == model.phrases
+    weight = dict(zip(model.vocabulary, model.weights))
+    for r in rows:
+        assert r["token"] == r["phrase"].replace(" ", "_")
+        assert r["in_vocabulary"] == (r["token"] in weight)
+        assert r["weight"] == weight.get(r["token"])
+    assert any(r["in_vocabulary"] for r in rows)
