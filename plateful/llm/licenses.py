@@ -12,6 +12,7 @@ a parameter and small; all work on files is in DataFrame operations.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -61,28 +62,35 @@ def _needed_terms(weights: list[tuple[str, int, str, float]], min_cosine: float)
     first and everyday words last, as the needed terms should be rare elsewhere."""
     needed: set[str] = set()
     for template in {row[1] for row in weights}:
-        left = 1.0
+        left = 1.0 - sum(w**2 for _, i, term, w in weights if i == template and term in needed)
         for _, _, term, weight in sorted((r for r in weights if r[1] == template), key=lambda r: (r[2] in _EVERYDAY, -r[3] * len(r[2]), r[2])):
             if left < min_cosine**2 - 1e-9:
                 break
+            if term in needed:
+                continue
             needed.add(term)
             left -= weight**2
     return sorted(needed)
 
 
-def _table(spark: SparkSession, rows: list[tuple], names: Sequence[str]) -> DataFrame:
-    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table from a JSON literal, whose plan doesn't grow with its rows."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    content = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(content), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
 
 
 def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The best matching licence of each file with a notice: ``path``, ``license`` and ``cosine``."""
     weights, idf, other = _template_weights(templates)
-    needed = r"\b(?:" + "|".join(map(re.escape, _needed_terms(weights, min_cosine))) + r")\b"
+    terms = _needed_terms(weights, min_cosine)
+    # One branch for each first letter, so that most words fail at once.
+    branches = (f"{first}(?:{'|'.join(re.escape(t[1:]) for t in terms if t[0] == first)})" for first in sorted({t[0] for t in terms}))
+    needed = rf"(?i)\b(?:{'|'.join(branches)})\b"
     whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: F.lower(line).rlike(needed))
+    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(needed))
     passages = (
-        files.where(F.col("path").isNotNull() & F.lower("text").rlike(needed))
+        files.where(F.col("path").isNotNull() & F.col("text").rlike(needed))
         .select("path", F.explode(F.array_distinct(F.concat(lines, whole))).alias("passage"))
         .distinct()
     )
@@ -90,13 +98,13 @@ def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
         passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), F.lit(0))).alias("term"))
         .groupBy("path", "passage", "term").agg(F.count("*").alias("n"))
     )
-    known = _table(terms.sparkSession, [(t, v) for t, v in idf.items()], ["term", "idf"])
+    known = _table(terms.sparkSession, [(t, v) for t, v in idf.items()], "term string, idf double")
     weighed = terms.join(known, "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(other)))
     vectors = weighed.groupBy("path", "passage").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
         F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))).alias("terms"),
     )
-    table = _table(terms.sparkSession, weights, ["license", "template", "term", "share"])
+    table = _table(terms.sparkSession, weights, "license string, template int, term string, share double")
     cosines = (
         vectors.select("path", "passage", "norm", F.inline("terms")).join(table, "term")
         .groupBy("path", "passage", "license", "template").agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("cosine"))
@@ -124,13 +132,14 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     licence by name.  Other columns are ignored.
     """
     files = files.select(F.col("path").cast("string"), F.col("text").cast("string"))
-    own = match_notices(files, templates, min_cosine)
+    own = match_notices(files, templates, min_cosine).persist()
     declared = (
         own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(_directory(F.col("path")).alias("above"))
         .agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
     )
+    paths = files.select("path").persist()
     # A directory's ancestors, itself and the root included, are looked up once for all its files.
-    directories = files.where("path is not null").select(_directory(F.col("path")).alias("directory")).distinct()
+    directories = paths.where("path is not null").select(_directory(F.col("path")).alias("directory")).distinct()
     parts = F.split("directory", "/")
     depth = F.when(F.col("directory") == "", F.lit(0)).otherwise(F.size(parts))
     ancestors = directories.select("directory", F.explode(F.sequence(F.lit(0), depth)).alias("depth")).select(
@@ -138,7 +147,7 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     )
     inherited = ancestors.join(declared, "above").groupBy("directory").agg(F.max_by(F.struct("above", "best"), "depth").alias("from"))
     inherited = inherited.select(F.col("directory").alias("in"), F.col("from.above").alias("above"), F.col("from.best").alias("best"))
-    found = files.select("path").join(own, "path", "left").join(inherited, _directory(F.col("path")) == F.col("in"), "left")
+    found = paths.join(own, "path", "left").join(inherited, _directory(F.col("path")) == F.col("in"), "left")
     by_file = F.col("license").isNotNull()
     return found.select(
         "path", F.coalesce("license", "best.license").alias("license"), F.coalesce("cosine", -F.col("best.c")).alias("cosine"),
