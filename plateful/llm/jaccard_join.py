@@ -191,18 +191,18 @@ def near_duplicates(
     chosen = spark.sparkContext.broadcast(membership_filter(groups.select("node")))
     known = texts.where("doc_id is not null")
 
-    # Shingles that several groups have in their prefixes, each with one group that speaks for it.
-    postings = _postings(known, shingle_words, min_percent, levels, chosen)
-    rank = F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")
-    shared = postings.groupBy("token").agg(F.min(rank).alias("first"), F.max("node").alias("last"), F.min("node").alias("least"))
-    shared = shared.where("last <> least").select("token", "first")
-    postings = postings.join(shared, "token").persist(StorageLevel.DISK_ONLY)
+    # Shingles that several groups have in their prefixes; each gets one group that speaks for it.
+    every = _postings(known, shingle_words, min_percent, levels, chosen)
+    several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    postings = every.join(several, "token").persist(StorageLevel.DISK_ONLY)
+    speaker = F.min(F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")).alias("first")
+    voiced = postings.join(postings.groupBy("token").agg(speaker), "token")
 
     # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
     full = _full_sets(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
     spoken = (
-        postings.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
+        voiced.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
         .where(F.col("p.node") != F.col("q.node")).where(_may_link("p", "q", min_percent))
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
@@ -211,13 +211,13 @@ def near_duplicates(
 
     # What is left: pairs of groups from different clusters.
     labelled = (
-        postings.drop("first").join(full.drop("members"), "node").join(clusters, "node", "left")
+        postings.join(full.drop("members"), "node").join(clusters, "node", "left")
         .withColumn("cluster", F.coalesce("component", "node")).drop("component")
     )
     differing = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in _SIGNATURE), F.lit(0))
     sizes = F.shiftright("p.place", 32) + F.shiftright("q.place", 32)
-    several = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
-    labelled = labelled.join(several, "token", "left_semi")
+    mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
+    labelled = labelled.join(mixed, "token", "left_semi")
     others = (
         labelled.alias("p").join(
             labelled.alias("q"),
