@@ -36,6 +36,8 @@ from plateful.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COUNT_SLOTS = 1 << 22
+# Of a member's hash so many bytes are enough to tell it from the others of two sets.
+_MEMBER_BYTES = 5
 _SIGNATURE = [f"s{i}" for i in range(8)]
 
 
@@ -120,7 +122,7 @@ def _full_sets(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
             keep = passes(chosen.value, ids)
             packed, signs = [], []
             for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value):
-                packed.append(s.tobytes())
+                packed.append(mix(s).view(np.uint8).reshape(-1, 8)[:, :_MEMBER_BYTES].tobytes())
                 odd = np.bincount((mix(s) & np.uint64(511)).astype(np.int64), minlength=512) & 1
                 signs.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             signature = np.array(signs, np.int64).reshape(-1, len(_SIGNATURE))
@@ -139,6 +141,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= (size_a + size_b) * percent
 
 
+def _members(packed: pa.Scalar) -> np.ndarray:
+    rows = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, _MEMBER_BYTES)
+    return np.pad(rows, ((0, 0), (0, 8 - _MEMBER_BYTES))).view(np.int64).ravel()
+
+
+def _only(sets: DataFrame, ids: DataFrame, name: str, members: str) -> DataFrame:
+    """The sets of the given nodes (and of a few others), so that no more are shuffled."""
+    wanted = sets.sparkSession.sparkContext.broadcast(membership_filter(ids))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy())))
+
+    kept = sets.select("node", "members").mapInArrow(keep, "node long, members binary")
+    return kept.select(F.col("node").alias(name), F.col("members").alias(members))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
 
@@ -146,16 +165,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             linked = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                x, y = _members(x), _members(y)
                 common = len(x) + len(y) - len(np.union1d(x, y))
                 linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(linked))
 
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b")
-        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
-    )
+    pairs = pairs.persist(StorageLevel.DISK_ONLY)
+    first, second = _only(sets, pairs.select("a"), "a", "x"), _only(sets, pairs.select("b"), "b", "y")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
