@@ -57,6 +57,11 @@ def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts as single bytes if they all fit."""
+    return counts.astype(np.uint8) if counts.max() < 256 else counts
+
+
 def hashed_counts(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], slots: int) -> np.ndarray:
     """How often the corpus holds each hash, in ``slots`` counters that hashes share.
 
@@ -66,21 +71,24 @@ def hashed_counts(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
     doubling, as one byte each.
     """
 
+    size = min(slots, _BLOCK)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, np.uint32)
         for batch in batches:
             for hashes in hashes_of(batch):
                 np.add.at(counts, (hashes & np.uint64(slots - 1)).astype(np.int64), np.uint32(1))
         if counts.any():
-            blocks = [zlib.compress(b.tobytes(), 1) for b in counts.reshape(-1, min(slots, _BLOCK))]
+            blocks = [zlib.compress(_narrow(b).tobytes(), 1) for b in counts.reshape(-1, min(slots, _BLOCK))]
             yield pa.record_batch({"block": np.arange(len(blocks)), "counts": pa.array(blocks, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(zlib.decompress(packed.as_py()), np.uint32)
-                total[block] = total[block] + counts if block in total else counts.astype(np.uint64)
+                raw = zlib.decompress(packed.as_py())
+                counts = np.frombuffer(raw, np.uint8 if len(raw) == size else np.uint32)
+                total[block] = total.get(block, np.uint64(0)) + counts.astype(np.uint64)
         for block, counts in total.items():
             level = np.minimum(127, np.ceil(4 * np.log2(np.maximum(counts, 1).astype(float)))).astype(np.uint8)
             yield pa.record_batch({"block": [block], "counts": pa.array([level.tobytes()], pa.binary())})
@@ -88,7 +96,6 @@ def hashed_counts(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
     schema = "block long, counts binary"
     found = df.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
     levels = np.zeros(slots, np.uint8)
-    size = min(slots, _BLOCK)
     for block, packed in zip(found["block"].to_pylist(), found["counts"].to_pylist()):
         levels[block * size : (block + 1) * size] = np.frombuffer(packed, np.uint8)
     return levels

@@ -38,7 +38,7 @@ MIN_PERCENT = 75
 COUNT_SLOTS = 1 << 22
 # Of a member's hash so many bytes are enough to tell it from the others of two sets.
 _MEMBER_BYTES = 5
-_SIGNATURE = [f"s{i}" for i in range(8)]
+_SIGNATURE = [f"s{i}" for i in range(4)]
 
 
 def _shingle_rows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,8 @@ def _postings(docs: DataFrame, size: int, percent: int, levels, chosen) -> DataF
             cut = np.array([_prefix_size(len(s), percent) for s in found], np.int64)
             position = np.arange(cut.sum()) - np.repeat(np.cumsum(cut) - cut, cut)
             yield pa.record_batch({
-                "token": np.concatenate([s[:k] for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64),
+                # Shorter tokens take less room; those that then agree by chance only add pairs to verify.
+                "token": np.concatenate([s[:k] >> 16 for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64),
                 "node": np.repeat(ids, cut),
                 "place": (np.repeat(sizes, cut) << 32) | position,
             })
@@ -110,7 +111,7 @@ def _postings(docs: DataFrame, size: int, percent: int, levels, chosen) -> DataF
 
 
 def _full_sets(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
-    """The chosen documents' whole sets, and a 512-bit signature of each.
+    """The chosen documents' whole sets, and a 256-bit signature of each.
 
     Every member flips one bit of the signature, so two signatures differ in at
     most as many bits as the sets have members of their own.
@@ -123,7 +124,7 @@ def _full_sets(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
             packed, signs = [], []
             for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value):
                 packed.append(mix(s).view(np.uint8).reshape(-1, 8)[:, :_MEMBER_BYTES].tobytes())
-                odd = np.bincount((mix(s) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+                odd = np.bincount((mix(s) & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 signs.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             signature = np.array(signs, np.int64).reshape(-1, len(_SIGNATURE))
             yield pa.record_batch({
@@ -146,20 +147,8 @@ def _members(packed: pa.Scalar) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, 8 - _MEMBER_BYTES))).view(np.int64).ravel()
 
 
-def _only(sets: DataFrame, ids: DataFrame, name: str, members: str) -> DataFrame:
-    """The sets of the given nodes (and of a few others), so that no more are shuffled."""
-    wanted = sets.sparkSession.sparkContext.broadcast(membership_filter(ids))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy())))
-
-    kept = sets.select("node", "members").mapInArrow(keep, "node long, members binary")
-    return kept.select(F.col("node").alias(name), F.col("members").alias(members))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough; only their documents' sets are shuffled."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +160,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(linked))
 
     pairs = pairs.persist(StorageLevel.DISK_ONLY)
-    first, second = _only(sets, pairs.select("a"), "a", "x"), _only(sets, pairs.select("b"), "b", "y")
+    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(pairs.select(F.explode(F.array("a", "b")))))
+    sets = _full_sets(docs, size, levels, wanted).select("node", "members").persist(StorageLevel.DISK_ONLY)
+    first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
@@ -217,24 +208,21 @@ def near_duplicates(
 
     # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
-    full = _full_sets(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
+    signatures = _full_sets(known, shingle_words, levels, holders).drop("members").persist(StorageLevel.DISK_ONLY)
     spoken = (
         voiced.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
         .where(F.col("p.node") != F.col("q.node")).where(_may_link("p", "q", min_percent))
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    links = _verified(spoken, full, min_percent)
+    links = _verified(spoken, known, shingle_words, levels, min_percent)
     clusters = components(links)
 
     # What is left: pairs of groups from different clusters.
-    labelled = (
-        postings.join(full.drop("members"), "node").join(clusters, "node", "left")
-        .withColumn("cluster", F.coalesce("component", "node")).drop("component")
-    )
+    labelled = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node")).drop("component")
+    mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
+    labelled = labelled.join(mixed, "token", "left_semi").join(signatures, "node")
     differing = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in _SIGNATURE), F.lit(0))
     sizes = F.shiftright("p.place", 32) + F.shiftright("q.place", 32)
-    mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
-    labelled = labelled.join(mixed, "token", "left_semi")
     others = (
         labelled.alias("p").join(
             labelled.alias("q"),
@@ -243,7 +231,7 @@ def near_duplicates(
         )
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    joined = _verified(others, full, min_percent).union(clusters.toDF("a", "b"))
+    joined = _verified(others, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
     found = components(joined).withColumnRenamed("component", "component_id")
 
     members = groups.join(found, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))
