@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A review, user or business key: 22 URL-safe base64 characters.
-ID_PATTERN = r"^[A-Za-z0-9_-]{22}$"
+ID_PATTERN = r"\A[A-Za-z0-9_-]{22}\z"
+# A decimal number, with an exponent or without.
+NUMBER_PATTERN = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -16,10 +18,11 @@ def _col(c: str | Column) -> Column:
 def parse_rating(stars: str | Column = "stars") -> Column:
     """The delivered rating as a number: spaces trimmed, read as a decimal.
 
-    Junk such as ``'abc'`` or ``'5 stars'`` gives null instead of an error, so
+    Junk such as ``'abc'``, ``'5 stars'`` or ``'4d'`` gives null instead of an error, so
     the expression is safe under ANSI mode.
     """
-    return F.trim(_col(stars)).try_cast("double")
+    trimmed = F.trim(_col(stars))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def valid_rating(stars: str | Column = "stars", low: float = 1.0, high: float = 5.0) -> Column:

@@ -77,7 +77,7 @@ def tokenize(text: str | Column) -> Column:
     dropped, and the empty text yields one empty word.
     """
     lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, SEPARATOR_PATTERN + "+$", "")
+    stripped = F.regexp_replace(lowered, SEPARATOR_PATTERN + r"+\z", "")
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

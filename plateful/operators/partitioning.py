@@ -1,7 +1,7 @@
 """Sizing inputs of iterative training to the data and the cluster.
 
-An iterative optimiser (the SVM's quasi-Newton steps, ALS's alternating
-solves) runs one or more distributed jobs per iteration.  Each task should
+An iterative optimiser (such as the SVM's quasi-Newton steps)
+runs one or more distributed jobs per iteration.  Each task should
 carry enough rows to amortise its scheduling, and there is no gain in more
 tasks than cores.  So the task count is the row count over a per-task target,
 at least one and at most the session's default parallelism: small inputs

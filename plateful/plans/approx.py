@@ -16,18 +16,17 @@ from plateful.operators.current import current_reviews
 from plateful.plans.reviews import current
 from plateful.sources import tables
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2 to this power registers; small groups are counted exactly.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct users per business among current reviews."""
     cur = current(spark, data_dir, ["business_id", "user_id"]).where(F.col("business_id").isNotNull())
-    return cur.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")
-    )
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers))
+    return cur.groupBy("business_id").agg(F.coalesce(users, F.lit(0)).cast("double").alias("distinct_users"))
 
 
 def approx_text_length_quantiles(

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from plateful.functions.reviews import split_bucket
 from plateful.operators import metrics as M
 from plateful.operators.dense_ids import dense_ids
-from plateful.operators.partitioning import task_count
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY, scope_businesses
 from plateful.plans.reviews import CURRENT_VALID_SQL, SCOPED_BUSINESSES_SQL, current_valid
 from plateful.sources import tables
@@ -35,8 +34,9 @@ GRID_RANKS = (10, 20)
 GRID_REGS = (0.01, 0.3, 0.8)
 TOP_K = 10
 GRID_PARALLELISM = 3
-# Training ratings per ALS block.
-RATINGS_PER_BLOCK = 20_000
+# Blocks of the factor matrices.  They decide the random start, so the number is fixed:
+# a model never depends on the cluster.  Raise it for more parallel solves.
+BLOCKS = 10
 
 
 @dataclass
@@ -76,28 +76,23 @@ def with_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def als(
-    rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER, seed: int = ALS_SEED, blocks: int | None = None
+    rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER, seed: int = ALS_SEED, blocks: int = BLOCKS
 ) -> ALS:
     """Explicit-feedback, non-negative ALS; unseen users and items are dropped
     when scoring.
 
-    The factor matrices are split into ``blocks`` blocks; ``fit_als`` sizes
-    them to the ratings (see ``operators.partitioning``) instead of a fixed
-    ten, so small fits run in few tasks and large ones use every core.
+    Other ``blocks`` give another random start, and so another model.
     """
-    if blocks is None:
-        active = SparkSession.getActiveSession()
-        blocks = active.sparkContext.defaultParallelism if active is not None else 10
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         nonnegative=True, coldStartStrategy="drop", seed=seed,
-        numUserBlocks=max(1, blocks), numItemBlocks=max(1, blocks),
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
 def fit_als(train: DataFrame, rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALSModel:
-    """Fits ALS with blocks sized to the training ratings."""
-    return als(rank, reg, max_iter, blocks=task_count(train, RATINGS_PER_BLOCK)).fit(train)
+    """Fits ALS to the training ratings."""
+    return als(rank, reg, max_iter).fit(train)
 
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFrame, DataFrame]:
@@ -159,25 +154,34 @@ def als_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(scored, "rating", "prediction", baseline="baseline")
 
 
-def _ranked(recs: DataFrame, subject: str, other: str, k: int) -> DataFrame:
+def _ranked(recs: DataFrame, factors: DataFrame, subject: str, other: str, k: int) -> DataFrame:
     """Explodes Spark ML's recommendation arrays and ranks them (score
-    descending, then the other id ascending)."""
+    descending, then the other id ascending).
+
+    Spark ML keeps any k of equal scores.  ``factors`` brings back those it cut:
+    the k lowest ids with the same factors as a listed one score the same.
+    """
     flat = recs.select(subject, F.explode("recommendations").alias("r")).select(
         subject, F.col(f"r.{other}").alias(other), F.col("r.rating").alias("score")
     )
+    alike = Window.partitionBy("features").orderBy("id")
+    lowest = factors.withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k).select("features", F.col("id").alias("twin"))
+    twins = factors.join(lowest, "features").select(F.col("id").alias(other), "twin")
+    flat = flat.join(twins, other).select(subject, F.col("twin").alias(other), "score").union(flat.select(subject, other, "score"))
+    flat = flat.groupBy(subject, other).agg(F.max("score").alias("score"))
     w = Window.partitionBy(subject).orderBy(F.col("score").desc(), F.col(other).asc())
     return flat.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def user_recommendations(model: ALSModel, ratings: Ratings, k: int = TOP_K) -> DataFrame:
-    recs = _ranked(model.recommendForAllUsers(k), "user", "item", k)
+    recs = _ranked(model.recommendForAllUsers(k), model.itemFactors, "user", "item", k)
     return recs.join(ratings.users, "user").join(ratings.items, "item").select(
         "user", "user_name", "rank", "item", "business_name", "score"
     )
 
 
 def item_recommendations(model: ALSModel, ratings: Ratings, k: int = TOP_K) -> DataFrame:
-    recs = _ranked(model.recommendForAllItems(k), "item", "user", k)
+    recs = _ranked(model.recommendForAllItems(k), model.userFactors, "item", "user", k)
     return recs.join(ratings.items, "item").join(ratings.users, "user").select(
         "item", "business_name", "rank", "user", "user_name", "score"
     )
@@ -204,10 +208,9 @@ def grid_search(
     The fits are independent Spark jobs and run ``parallelism`` at a time.
     """
     points = [(int(rank), float(reg)) for rank in ranks for reg in regs]
-    blocks = task_count(fit_rows, RATINGS_PER_BLOCK)
 
     def score(point: tuple[int, float]) -> tuple[int, float, float | None]:
-        model = als(point[0], point[1], max_iter, blocks=blocks).fit(fit_rows)
+        model = als(point[0], point[1], max_iter).fit(fit_rows)
         row = M.regression_metrics(model.transform(validation), "rating", "prediction").first()
         return point[0], point[1], row["rmse"]
 

@@ -15,8 +15,11 @@ from pyspark.sql import types as T
 
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
-    """Reads header CSV files whose columns are those of ``schema``, in order."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    """Reads header CSV files by column name into the columns of ``schema``.
+
+    The files read together need the same header; its order is free.  Missing
+    and unknown columns are errors.
+    """
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -24,9 +27,12 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.Struct
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema)
+        .option("enforceSchema", False)
         .csv(paths)
     )
+    wanted = {f.name for f in schema.fields}
+    if set(raw.columns) != wanted:
+        raise ValueError(f"columns missing: {sorted(wanted - set(raw.columns))}; unknown: {sorted(set(raw.columns) - wanted)}")
     typed = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
