@@ -8,7 +8,8 @@ distinct items sorted by code point.  Support is always a number of baskets.
   floating-point rounding can never lift it to the next integer.
 * Rules use every non-empty proper subset of each frequent set as an
   antecedent (multi-item consequents included), found by enumerating subset
-  bit masks of the sorted set and equi-joining on the sorted child array.
+  bit masks of the sorted set, one row each, and equi-joining on the sorted
+  child array.
   No pairwise comparison of itemsets is made.
 """
 
@@ -18,8 +19,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Subsets are enumerated with a 64-bit mask.
-MAX_RULE_SET_SIZE = 62
+# Subsets are enumerated by bit masks, in runs of so many bits.
+_RUN_BITS = 12
 
 
 def item_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
@@ -46,7 +47,8 @@ def frequent_itemsets(
 
     Columns: ``items`` (sorted ascending), ``size``, ``n_baskets``.  With no
     ``min_count`` the automatic threshold applies.  Baskets must hold distinct
-    items; empty baskets are ignored.
+    items; empty baskets are ignored.  The result is persisted, so a job that
+    reads it several times mines once.
     """
     spark = baskets.sparkSession
     data = baskets.select(F.col(items_col).alias("items")).where(F.size("items") > 0)
@@ -67,7 +69,7 @@ def frequent_itemsets(
         F.array_sort("items").alias("items"),
         F.size("items").alias("size"),
         F.col("freq").cast("long").alias("n_baskets"),
-    )
+    ).persist()
 
 
 def subset_pairs(itemsets: DataFrame) -> DataFrame:
@@ -78,19 +80,17 @@ def subset_pairs(itemsets: DataFrame) -> DataFrame:
     itemsets.  Output: ``parent``, ``child``, ``parent_count``,
     ``child_count``; a set of k items gives 2^k - 2 rows.
     """
-    multi = itemsets.where(F.size("items") >= 2)
-    too_big = multi.where(F.size("items") > MAX_RULE_SET_SIZE).limit(1).count()
-    if too_big:
-        raise ValueError(f"itemsets larger than {MAX_RULE_SET_SIZE} items cannot be split into rules")
-    # Mask m (1 .. 2^k - 2) selects the items whose bit is set.
-    children = F.expr(
-        "transform(sequence(1L, shiftleft(1L, size(items)) - 2L),"
-        " m -> filter(items, (x, i) -> (shiftright(m, i) & 1L) = 1L))"
+    multi = itemsets.where(F.size("items") >= 2).select("items", "n_baskets", F.size("items").alias("k"))
+    # Mask m (1 .. 2^k - 2) selects the items whose bit is set.  High and low bits
+    # are exploded apart, so no row ever holds an array of all masks.
+    runs = multi.select("*", F.expr(f"explode(sequence(0L, shiftleft(1L, greatest(k - {_RUN_BITS}, 0)) - 1L)) AS high"))
+    masks = runs.select("*", F.expr(f"explode(sequence(0L, shiftleft(1L, least(k, {_RUN_BITS})) - 1L)) AS low")).select(
+        "items", "n_baskets", "k", F.expr(f"shiftleft(high, {_RUN_BITS}) | low AS mask")
     )
-    pairs = multi.select(
+    pairs = masks.where("mask > 0 AND mask < shiftleft(1L, k) - 1L").select(
         F.col("items").alias("parent"),
         F.col("n_baskets").alias("parent_count"),
-        F.explode(children).alias("child"),
+        F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1L) = 1L) AS child"),
     )
     counts = itemsets.select(F.col("items").alias("child"), F.col("n_baskets").alias("child_count"))
     return pairs.join(counts, "child").select("parent", "child", "parent_count", "child_count")

@@ -118,11 +118,12 @@ def liked_baskets(
     return liked_basket_table(cur, tables.businesses(spark, data_dir), category, city)
 
 
-def export_liked_baskets(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def export_liked_baskets(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Writes users' liked baskets as shard lines to a new folder and returns
-    the baskets.  Refuses to write when the folder exists."""
-    baskets = liked_baskets(spark, data_dir)
-    write_basket_lines(baskets, path)
+    the baskets.  Refuses to write when the folder exists; without ``path`` the
+    folder is a new one under the checkpoint folder."""
+    baskets = liked_baskets(spark, data_dir).persist()
+    write_basket_lines(baskets, path or scratch_path(spark, "liked-baskets"))
     return baskets
 
 
@@ -280,7 +281,7 @@ def rules_for_item(
 
     The default item is the one held by the most baskets (ties: smallest).
     """
-    sets = I.frequent_itemsets(shard_baskets(spark, data_dir), min_count).cache()
+    sets = I.frequent_itemsets(shard_baskets(spark, data_dir), min_count)
     if item is None:
         top = (
             sets.where(F.col("size") == 1)
@@ -355,7 +356,7 @@ def basket_csv_export(spark: SparkSession, data_dir: str, path: str | None = Non
     Writes to ``path`` (which must not exist), or to a new folder under the
     checkpoint directory.  Returns ``(user_id, line)``.
     """
-    baskets = liked_baskets(spark, data_dir).select("user_id", "items")
+    baskets = liked_baskets(spark, data_dir).select("user_id", "items").persist()
     target = path or scratch_path(spark, "liked-baskets")
     write_basket_lines(baskets, target)
     back = read_basket_files(spark, target).select(item_set(parse_basket_line("line")).alias("items"))

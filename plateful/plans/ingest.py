@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plateful.runtime import scratch_path
 from plateful.sources import tables
 from plateful.sources.review_exports import quarantine, raw_records, typed_records
 
@@ -17,22 +18,23 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(raw_records(tables.review_exports(spark, data_dir)))
 
 
-def review_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed review rows, one per record of every exported CSV file."""
-    return parsed_exports(spark, data_dir).select(*REVIEW_COLUMNS)
-
-
 def ingest_exports(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Writes the typed rows to ``out_dir/reviews`` and the records with
     unreadable stars, dates or missing fields to ``out_dir/quarantine`` (both
     Parquet, both new); returns the two tables as written."""
-    parsed = parsed_exports(spark, data_dir).persist()
+    parsed = parsed_exports(spark, data_dir)
     parsed.select(*REVIEW_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/reviews")
     quarantine(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/reviews"), spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def review_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed review rows, one per record of every exported CSV file, as written
+    with their quarantine to ``out_dir`` (default: a new folder under the
+    checkpoint folder)."""
+    return ingest_exports(spark, data_dir, out_dir or scratch_path(spark, "review-ingest"))[0]
+
+
 def review_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records that cannot be typed: missing fields, or a rating or date
     that does not read, with file name, record number and reason."""

@@ -334,26 +334,26 @@ def user_top_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def recommender_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The whole recommender run, summarised in one row: rating and split
-    sizes, hold-out error, the grid's best point and recommendation counts."""
-    ratings = build_ratings(spark, data_dir)
-    rows = with_split(ratings.rows).persist()
-    train, test = rows.where(F.col("bucket") < TRAIN_SHARE), rows.where(F.col("bucket") >= TRAIN_SHARE)
-    model = fit_als(train)
+    """The whole recommender run: the tuned model's top k restaurants for every
+    user and top k users for every restaurant, both with names.
+
+    ``direction`` tells the two lists apart (``user_to_restaurant``,
+    ``restaurant_to_user``).  Every row also carries the grid's best rank and
+    regularisation, and the hold-out error of the model refitted with them.
+    """
+    ratings, rows, points = _grid(spark, data_dir)
+    best_rank, best_reg = best_point(points)
+    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), best_rank, best_reg)
+    test = rows.where(F.col("bucket") >= TRAIN_SHARE)
     quality = M.regression_metrics(model.transform(test), "rating", "prediction").first()
-    fit_rows = rows.where(F.col("bucket") < FIT_SHARE)
-    validation = rows.where((F.col("bucket") >= FIT_SHARE) & (F.col("bucket") < TRAIN_SHARE))
-    best_rank, best_reg = best_point(grid_search(fit_rows, validation))
-    tuned = fit_als(train, best_rank, best_reg)
-    n_user_recs = user_recommendations(tuned, ratings, k).count()
-    n_item_recs = item_recommendations(tuned, ratings, k).count()
-    sizes = {r["s"]: r["n"] for r in rows.groupBy((F.col("bucket") < TRAIN_SHARE).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    return spark.createDataFrame(
-        [(
-            int(sizes.get(True, 0) + sizes.get(False, 0)), int(sizes.get(True, 0)), int(sizes.get(False, 0)),
-            int(quality["n_scored"]), quality["rmse"], quality["r2"], best_rank, float(best_reg),
-            int(n_user_recs), int(n_item_recs),
-        )],
-        "n_ratings bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double, r2 double, "
-        "best_rank int, best_reg double, n_user_recommendations bigint, n_item_recommendations bigint",
+    columns = ["direction", "subject", "subject_name", "rank", "recommended", "recommended_name", "score"]
+    for_users = user_recommendations(model, ratings, k).select(
+        F.lit("user_to_restaurant"), "user", "user_name", "rank", "item", "business_name", "score"
+    )
+    for_items = item_recommendations(model, ratings, k).select(
+        F.lit("restaurant_to_user"), "item", "business_name", "rank", "user", "user_name", "score"
+    )
+    return for_users.toDF(*columns).union(for_items.toDF(*columns)).select(
+        *columns, F.lit(best_rank).alias("model_rank"), F.lit(float(best_reg)).alias("model_reg"),
+        F.lit(quality["rmse"]).cast("double").alias("test_rmse"), F.lit(quality["r2"]).cast("double").alias("test_r2"),
     )

@@ -160,12 +160,14 @@ WHERE rating IS NOT NULL AND useful IS NOT NULL AND funny IS NOT NULL AND cool I
 
 
 def restaurant_review_rows(
-    spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY
+    spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Current reviews of scoped businesses, votes complete and rating valid,
-    with every review column kept (rating as ``rating``)."""
+    with every review column, or the named ones, kept (rating as ``rating``).
+    ``columns`` must hold the business, the stars and the votes."""
     scoped = scope_filter(tables.businesses(spark, data_dir), category, city).select("business_id")
-    kept = with_valid_rating(votes_complete(current(spark, data_dir)))
+    kept = with_valid_rating(votes_complete(current(spark, data_dir, columns)))
     return kept.join(scoped, "business_id", "left_semi")
 
 

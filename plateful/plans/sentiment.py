@@ -17,12 +17,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plateful.functions.reviews import split_bucket, valid_rating
+from plateful.functions.reviews import sentiment_label, split_bucket, valid_rating
 from plateful.operators import metrics as M
 from plateful.operators import text_features as TF
 from plateful.operators.partitioning import for_iterative_fit
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY
-from plateful.plans.reviews import RESTAURANT_REVIEWS_SQL, current
+from plateful.plans.reviews import current, restaurant_review_rows, RESTAURANT_REVIEWS_SQL
 from plateful.plans.text import labelled_review_table, merged_documents
 from plateful.sources import tables
 
@@ -223,30 +223,28 @@ def classification_metrics(
 ) -> DataFrame:
     """Metrics of a fixed rule (business site rating >= cut predicts positive),
     pinning the metric definitions on a deterministic model."""
-    labelled = labelled_review_table(spark, data_dir, category, city)
+    columns = ["business_id", "stars", "useful", "funny", "cool"]
+    labelled = restaurant_review_rows(spark, data_dir, category, city, columns).select(
+        "business_id", sentiment_label("rating").alias("label")
+    )
     stars = tables.businesses(spark, data_dir).select("business_id", F.col("stars").alias("site_stars"))
     rows = labelled.join(stars, "business_id").withColumn("prediction", (F.col("site_stars") >= cut).cast("int"))
     return M.classification_metrics(rows, "label", "prediction")
 
 
-def sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole sentiment run, summarised in one row: document counts, phrases,
-    vocabulary size, held-out metrics and the strongest term of each side."""
+def sentiment_job(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
+    """The whole sentiment run: the k strongest terms of each side with their
+    weights, beside the model's document counts and held-out metrics."""
     model, docs = fit_sentiment(spark, data_dir)
     test = model.score(docs.where(F.col("split") == "test")).select(
         "review_id", F.col("label").cast("int").alias("label"), "margin", "prediction"
     ).persist()
+    n_train = docs.where(F.col("split") == "train").count()
     quality = prediction_metrics(test).first()
-    counts = docs.groupBy("split").count().collect()
-    by_split = {r["split"]: r["count"] for r in counts}
-    terms = term_weight_table(model, 1).collect()
-    strongest = {r["side"]: r["term"] for r in terms}
-    return spark.createDataFrame(
-        [(
-            int(by_split.get("train", 0)), int(by_split.get("test", 0)), len(model.phrases), len(model.vocabulary),
-            quality["weighted_f1"], quality["roc_hard"], quality["pr_hard"], quality["roc_margin"], quality["pr_margin"],
-            strongest.get("negative"), strongest.get("positive"),
-        )],
-        "n_train bigint, n_test bigint, n_phrases int, vocabulary_size int, weighted_f1 double, roc_hard double, "
-        "pr_hard double, roc_margin double, pr_margin double, most_negative_term string, most_positive_term string",
+    return term_weight_table(model, k).select(
+        "*", F.lit(n_train).cast("long").alias("n_train"), F.lit(quality["n_test"]).cast("long").alias("n_test"),
+        *[
+            F.lit(quality[name]).cast("double").alias(name)
+            for name in ("weighted_f1", "roc_hard", "pr_hard", "roc_margin", "pr_margin")
+        ],
     )

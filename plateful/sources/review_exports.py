@@ -2,19 +2,14 @@
 
 Each ``body`` is a whole CSV file: an optional byte-order mark, a header
 naming the columns in any order, then records whose quoted fields may hold
-commas, doubled quotes and line breaks.  Files are split into records by a
-small per-file helper run through ``mapInPandas`` (Spark spreads the files
-over tasks); typing and validation are Spark expressions.
+commas, doubled quotes and line breaks.  Splitting, mapping by header name and
+typing are all Spark expressions.  The patterns are possessive throughout, so
+they never backtrack and take fields of any length.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateful.functions.reviews import parse_rating
@@ -23,41 +18,45 @@ from plateful.functions.reviews import parse_rating
 EXPORT_COLUMNS = ("review_id", "user_id", "business_id", "stars", "date", "text", "useful", "funny", "cool")
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_RAW_SCHEMA = (
-    "file_name string, record_no int, "
-    + ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-    + ", is_complete boolean"
-)
-
-
-def split_records(body: str) -> tuple[list[str], list[list[str]]]:
-    """Header and records of one CSV file; blank lines are not records."""
-    if body.startswith("﻿"):
-        body = body[1:]
-    rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
-    if not rows:
-        return [], []
-    return [h.strip() for h in rows[0]], rows[1:]
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out: list[dict] = []
-        for file_name, body in zip(batch["file_name"], batch["body"]):
-            header, records = split_records(body or "")
-            for no, fields in enumerate(records, start=1):
-                row = {"file_name": file_name, "record_no": no, "is_complete": len(fields) >= len(header)}
-                values = dict(zip(header, fields))
-                for c in EXPORT_COLUMNS:
-                    v = values.get(c)
-                    row[c] = v if v not in (None, "") else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=["file_name", "record_no", *EXPORT_COLUMNS, "is_complete"])
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+# A carriage return alone belongs to the field; before a line feed it ends the record.
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+# A record starts with anything but a record end, which passes over blank lines.
+_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def _fields(record: Column) -> Column:
+    """The record's fields, without their quotes.  The comma put in front gives
+    every field one, empty ones included."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.transform(
+        written,
+        lambda f: F.when(
+            f.startswith('"'), F.replace(F.regexp_replace(f, r'\A"((?:[^"]++|"")*+)"?+', "$1"), F.lit('""'), F.lit('"'))
+        ).otherwise(f),
+    )
 
 
 def raw_records(exports: DataFrame) -> DataFrame:
-    """One row per record of every file, fields as text mapped by header name."""
-    return exports.select("file_name", "body").mapInPandas(_records, _RAW_SCHEMA)
+    """One row per record of every file, fields as text mapped by header name.
+
+    Blank lines are not records; empty fields are null.
+    """
+    files = exports.select("file_name", F.regexp_replace("body", r"\A\x{FEFF}", "").alias("body"))
+    records = files.select(
+        "file_name",
+        F.transform(_fields(F.regexp_extract("body", _RECORD, 1)), lambda name: F.trim(name)).alias("header"),
+        F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), F.lit(1))).alias("record_no", "record"),
+    ).where("record_no > 0")
+    split = records.select("file_name", "record_no", "header", _fields(F.col("record")).alias("fields"))
+    return split.select(
+        "file_name", "record_no",
+        *[
+            F.nullif(F.get("fields", (F.array_position("header", c) - 1).cast("int")), F.lit("")).alias(c)
+            for c in EXPORT_COLUMNS
+        ],
+        (F.size("fields") >= F.size("header")).alias("is_complete"),
+    )
 
 
 def typed_records(raw: DataFrame) -> DataFrame:

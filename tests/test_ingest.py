@@ -48,6 +48,18 @@ def test_hand_made_files(spark):
     assert reasons == {("a.csv", 2): "bad_stars", ("b.csv", 1): "bad_date", ("b.csv", 2): "missing_fields"}
 
 
+def test_long_fields_lone_returns_and_blank_lines(spark):
+    # A made-up file: a text of 300,000 characters, a carriage return inside a
+    # plain field, blank lines, an empty first field and no line end at the end.
+    long_text = 'a ""quoted"" word,\n' * 15_000
+    body = f'review_id,text,stars\n\nr1,"{long_text}",4\n\r\nr2,one\rtwo,5\r\n,"",3'
+    files = spark.createDataFrame([("x.csv", body), ("empty.csv", ""), ("none.csv", None), ("head.csv", "review_id,text\n")], "file_name string, body string")
+    rows = sorted(typed_records(raw_records(files)).collect(), key=lambda r: r["record_no"])
+    assert [(r["record_no"], r["review_id"], r["text"], r["stars"]) for r in rows] == [
+        (1, "r1", long_text.replace('""', '"'), 4.0), (2, "r2", "one\rtwo", 5.0), (3, None, None, 3.0),
+    ]
+
+
 def test_matches_duckdb_csv_reader(spark, sf001, scratch):
     bodies = tables.review_exports(spark, sf001).collect()
     got = ingest.review_csv_ingest(spark, sf001)
