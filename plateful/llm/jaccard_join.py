@@ -36,9 +36,11 @@ from plateful.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COUNT_SLOTS = 1 << 22
+SLICE_ROWS = 1000
 # Of a member's hash so many bytes are enough to tell it from the others of two sets.
 _MEMBER_BYTES = 5
 _SIGNATURE = [f"s{i}" for i in range(4)]
+_WIDE_BITS = 2048
 
 
 def _shingle_rows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +72,13 @@ def _ordered_sets(column: pa.Array, size: int, levels: np.ndarray) -> Iterator[n
             yield np.unique(keys[bounds[row] : bounds[row + 1]])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces, so that a task holds the sets of few documents at once."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
@@ -78,7 +87,7 @@ def _sets(docs: DataFrame, size: int, levels) -> DataFrame:
     """Size and two 64-bit fingerprints of each document's set."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = [
                 (len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)), int(mix(s ^ 0x5555).sum(dtype=np.uint64).view(np.int64)))
                 for s in _ordered_sets(batch.column(1), size, levels.value)
@@ -89,50 +98,65 @@ def _sets(docs: DataFrame, size: int, levels) -> DataFrame:
     return docs.mapInArrow(summarize, "doc_id long, n long, f long, g long")
 
 
-def _postings(docs: DataFrame, size: int, percent: int, levels, chosen) -> DataFrame:
-    """A row for each prefix shingle of the chosen documents, with the set's size and the shingle's position."""
+def _postings(docs: DataFrame, size: int, percent: int, levels, chosen, shared=None) -> DataFrame:
+    """A row for each prefix shingle of the chosen documents, with the set's size and the shingle's position.
+
+    With ``shared``, a membership filter of tokens, only those that pass it.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column(0).to_numpy()
             keep = passes(chosen.value, ids)
             ids, found = ids[keep], [s for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value)]
             sizes = np.array([len(s) for s in found], np.int64)
             cut = np.array([_prefix_size(len(s), percent) for s in found], np.int64)
             position = np.arange(cut.sum()) - np.repeat(np.cumsum(cut) - cut, cut)
-            yield pa.record_batch({
-                # Shorter tokens take less room; those that then agree by chance only add pairs to verify.
-                "token": np.concatenate([s[:k] >> 16 for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64),
-                "node": np.repeat(ids, cut),
-                "place": (np.repeat(sizes, cut) << 32) | position,
-            })
+            # Shorter tokens take less room; those that then agree by chance only add pairs to verify.
+            token = np.concatenate([s[:k] >> 16 for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64)
+            node, place = np.repeat(ids, cut), (np.repeat(sizes, cut) << 32) | position
+            held = slice(None) if shared is None else passes(shared.value, token)
+            yield pa.record_batch({"token": token[held], "node": node[held], "place": place[held]})
 
     return docs.mapInArrow(post, "token long, node long, place long")
 
 
-def _full_sets(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
-    """The chosen documents' whole sets, and a 256-bit signature of each.
+def _members_of(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
+    """The chosen documents' whole sets, packed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            keep = passes(chosen.value, batch.column(0).to_numpy())
+            sets = _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value)
+            packed = [mix(s).view(np.uint8).reshape(-1, 8)[:, :_MEMBER_BYTES].tobytes() for s in sets]
+            yield pa.record_batch({"node": batch.column(0).filter(pa.array(keep)), "members": pa.array(packed, pa.binary())})
+
+    return docs.mapInArrow(pack, "node long, members binary")
+
+
+def _signatures(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
+    """The chosen documents' set sizes, with a wide signature of each set and a short one of 256 bits.
 
-    Every member flips one bit of the signature, so two signatures differ in at
+    Every member flips one bit of a signature, so two signatures differ in at
     most as many bits as the sets have members of their own.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            keep = passes(chosen.value, ids)
-            packed, signs = [], []
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            keep = passes(chosen.value, batch.column(0).to_numpy())
+            sizes, wide, short = [], [], []
             for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value):
-                packed.append(mix(s).view(np.uint8).reshape(-1, 8)[:, :_MEMBER_BYTES].tobytes())
-                odd = np.bincount((mix(s) & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                signs.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            signature = np.array(signs, np.int64).reshape(-1, len(_SIGNATURE))
+                flips = np.bincount((mix(s) & np.uint64(_WIDE_BITS - 1)).astype(np.int64), minlength=_WIDE_BITS)
+                sizes.append(len(s))
+                wide.append(np.packbits((flips & 1).astype(np.uint8)).tobytes())
+                short.append(np.packbits((flips.reshape(-1, 256).sum(axis=0) & 1).astype(np.uint8)).view(np.int64))
+            parts = np.array(short, np.int64).reshape(-1, len(_SIGNATURE))
             yield pa.record_batch({
-                "node": ids[keep], "members": pa.array(packed, pa.binary()),
-                **{name: np.ascontiguousarray(signature[:, i]) for i, name in enumerate(_SIGNATURE)},
+                "node": batch.column(0).filter(pa.array(keep)), "size": pa.array(sizes, pa.int64()), "wide": pa.array(wide, pa.binary()),
+                **{name: np.ascontiguousarray(parts[:, i]) for i, name in enumerate(_SIGNATURE)},
             })
 
-    return docs.mapInArrow(pack, "node long, members binary, " + ", ".join(f"{s} long" for s in _SIGNATURE))
+    return docs.mapInArrow(sign, "node long, size long, wide binary, " + ", ".join(f"{s} long" for s in _SIGNATURE))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -147,8 +171,28 @@ def _members(packed: pa.Scalar) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, 8 - _MEMBER_BYTES))).view(np.int64).ravel()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough; only their documents' sets are shuffled."""
+def _near(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide signatures allow enough similarity."""
+
+    def bits(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), _WIDE_BITS // 8)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = np.bitwise_count(bits(batch.column(3)) ^ bits(batch.column(4))).sum(axis=1, dtype=np.int64)
+            near = differing * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
+            yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(near))
+
+    narrow = signatures.select("node", "size", "wide")
+    both = pairs.join(narrow.toDF("a", "m", "x"), "a").join(narrow.toDF("b", "n", "y"), "b")
+    return both.select("a", "b", F.col("m") + F.col("n"), "x", "y").mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    Signatures rule out most of the others first; only the sets of what is left are shuffled.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,9 +203,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int
                 linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(linked))
 
-    pairs = pairs.persist(StorageLevel.DISK_ONLY)
+    pairs = _near(pairs, signatures, percent).persist(StorageLevel.DISK_ONLY)
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(pairs.select(F.explode(F.array("a", "b")))))
-    sets = _full_sets(docs, size, levels, wanted).select("node", "members").persist(StorageLevel.DISK_ONLY)
+    sets = _members_of(docs, size, levels, wanted).persist(StorageLevel.DISK_ONLY)
     first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -201,26 +245,27 @@ def near_duplicates(
 
     # Shingles that several groups have in their prefixes; each gets one group that speaks for it.
     every = _postings(known, shingle_words, min_percent, levels, chosen)
-    several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    postings = every.join(several, "token").persist(StorageLevel.DISK_ONLY)
+    several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token").persist(StorageLevel.DISK_ONLY)
+    shared = spark.sparkContext.broadcast(membership_filter(several))
+    postings = _postings(known, shingle_words, min_percent, levels, chosen, shared).join(several, "token").persist(StorageLevel.DISK_ONLY)
     speaker = F.min(F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")).alias("first")
     voiced = postings.join(postings.groupBy("token").agg(speaker), "token")
 
     # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
-    signatures = _full_sets(known, shingle_words, levels, holders).drop("members").persist(StorageLevel.DISK_ONLY)
+    signatures = _signatures(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
     spoken = (
         voiced.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
         .where(F.col("p.node") != F.col("q.node")).where(_may_link("p", "q", min_percent))
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    links = _verified(spoken, known, shingle_words, levels, min_percent)
+    links = _verified(spoken, signatures, known, shingle_words, levels, min_percent)
     clusters = components(links)
 
     # What is left: pairs of groups from different clusters.
     labelled = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node")).drop("component")
     mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
-    labelled = labelled.join(mixed, "token", "left_semi").join(signatures, "node")
+    labelled = labelled.join(mixed, "token", "left_semi").join(signatures.select("node", *_SIGNATURE), "node").persist(StorageLevel.DISK_ONLY)
     differing = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in _SIGNATURE), F.lit(0))
     sizes = F.shiftright("p.place", 32) + F.shiftright("q.place", 32)
     others = (
@@ -231,7 +276,7 @@ def near_duplicates(
         )
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    joined = _verified(others, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
+    joined = _verified(others, signatures, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
     found = components(joined).withColumnRenamed("component", "component_id")
 
     members = groups.join(found, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))
