@@ -9,7 +9,7 @@ filtered by exact bounds (sizes, positions, set signatures), expanded, and
 verified on the whole sets.
 
 A group of m near copies has m*m links, which nobody needs to see.  Two steps
-avoid them: each shared shingle first links its documents to one of them only;
+avoid them: each shared shingle first links its documents to two of them only;
 the documents that this connects then count as one cluster, and afterwards only
 pairs from different clusters are formed.  The clusters lose no link between
 texts that were not connected already, so the components are exact.
@@ -243,13 +243,14 @@ def near_duplicates(
     chosen = spark.sparkContext.broadcast(membership_filter(groups.select("node")))
     known = texts.where("doc_id is not null")
 
-    # Shingles that several groups have in their prefixes; each gets one group that speaks for it.
+    # Shingles that several groups have in their prefixes; each gets two groups that speak for it.
     every = _postings(known, shingle_words, min_percent, levels, chosen)
     several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token").persist(StorageLevel.DISK_ONLY)
     shared = spark.sparkContext.broadcast(membership_filter(several))
     postings = _postings(known, shingle_words, min_percent, levels, chosen, shared).join(several, "token").persist(StorageLevel.DISK_ONLY)
-    speaker = F.min(F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")).alias("first")
-    voiced = postings.join(postings.groupBy("token").agg(speaker), "token")
+    drawn = F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")
+    speakers = postings.groupBy("token").agg(F.array(F.min(drawn), F.max(drawn)).alias("speakers"))
+    voiced = postings.join(speakers, "token").withColumn("first", F.explode("speakers"))
 
     # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
