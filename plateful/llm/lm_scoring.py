@@ -5,9 +5,10 @@ state prefers some words.  Frequent words are symbols of their own; the others
 fall into classes by length and ending.  A word of a class then has its share of
 that class, by its count in the training texts.
 
-Word counts cover every training text.  Baum-Welch training takes the training
-texts in turns, each text once: tasks add up the expected counts of their rows,
-Spark sums them, and the next turn starts from the new model.  Scores are exact
+Word counts cover every training text, and so does each turn of Baum-Welch
+training: tasks add up the expected counts of their rows, Spark sums them, and the
+next turn starts from the new model.  The texts are turned into symbols only once,
+before the first turn.  Scores are exact
 sequence likelihoods by the scaled forward recursion, with long texts computed
 in stretches whose transfer matrices are then multiplied.
 
@@ -133,6 +134,7 @@ def _expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> t
     order = np.argsort(-lengths, kind="stable")
     starts, lengths, number = starts[order], lengths[order], number[order]
     usual = np.linalg.matrix_power(model.move, 64)[0]
+    ones = np.ones((len(model.start), 1))  # a product with it sums short rows faster than sum()
     before = np.where((number == 0)[:, None], model.start, usual)
     ahead, states = before, []
     live = [int(np.searchsorted(-lengths, -step, side="left")) for step in range(_STRETCH)]
@@ -142,27 +144,30 @@ def _expected_counts(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> t
             break
         emitted = model.emit[symbols[starts[:k] + step]]
         now = (ahead[:k] @ model.move) * emitted
-        now /= now.sum(axis=1, keepdims=True)
+        now /= now @ ones
         states.append((ahead[:k], emitted, now))
         ahead = now
     emit, move, start = np.zeros_like(model.emit), np.zeros_like(model.move), np.zeros_like(model.start)
-    behind = np.ones((0, len(start)))
+    behind, seen, shares = np.ones((0, len(start))), [], []
     for step in range(len(states) - 1, -1, -1):
         earlier, emitted, now = states[step]
         behind = np.concatenate([behind, np.ones((len(now) - len(behind), len(start)))])
         here = now * behind
-        here /= here.sum(axis=1, keepdims=True)
-        index = symbols[starts[: len(now)] + step]
-        for state in range(len(start)):
-            emit[:, state] += np.bincount(index, here[:, state], minlength=len(emit))
+        here /= here @ ones
+        seen.append(symbols[starts[: len(now)] + step])
+        shares.append(here)
         onward = emitted * behind
         back = onward @ model.move.T
-        weight = 1 / (earlier * back).sum(axis=1, keepdims=True)
+        weight = 1 / ((earlier * back) @ ones)
         move += model.move * ((earlier * weight).T @ onward)
         if step == 0:
             first = number == 0
             start += ((earlier * back * weight)[first]).sum(axis=0)
-        behind = back / back.sum(axis=1, keepdims=True)
+        behind = back / (back @ ones)
+    if seen:
+        index, shares = np.concatenate(seen), np.concatenate(shares)
+        for state in range(len(start)):
+            emit[:, state] = np.bincount(index, shares[:, state], minlength=len(emit))
     return start, move, emit
 
 
@@ -195,7 +200,7 @@ def _log_likelihoods(model: Model, symbols: np.ndarray, bounds: np.ndarray) -> n
 
 
 def train_model(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, turns: int = TURNS) -> Model:
-    """Baum-Welch over all texts (``doc_id``, ``text``), a part of them in each turn."""
+    """Baum-Welch: each turn sums the expected counts of all texts (``text``)."""
     size = vocabulary.n_symbols
     counts = np.bincount(vocabulary.symbols, vocabulary.counts, minlength=size).astype(float)
     counts[size - _CLASSES :] = vocabulary.class_tokens
@@ -204,26 +209,36 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES,
     emit = usual[:, None] * noise
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.3 / states) + 0.7 * np.eye(states), emit / emit.sum(axis=0))
     carried = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    for turn in range(turns):
+    code = np.min_scalar_type(size)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in text_groups(batch.column(0)):
+                _, hashes, classes, bounds = _tokens(group)
+                symbols, _ = _look_up(carried.value, hashes, classes)
+                packed = [[x.tobytes()] for x in (symbols.astype(code), bounds.astype(np.int64))]
+                yield pa.record_batch([pa.array(x, pa.binary()) for x in packed], names=["symbols", "bounds"])
+
+    encoded = texts.select("text").mapInArrow(encode, "symbols binary, bounds binary").persist(StorageLevel.DISK_ONLY)
+    for _ in range(turns):
         now = texts.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((1 + states + size, states))
             for batch in batches:
-                for group in text_groups(batch.column(0)):
-                    _, hashes, classes, bounds = _tokens(group)
-                    symbols, _ = _look_up(carried.value, hashes, classes)
-                    sums += np.concatenate([np.atleast_2d(x) for x in _expected_counts(now.value, symbols, bounds)])
+                for symbols, bounds in zip(batch.column(0), batch.column(1)):
+                    found = _expected_counts(now.value, np.frombuffer(symbols.as_buffer(), code), np.frombuffer(bounds.as_buffer(), np.int64))
+                    sums += np.concatenate([np.atleast_2d(x) for x in found])
             at = np.flatnonzero(sums)
             yield pa.record_batch({"at": at, "value": sums.ravel()[at]})
 
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn).select("text")
-        found = part.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        found = encoded.mapInArrow(expect, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
         sums = np.zeros((1 + states + size, states))
         sums.reshape(-1)[found["at"].astype(int)] = found["value"]
         start, move, emit = sums[0] + 0.1, sums[1 : 1 + states] + 0.1, sums[1 + states :] + 2 * usual[:, None] * states
         if len(found):
             model = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    encoded.unpersist()
     return model
 
 
@@ -238,8 +253,7 @@ def score_texts(
     of the words), ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (under smoothed word frequencies alone) and ``score``.
 
-    Null and empty texts have only an end.  A training text with a null id is
-    counted but not used for the states.  Rows that repeat an id and text are
+    Null and empty texts have only an end.  Rows that repeat an id and text are
     returned once each, with equal values.  Without training texts all
     words are unknown.  Other columns are ignored.
     """

@@ -113,6 +113,13 @@ def test_language_model_base_scores_and_gain(docs, rows):
         assert row["score"] < 0
 
 
+def test_words_of_a_single_text_keep_their_probability(spark):
+    # Made-up words: each text repeats one that no other text has.
+    texts = [(i, " ".join(["the", f"word{i}"] * 300)) for i in range(24)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert all(r["score"] > r["base_score"] for r in score_texts(docs, docs).collect())
+
+
 def _labelled(spark):
     """Made-up plain texts, labelled 1, and texts of symbols and shouting, labelled 0."""
     rng = random.Random(3)
