@@ -1,7 +1,10 @@
 """Licence scans of source trees: notices in files, then inheritance by directory.
 
-Each line of a file, and the whole text of a licence file, is a passage.  Its
-sparse TF-IDF vector is compared with those of licence templates by cosine.
+Each line of a file, and the whole text of a licence file, is a passage.  So is each
+run of words, across line breaks, that a notice of a template's length would fill:
+where a file has one of the template's weightier terms, the run is laid so that the
+term stands where the template has it.  A passage's sparse TF-IDF vector is compared
+with those of licence templates by cosine.
 Files without a notice of their own inherit the licence of the nearest directory
 above them that has a licence file.
 
@@ -73,6 +76,38 @@ def _needed_terms(weights: list[tuple[str, int, str, float]], min_cosine: float)
     return sorted(needed)
 
 
+def _anchors(templates: Sequence[tuple[str, str]], weights: list[tuple[str, int, str, float]], min_cosine: float) -> dict[str, list[dict]]:
+    """For each needed term of a template, its places there: the number of terms before it,
+    the template's length and terms, and how many of these a notice has at least."""
+    anchors: dict[str, list[dict]] = {}
+    for i, (_, text) in enumerate(templates):
+        terms, own = re.findall(_TERM, text.lower()), [row for row in weights if row[1] == i]
+        needed, least, reached = _needed_terms(own, min_cosine), 0, 0.0
+        for share in sorted((row[3] for row in own), reverse=True):
+            if reached >= min_cosine**2 - 1e-9:
+                break
+            least, reached = least + 1, reached + share**2
+        for before, term in enumerate(terms):
+            if term in needed:
+                anchors.setdefault(term, []).append({"before": before, "length": len(terms), "terms": sorted(set(terms)), "least": least})
+    return anchors
+
+
+def _runs(text: Column, anchors: dict[str, list[dict]]) -> Column:
+    """The runs of words in the text that may be notices, each joined by spaces."""
+    places = F.from_json(F.lit(json.dumps(anchors)), "map<string,array<struct<before:int,length:int,terms:array<string>,least:int>>>")
+
+    def around(terms: Column) -> Column:
+        found = F.filter(F.transform(terms, lambda term, at: F.struct(term.alias("term"), at.alias("at"))), lambda x: x["term"].isin(*anchors))
+        run = lambda at, place: F.struct(F.slice(terms, F.greatest(at - place["before"], F.lit(0)) + 1, place["length"]).alias("run"), place.alias("place"))
+        runs = F.flatten(F.transform(found, lambda x: F.transform(F.element_at(places, x["term"]), lambda place: run(x["at"], place))))
+        able = F.filter(runs, lambda x: F.size(F.array_intersect(x["run"], x["place"]["terms"])) >= x["place"]["least"])
+        return F.transform(able, lambda x: F.array_join(x["run"], " "))
+
+    # As the only item of an array, the terms are extracted once for all uses.
+    return F.flatten(F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))), around))
+
+
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table from a JSON literal, whose plan doesn't grow with its rows."""
     names = [part.split()[0] for part in schema.split(", ")]
@@ -91,7 +126,7 @@ def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(needed))
     passages = (
         files.where(F.col("path").isNotNull() & F.col("text").rlike(needed))
-        .select("path", F.explode(F.array_distinct(F.concat(lines, whole))).alias("passage"))
+        .select("path", F.explode(F.array_distinct(F.concat(lines, whole, _runs(F.col("text"), _anchors(templates, weights, min_cosine))))).alias("passage"))
         .distinct()
     )
     terms = (

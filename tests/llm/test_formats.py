@@ -54,6 +54,33 @@ def test_licenses_are_matched_and_inherited(spark):
     assert (found["a/b/c/one.py"]["found_in"], found["a/b/c/one.py"]["directory"]) == ("directory", "a/b")
 
 
+def test_wrapped_notices_are_found(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+    mit = """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    code = "import os\n\nprint(os.name)\n" * 20
+    narrow = "/*\n * " + "\n * ".join(mit.split()) + "\n */\n"
+    files = [("a/one.py", f"# one.py\n#\n{gpl}\n{code}"), ("b/LICENSE", mit), ("b/src/two.py", code), ("c/three.c", narrow + code), ("c/four.c", "free software\nwithout\nrestriction")]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/one.py": "GPL-3.0", "b/LICENSE": "MIT", "b/src/two.py": "MIT", "c/three.c": "MIT", "c/four.c": None}
+
+
 def test_transcripts_in_several_styles(spark):
     # Dialogue made up for the test.
     texts = ["User: Hello\nthere\n\nAssistant: Hi.\n\nUser: Bye", "Q: What is it?\n\nA: A <|im_end|> test.", "Maria: Hi\n\nTom: Hello\n\nMaria: Bye", None, " "]
