@@ -5,6 +5,7 @@ blank line).  A hidden Markov model reads a transcript line by line.  Its states
 say which role speaks and whether the line begins a turn; it sees what kind of
 speaker marker a line has, whether a blank line precedes it, and its length.
 Viterbi decoding recovers the roles, and turns are then rendered in one form.
+What looks like a marker is removed only where a turn begins and it names the speaker.
 
 The model starts from what markers usually mean and is refitted on the
 transcripts themselves: tasks count decoded states, Spark adds the counts up.
@@ -73,29 +74,36 @@ def _usual_counts() -> list[np.ndarray]:
 
 
 class Line(NamedTuple):
-    """A line with words: its text without the marker, and what the model sees."""
+    """A line with words: its text, what the model sees, the name in its marker, the
+    text after the marker, and the blank lines before it."""
 
     text: str
     marker: int
     blank: int
     length: int
+    name: str
+    rest: str
+    gap: list[str]
 
 
 def _lines(text: str) -> list[Line]:
-    lines, blank, unknown = [], 0, {}
+    lines, gap, unknown = [], [], {}
     for raw in re.split(r"\r\n|\r|\n", text):
         if not raw.strip():
-            blank = 1
+            gap.append(raw)
             continue
-        found, kind = _HEADING.match(raw) or _MARKER.match(raw), 0
+        found, kind, name = _HEADING.match(raw) or _MARKER.match(raw), 0, ""
         if found:
             name = found[1].strip().lower()
             kind = next((1 + i for i, role in enumerate(ROLES) if name in NAMES[role]), 0)
             if not kind:
                 kind = 4 + min(unknown.setdefault(name, len(unknown)), 2)
         rest = raw[found.end() :] if found else raw
-        lines.append(Line(rest, kind, blank, min(len(raw) // 60, _LENGTHS - 1)))
-        blank = 0
+        lines.append(Line(raw, kind, int(bool(gap)), min(len(raw) // 60, _LENGTHS - 1), name, rest, gap))
+        gap = []
+    # Where user and assistant have usual names, other words before a colon are text.
+    if {2, 3} <= {line.marker for line in lines}:
+        lines = [line._replace(marker=0, name="") if line.marker > len(ROLES) else line for line in lines]
     return lines
 
 
@@ -146,6 +154,30 @@ def fit_transcripts(transcripts: DataFrame, rounds: int = ROUNDS) -> Model:
     return model
 
 
+def _turns(lines: list[Line], states: list[int]) -> list[dict]:
+    """The turns of decoded lines: ``role`` and ``text``.
+
+    A usual name is a speaker's.  Another name is one if its role first speaks under it, and
+    if all roles, two or more, first speak under a name; otherwise it may be any words
+    before a colon.
+    """
+    begins = [at == 0 or state % 2 == 0 for at, state in enumerate(states)]
+    first: dict[int, str] = {}
+    for line, state, begin in zip(lines, states, begins):
+        if begin:
+            first.setdefault(state // 2, line.name)
+    named = len(first) > 1 and all(first.values())
+    turns: list[dict] = []
+    for line, state, begin in zip(lines, states, begins):
+        if begin:
+            speaker = 1 <= line.marker <= len(ROLES) or (named and line.name == first[state // 2])
+            turns.append({"role": ROLES[state // 2], "text": [line.rest if speaker else line.text]})
+        else:
+            # Blank lines between a marker of its own line and the text aren't part of the turn.
+            turns[-1]["text"] += [*(line.gap if any(turns[-1]["text"]) else []), line.text]
+    return [t | {"text": re.sub(r"<\|(im_start|im_end)\|>", r"< |\1|>", "\n".join(t["text"]).strip("\n"))} for t in turns]
+
+
 def render(turns: list[dict]) -> str:
     """The canonical form: each turn between ``<|im_start|>role`` and ``<|im_end|>``."""
     return "".join(f"<|im_start|>{t['role']}\n{t['text']}<|im_end|>\n" for t in turns)
@@ -154,7 +186,8 @@ def render(turns: list[dict]) -> str:
 def format_transcripts(transcripts: DataFrame, model: Model | None = None) -> DataFrame:
     """``transcripts`` with ``turns`` (``role`` and ``text`` of each) and ``chat``, their canonical rendering.
 
-    ``text`` is a plain transcript; its markers are removed and its lines kept.  Marks of
+    ``text`` is a plain transcript; its speaker markers are removed and its lines kept,
+    with the blank ones inside a turn.  Marks of
     the canonical form inside a turn are broken by a space, so that they can't be
     taken for turns.  Null, empty and blank texts have no turns and an empty
     rendering.  All rows and other columns stay; columns named ``turns`` or ``chat`` are
@@ -169,14 +202,8 @@ def format_transcripts(transcripts: DataFrame, model: Model | None = None) -> Da
         for batch in batches:
             found = []
             for text in batch.column(at):
-                lines, turns = _lines(text.as_py() or ""), []
-                for line, state in zip(lines, _decode(model, lines) if lines else []):
-                    said = re.sub(r"<\|(im_start|im_end)\|>", r"< |\1|>", line.text)
-                    if state % 2 == 0 or not turns:
-                        turns.append({"role": ROLES[state // 2], "text": [said]})
-                    else:
-                        turns[-1]["text"].append(said)
-                found.append([t | {"text": "\n".join(t["text"]).strip("\n")} for t in turns])
+                lines = _lines(text.as_py() or "")
+                found.append(_turns(lines, _decode(model, lines)) if lines else [])
             yield pa.record_batch(
                 [*batch.columns, pa.array(found, turn), pa.array([render(t) for t in found], pa.string())],
                 names=[*batch.schema.names, "turns", "chat"],

@@ -7,7 +7,7 @@ import os
 
 from plateful.llm.language_id import VOCABULARY_FILE, identify_languages
 from plateful.llm.licenses import scan_licenses
-from plateful.llm.transcripts import format_transcripts
+from plateful.llm.transcripts import _lines, _turns, format_transcripts
 from plateful.llm.warc import _record, read_archives, salvage, write_archives
 
 
@@ -91,6 +91,27 @@ def test_transcripts_in_several_styles(spark):
     assert rows[1]["chat"].count("<|im_end|>") == 2 and rows[3]["chat"] == ""
 
 
+def test_turns_keep_their_text(spark):
+    # Dialogue made up for the test.
+    answer = "Here is the answer: 42\nif x:\n    y()\nelse:\n    z()\n\n\nIngredients: flour"
+    recipe = "Ingredients: flour"
+    texts = [f"User: Tell me\n\nAssistant: {answer}", f"How do I bake bread?\n\n{recipe}", recipe, "### Human\n\nNote: hi\n\n### Assistant\nHello"]
+    # Enough plain dialogue that the model learns markers as usual.
+    texts += ["User: Hello\nthere\n\nAssistant: Hi.\n\nUser: Bye"] * 20
+    rows = format_transcripts(spark.createDataFrame(list(enumerate(texts)), "conv_id long, text string")).orderBy("conv_id").collect()
+    said = ["\n".join(t["text"] for t in r["turns"]) for r in rows]
+    assert all(line in said[0].split("\n") for line in answer.split("\n"))
+    assert rows[0]["turns"][1]["text"].startswith("Here is the answer: 42\nif x:\n    y()\nelse:\n    z()")
+    assert said[1].endswith(recipe) and said[2] == recipe
+    assert said[3] == "Note: hi\nHello"
+
+
+def test_blank_lines_inside_a_turn_stay():
+    # Dialogue made up for the test.
+    lines = _lines("User: One\n\n\nTwo\n\nAssistant: Three")
+    assert _turns(lines, [2, 3, 4]) == [{"role": "user", "text": "One\n\n\nTwo"}, {"role": "assistant", "text": "Three"}]
+
+
 def test_languages(spark):
     # Sentences made up for the test.
     english = "the weather was nice and the people were walking with their dogs through the park"
