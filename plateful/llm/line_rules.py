@@ -7,7 +7,8 @@ in content lines.  Simple counts of the text reject the plainest failures first.
 
 No lines are labelled by hand: in training, the lines of good documents are
 content and those of bad ones boilerplate; then the model relabels the lines of
-the bad documents, which may begin well, and is fitted again.
+the bad documents, which may begin well, and is fitted again.  Whole texts are
+used: tasks add up the slopes of their lines, and Spark's driver takes the steps.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +29,6 @@ from plateful.llm.words import SPACED_EXACT, Texts, Words, byte_table, mix, row_
 from plateful.sources.tables import read_table
 
 TRAINING_DOCS = 1000
-TRAINING_LINES = 60
 MIN_CONTENT = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -98,43 +99,89 @@ class LineModel:
         return kinds
 
 
-def _fit(x: np.ndarray, y: np.ndarray, used: np.ndarray, steps: int = 150, penalty: float = 1e-3) -> LineModel:
-    """Maximum likelihood by gradient steps over sequences padded to one length.
+def _messages(factors: np.ndarray) -> np.ndarray:
+    """For a chain of 2x2 factors, the normalized row (1, 1) times the first n of them, for each n from 1.
 
-    x: [text, line, feature]; y: [text, line] kinds; used: [text, line] whether there is such a line.
+    The chain is cut into stretches whose products are taken side by side.
     """
-    texts, lines, size = x.shape
+    n = len(factors)
+    size = int(np.ceil(np.sqrt(n)))
+    padded = np.concatenate([factors, np.tile(np.eye(2), (-n % size, 1, 1))]).reshape(-1, size, 2, 2)
+    across = np.empty_like(padded)
+    now = np.tile(np.eye(2), (len(padded), 1, 1))
+    for at in range(size):
+        now = now @ padded[:, at]
+        now /= now.max(axis=(1, 2), keepdims=True)
+        across[:, at] = now
+    before, row = np.empty((len(padded), 2)), np.full(2, 0.5)
+    for i, whole in enumerate(across[:, -1]):
+        before[i] = row
+        row = row @ whole
+        row /= row.sum()
+    out = np.einsum("ri,rsij->rsj", before, across).reshape(-1, 2)[:n]
+    return out / out.sum(axis=1, keepdims=True)
+
+
+def _slope(model: LineModel, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The slope of the log likelihood of kinds ``y`` by ``emit`` and ``move``, summed over all
+    lines; ``first`` tells where texts begin."""
+    score = x @ model.emit
+    emitted = np.exp(np.stack([-np.maximum(score, 0), np.minimum(score, 0)], axis=1))
+    move = np.exp(model.move - model.move.max())
+    # A text's first line doesn't depend on the line before.
+    links = np.where(first[:, None, None], 1.0, move)
+    ahead = _messages(links * emitted[:, None, :])
+    # Backwards, the factor after a line joins it to the next; the last line has none.
+    onward = np.concatenate([links[1:] * emitted[1:, None, :], np.ones((1, 2, 2))])
+    behind = _messages(onward[::-1].transpose(0, 2, 1))[::-1]
+    both = ahead * behind
+    expected = both[:, 1] / both.sum(axis=1)
+    inner = np.flatnonzero(~first[1:])
+    pairs = ahead[inner][:, :, None] * onward[inner] * behind[inner + 1][:, None, :]
+    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+    moved = np.bincount(2 * y[inner] + y[inner + 1], minlength=4)
+    return np.concatenate([(y - expected) @ x, moved - pairs.sum(axis=0).ravel()])
+
+
+def _packed(*arrays: np.ndarray) -> pa.RecordBatch:
+    """A row of features, kinds and bounds of a group of texts."""
+    return pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=["x", "bad", "bounds"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for x, bad, bounds in zip(*batch.columns):
+        features = np.frombuffer(x.as_buffer(), np.float32).reshape(-1, 12).astype(float)
+        yield features, np.frombuffer(bad.as_buffer(), bool), np.frombuffer(bounds.as_buffer(), np.int64)
+
+
+def _fit(lines: DataFrame, n_lines: int, steps: int = 150, penalty: float = 1e-3) -> LineModel:
+    """Maximum likelihood by gradient steps over all ``lines``: rows of features, kinds and texts' bounds."""
+    size = 12
     theta, first, second = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
-    kind = np.stack([~y, y], axis=2) & used[:, :, None]
-    both = used[:, 1:] & used[:, :-1]
-    moved = np.einsum("tli,tlj->ij", kind[:, :-1] * both[:, :, None].astype(float), kind[:, 1:].astype(float))
     for step in range(1, steps + 1):
-        emit, move = theta[:size], theta[size:].reshape(2, 2)
-        score = np.stack([np.zeros((texts, lines)), x @ emit], axis=2)
-        ahead = [score[:, 0]]
-        for at in range(1, lines):
-            after = np.logaddexp(ahead[-1][:, :1] + move[0], ahead[-1][:, 1:] + move[1]) + score[:, at]
-            ahead.append(np.where(used[:, at, None], after, ahead[-1]))
-        total = np.logaddexp(ahead[-1][:, 0], ahead[-1][:, 1])
-        behind, expected, pairs = np.zeros((texts, 2)), np.zeros((texts, lines)), np.zeros((2, 2))
-        for at in range(lines - 1, -1, -1):
-            expected[:, at] = np.exp(ahead[at][:, 1] + behind[:, 1] - total) * used[:, at]
-            if at:
-                onward = (score[:, at] + behind)[:, None, :] + move
-                pairs += (np.exp(ahead[at - 1][:, :, None] + onward - total[:, None, None]) * used[:, at, None, None]).sum(axis=0)
-                behind = np.where(used[:, at, None], np.logaddexp(onward[:, :, 0], onward[:, :, 1]), behind)
-        slope = np.concatenate([np.einsum("tl,tlf->f", (y & used) - expected, x), (moved - pairs).ravel()]) / used.sum() - penalty * theta
+        model = LineModel(theta[:size], theta[size:].reshape(2, 2))
+
+        def add(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + 4)
+            for batch in batches:
+                for x, bad, bounds in _unpacked(batch):
+                    starts = np.zeros(len(x), bool)
+                    starts[bounds[:-1][np.diff(bounds) > 0]] = True
+                    total += _slope(model, x, bad.astype(np.int64), starts)
+            yield pa.record_batch({"slope": pa.array([total.tolist()])})
+
+        parts = lines.mapInArrow(add, "slope array<double>").toArrow()["slope"].to_pylist()
+        slope = np.sum(parts, axis=0) / n_lines - penalty * theta
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta = theta + 0.2 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return LineModel(theta[:size], theta[size:].reshape(2, 2))
 
 
-def fit_lines(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_lines: int = TRAINING_LINES) -> LineModel:
+def fit_lines(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> LineModel:
     """Fits the line model to a sample of the labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  At most ``max_docs`` documents
-    of each quality are used, chosen by a hash of their ids, and the first
-    ``max_lines`` lines of each: both bound what the fit needs in memory.
+    of each quality are used, chosen by a hash of their ids, with all their lines.
     Without labelled documents every line counts as content.
     """
     marked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", (F.col("quality") == 0).alias("bad"))
@@ -142,24 +189,33 @@ def fit_lines(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS,
     sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each group of texts: its lines' features, whether their documents are bad, and the texts' bounds."""
         for batch in batches:
             for texts in text_groups(batch.column(1)):
                 lines = _lines(texts, split_words(texts, SPACED_EXACT))
-                packed = [lines.features[a : min(b, a + max_lines)].astype(np.float32).tobytes() for a, b in zip(lines.bounds, lines.bounds[1:])]
-                yield pa.record_batch({"bad": batch.column(0).slice(texts.first_row, len(packed)), "x": pa.array(packed, pa.binary())})
-
-    found = sample.select("bad", "text").mapInArrow(measure, "bad boolean, x binary").where("length(x) > 0").orderBy("bad", "x").toArrow()
-    if not len(found):
+                n = np.diff(lines.bounds)
+                if n.sum():
+                    bad = np.repeat(batch.column(0).slice(texts.first_row, len(n)).to_numpy(zero_copy_only=False).astype(bool), n)
+                    yield _packed(lines.features.astype(np.float32), bad, lines.bounds.astype(np.int64))
+
+    schema = "x binary, bad binary, bounds binary"
+    lines = sample.select("bad", "text").mapInArrow(measure, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    n_lines = lines.agg(F.sum(F.length("bad"))).first()[0]
+    if not n_lines:
+        lines.unpersist()
         return LineModel(np.array([-1.0] + [0.0] * 11), np.zeros((2, 2)))
-    rows = [np.frombuffer(x, np.float32).reshape(-1, 12) for x in found["x"].to_pylist()]
-    longest = max(map(len, rows))
-    x, used = np.zeros((len(rows), longest, 12)), np.zeros((len(rows), longest), bool)
-    for i, r in enumerate(rows):
-        x[i, : len(r)], used[i, : len(r)] = r, True
-    bad = found["bad"].to_numpy()[:, None] & used
-    model = _fit(x, bad, used)
-    relabelled = model.decode(x.reshape(-1, 12), np.arange(len(rows) + 1) * longest).reshape(used.shape)
-    return _fit(x, bad & relabelled, used)
+    begun = _fit(lines, n_lines)
+
+    def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, bad, bounds in _unpacked(batch):
+                yield _packed(x.astype(np.float32), bad & begun.decode(x, bounds), bounds)
+
+    relabelled = lines.mapInArrow(relabel, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    model = _fit(relabelled, n_lines)
+    relabelled.unpersist()
+    lines.unpersist()
+    return model
 
 
 def apply_line_rules(docs: DataFrame, model: LineModel, min_content: float = MIN_CONTENT) -> DataFrame:

@@ -145,6 +145,20 @@ def test_quality_models_separate_noise_from_prose(spark, docs):
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels)).count() == 0
 
 
+def test_line_rules_learn_from_the_ends_of_texts(spark):
+    # Made-up texts: the bad ones differ from the good ones only after 70 lines.
+    rng = random.Random(4)
+    words = ["the", "river", "was", "quiet", "and", "people", "walked", "along", "banks", "until", "evening"]
+    plain = lambda n: [" ".join(rng.choices(words, k=8)) + "." for _ in range(n)]
+    noisy = lambda n: [" ".join(w.upper() + "###" for w in rng.choices(words, k=8)) for _ in range(n)]
+    texts = [(i, "\n".join(plain(70) + (plain(350) if i % 2 else noisy(350)))) for i in range(20)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    model = fit_lines(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), labels)
+    tests = spark.createDataFrame([(1, "\n".join(plain(9))), (2, "\n".join(noisy(9)))], "doc_id long, text string")
+    shares = {r["doc_id"]: r["content_share"] for r in apply_line_rules(tests, model).collect()}
+    assert shares[1] > 0.9 and shares[2] < 0.1
+
+
 def test_line_rule_counts(spark):
     run = "a b c d e f g h"
     text = f"{run}\n{run}\n é# \n\n é# \nlast"
