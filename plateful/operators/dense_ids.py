@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from plateful.runtime import checkpoint_dir
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], id_col: str, num_partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], id_col: str, num_partitions: int | None = None, id_type: str = "int"
+) -> DataFrame:
     """Adds ``id_col``: each row's 1-based position under the sort ``order``.
 
+    Tables of more than two billion rows need ``id_type`` long.
+
     The order should be total (end it with a unique key); rows that compare
     equal get consecutive numbers in an arbitrary but fixed order.
     """
@@ -41,7 +45,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], id_col: str, num_partiti
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
     position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)
-    return ranged.withColumn(id_col, (offset + position + 1).cast("int"))
+    return ranged.withColumn(id_col, (offset + position + 1).cast(id_type))
 
 
 def dense_ids(df: DataFrame, key: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
