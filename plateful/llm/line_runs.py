@@ -80,8 +80,14 @@ class LineRuns:
         self._remove(list(self.runs))
 
     def _merged(self, runs: list[_Run]) -> DataFrame:
-        rows = reduce(DataFrame.union, [self.spark.table(r.table) for r in runs])
-        return rows.groupBy(*_HASH).agg(F.sum("docs").alias("docs"), F.max("holder").alias("holder"))
+        """One row for each line of the runs, by merge joins of their sorted buckets."""
+
+        def merge(rows: DataFrame, more: DataFrame) -> DataFrame:
+            more = more.toDF(*_HASH, "more_docs", "more_holder")
+            docs = F.coalesce("docs", F.lit(0)) + F.coalesce("more_docs", F.lit(0))
+            return rows.join(more, _HASH, "full").select(*_HASH, docs.alias("docs"), F.greatest("holder", "more_holder").alias("holder"))
+
+        return reduce(merge, [self.spark.table(r.table) for r in runs])
 
     def _write(self, rows: DataFrame, level: int) -> None:
         path = scratch_path(self.spark, "line_run")
@@ -112,7 +118,6 @@ def _batches(ids: DataFrame, batches: int) -> Column:
     return reduce(Column.__add__, below, F.lit(0))
 
 
-@F.pandas_udf("kept string, n_dropped long")
 def _cut(text: pd.Series, lines: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     """The texts without the lines whose hash is among the dropped ones; null where nothing is dropped."""
     kept, counts = [], []
@@ -169,7 +174,7 @@ def drop_repeated_lines(
 
     touched = F.col("_gone").isNotNull()
     hashes = F.transform(lines, lambda line: F.xxhash64(_key(line)))
-    cut = _cut(F.when(touched, F.col(text_col)), F.when(touched, hashes), F.col("_gone"))
+    cut = F.pandas_udf(_cut, "kept string, n_dropped long")(F.when(touched, F.col(text_col)), F.when(touched, hashes), F.col("_gone"))
     return (
         docs.drop(*new).join(gone, F.col(id_col).eqNullSafe(F.col("_holder")), "left").withColumn("_cut", cut)
         .withColumns({
