@@ -16,11 +16,13 @@ distinct items sorted by code point.  Support is always a number of baskets.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Subsets are enumerated by bit masks, in runs of so many bits.
 _RUN_BITS = 12
+# Holders of an item go to one task unless they are more than one in so many occurrences.
+_HOT_SHARE = 512
 
 
 def item_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
@@ -149,31 +151,71 @@ def rules_from_item(itemsets: DataFrame, item: str) -> DataFrame:
     )
 
 
+def containment_pairs(sets: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each set with each holder that has all of its items.
+
+    ``sets`` has ``items``, ``holders`` has ``held``, both arrays of distinct items; other
+    columns are kept.  A set is compared only with holders of its rarest item.  Holders of
+    a frequent item are dealt over many tasks, and the sets with it go to each of them.
+    """
+    counts = item_counts(holders, "held").persist()
+    total = counts.agg(F.sum("n_baskets")).first()[0] or 0
+    # Fewer than _HOT_SHARE items can have more than this share of all occurrences.
+    hot = {r["item"]: -(-r["n_baskets"] * _HOT_SHARE // total) for r in counts.where(F.col("n_baskets") * _HOT_SHARE > total).collect()}
+    known = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair]) if hot else None
+
+    def parts(item: str) -> Column:
+        return F.coalesce(F.try_element_at(known, F.col(item)), F.lit(1)) if hot else F.lit(1)
+
+    rarest = (
+        sets.select("items", F.explode("items").alias("item")).distinct().join(counts, "item")
+        .groupBy("items").agg(F.min(F.struct("n_baskets", "item")).alias("rarest"))
+        .select("items", F.col("rarest.item").alias("_pivot"))
+    )
+    placed = sets.join(rarest, "items").select("*", F.explode(F.sequence(F.lit(0), parts("_pivot") - 1)).alias("_part"))
+    dealt = holders.select("*", F.explode("held").alias("_pivot")).select("*", F.pmod(F.hash("held"), parts("_pivot")).alias("_part"))
+    return (
+        placed.join(dealt, ["_pivot", "_part"]).where(F.size(F.array_except("items", "held")) == 0).drop("_pivot", "_part")
+    )
+
+
 def containment_support(baskets: DataFrame, items_col: str = "items") -> DataFrame:
     """For each distinct basket content of two or more items: ``n_equal``
     baskets hold exactly it, ``n_containing`` hold all of its items.
 
-    Candidate supersets are found through one pivot item per set, its rarest
-    item, so a set is only compared with the contents that hold that item;
-    contents are weighted by their multiplicity instead of being repeated.
+    Contents are weighted by their multiplicity instead of being repeated.
     """
     contents = baskets.groupBy(F.col(items_col).alias("items")).agg(F.count(F.lit(1)).alias("n_equal"))
-    freq = item_counts(baskets, items_col).withColumnRenamed("n_baskets", "item_count")
-    targets = contents.where(F.size("items") >= 2)
-    pivots = (
-        targets.select("items", F.explode("items").alias("item"))
-        .join(freq, "item")
-        .groupBy("items")
-        .agg(F.min(F.struct("item_count", "item")).alias("p"))
-        .select("items", F.col("p.item").alias("pivot"))
+    holders = contents.select(F.col("items").alias("held"), F.col("n_equal").alias("n_held"))
+    pairs = containment_pairs(contents.where(F.size("items") >= 2), holders)
+    return pairs.groupBy("items", "n_equal").agg(F.sum("n_held").alias("n_containing"))
+
+
+def single_item_rules(itemsets: DataFrame) -> DataFrame:
+    """Rules that suggest one item: ``antecedent``, ``item``, ``support_all`` and ``confidence`` in percent.
+
+    Of an antecedent's rules with an item among their consequents, the one with nothing
+    else there has the greatest support and confidence, so these stand for all of them.
+    """
+    suggested = itemsets.where(F.size("items") >= 2).select("items", "n_baskets", F.explode("items").alias("item"))
+    counts = itemsets.select(F.col("items").alias("antecedent"), F.col("n_baskets").alias("n"))
+    return suggested.withColumn("antecedent", F.array_remove("items", F.col("item"))).join(counts, "antecedent").select(
+        "antecedent", "item", F.col("n_baskets").alias("support_all"), (F.lit(100.0) * F.col("n_baskets") / F.col("n")).alias("confidence")
     )
-    holders = contents.select(
-        F.col("items").alias("holder"), F.col("n_equal").alias("holder_n"), F.explode("items").alias("pivot")
-    ).join(pivots.select("pivot").distinct(), "pivot", "left_semi")
-    matched = (
-        pivots.join(holders, "pivot")
-        .where(F.size(F.array_except("items", "holder")) == 0)
-        .groupBy("items")
-        .agg(F.sum("holder_n").alias("n_containing"))
+
+
+def suggest_items(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The k items that rules suggest most strongly to each distinct basket content and that it lacks.
+
+    ``baskets`` has ``items``; ``rules`` comes from ``single_item_rules``.  Returns ``items``,
+    ``rank`` from 1, ``item``, ``confidence`` and ``support``.  Suggestions are ordered by
+    confidence, then support, then item.
+    """
+    contents = baskets.select(F.col("items").alias("held")).distinct()
+    applying = containment_pairs(rules.select(F.col("antecedent").alias("items")).distinct(), contents)
+    lacking = applying.join(rules.withColumnRenamed("antecedent", "items"), "items").where(~F.array_contains("held", F.col("item")))
+    best = lacking.groupBy("held", "item").agg(F.max(F.struct("confidence", "support_all")).alias("best"))
+    order = Window.partitionBy("held").orderBy(F.col("best.confidence").desc(), F.col("best.support_all").desc(), F.col("item").asc())
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        F.col("held").alias("items"), "rank", "item", "best.confidence", F.col("best.support_all").alias("support")
     )
-    return targets.join(matched, "items").select("items", "n_equal", "n_containing")

@@ -100,3 +100,22 @@ def score_areas(df: DataFrame, label: str = "label", score: str = "margin") -> t
         rawPredictionCol="score", labelCol="label", metricName="areaUnderPR", numBins=0
     ).evaluate(data)
     return float(roc), float(pr)
+
+
+def ranking_metrics(lists: DataFrame, relevant: DataFrame, user: str, item: str, k: int) -> DataFrame:
+    """One row: ``n_users`` and the mean ``precision``, ``recall`` and ``ndcg`` of lists of up to k items.
+
+    ``lists`` has ``rank`` from 1 for each user and item; ``relevant`` the pairs to find, each
+    once.  Users without a relevant item don't count; the means are null when none counts.
+    """
+    gain = 1 / F.log2(F.col("rank") + 1)
+    ideal = F.aggregate(F.sequence(F.lit(1), F.least("n_relevant", F.lit(k))), F.lit(0.0), lambda total, rank: total + 1 / F.log2(rank + 1))
+    users = relevant.join(lists.select(user, item, "rank"), [user, item], "left").groupBy(user).agg(
+        F.count("*").alias("n_relevant"), F.count("rank").alias("hits"), F.coalesce(F.sum(gain), F.lit(0.0)).alias("gained")
+    )
+    return users.agg(
+        F.count("*").alias("n_users"),
+        F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("n_relevant")).alias("recall"),
+        F.avg(F.col("gained") / ideal).alias("ndcg"),
+    )

@@ -60,16 +60,16 @@ def _auto_min_sql(baskets_alias: str = "e") -> str:
     return f"SELECT greatest(min(c), 2) FROM (SELECT count(*) AS c FROM {baskets_alias} GROUP BY item)"
 
 
-def _rules_sql(frequent_sql: str) -> str:
-    return (
-        frequent_sql
-        + """
+_RULES_OF_SETS_SQL = """
 SELECT c.items AS antecedent, list_filter(p.items, lambda x: NOT list_contains(c.items, x)) AS consequent,
        p.n AS support_all, c.n AS support_antecedent, 100.0 * p.n / c.n AS confidence
 FROM f p JOIN f c ON len(c.items) < len(p.items) AND list_has_all(p.items, c.items)
 WHERE len(p.items) >= 2
 """
-    )
+
+
+def _rules_sql(frequent_sql: str) -> str:
+    return frequent_sql + _RULES_OF_SETS_SQL
 
 
 LIKED_BASKET_RELATION_SQL = f"SELECT row_number() OVER () AS basket, items FROM ({LIKED_BASKETS_SQL})"
@@ -342,6 +342,33 @@ def basket_rule_lift(
     return I.rule_lift(I.association_rules(itemsets), itemsets, n_baskets)
 
 
+BASKET_RECOMMENDATIONS_SQL = (
+    _frequent_sql(LIKED_BASKET_RELATION_SQL, _auto_min_sql())
+    + f""",
+rules AS ({_RULES_OF_SETS_SQL}),
+applying AS (
+  SELECT u.user_id, u.items, unnest(r.consequent) AS item, r.confidence, r.support_all
+  FROM ({LIKED_BASKETS_SQL}) u JOIN rules r ON list_has_all(u.items, r.antecedent)),
+best AS (
+  SELECT user_id, item, max({{'confidence': confidence, 'support': support_all}}) AS b
+  FROM applying WHERE NOT list_contains(items, item) GROUP BY user_id, item)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY b.confidence DESC, b.support DESC, item) AS INTEGER) AS rank,
+       item, b.confidence AS confidence, b.support AS support
+FROM best QUALIFY rank <= 10
+"""
+)
+
+
+def basket_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 10, min_count: int | None = None,
+    category: str = DEFAULT_CATEGORY, city: str = DEFAULT_CITY,
+) -> DataFrame:
+    """The k restaurants each user hasn't liked yet that the rules of all baskets suggest most strongly."""
+    baskets = liked_baskets(spark, data_dir, category, city).select("user_id", "items").persist()
+    rules = I.single_item_rules(I.frequent_itemsets(baskets.select("items"), min_count)).persist()
+    return baskets.join(I.suggest_items(baskets, rules, k), "items").select("user_id", "rank", "item", "confidence", "support")
+
+
 BASKET_CSV_EXPORT_SQL = f"""
 SELECT user_id, CASE WHEN len(items) >= 2 THEN '"' || array_to_string(items, ', ') || '"'
                      ELSE array_to_string(items, ', ') END AS line

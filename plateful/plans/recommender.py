@@ -1,6 +1,8 @@
 """Recommender jobs: rating table, reproducible split, explicit-feedback ALS,
 evaluation, grid search and top-k recommendations both ways.
 
+Jobs that fit a model take ``blocks``, the number of blocks of its factor matrices.
+
 Ratings are keyed by review_id and split by a hash of it, so train and test
 never depend on partitioning.  Every ALS fit is seeded.  Recommendations use
 Spark ML's blocked top-k over the factor matrices instead of scoring every
@@ -44,8 +46,8 @@ class Ratings:
     """The rating table with the user and item dictionaries it was built from."""
 
     rows: DataFrame  # review_id, user, item, business_name, user_name, rating
-    users: DataFrame  # user, user_name
-    items: DataFrame  # item, business_name
+    users: DataFrame  # user, user_name, user_id
+    items: DataFrame  # item, business_name, business_id
 
 
 def build_ratings(
@@ -67,7 +69,7 @@ def build_ratings(
     rows = rated.join(items, "business_id").join(users, "user_id").select(
         "review_id", "user", "item", "business_name", "user_name", "rating"
     )
-    return Ratings(rows, users.select("user", "user_name"), items.select("item", "business_name"))
+    return Ratings(rows, users.select("user", "user_name", "user_id"), items.select("item", "business_name", "business_id"))
 
 
 def with_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -90,9 +92,11 @@ def als(
     )
 
 
-def fit_als(train: DataFrame, rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER) -> ALSModel:
+def fit_als(
+    train: DataFrame, rank: int = RANK, reg: float = REG, max_iter: int = MAX_ITER, blocks: int = BLOCKS
+) -> ALSModel:
     """Fits ALS to the training ratings."""
-    return als(rank, reg, max_iter).fit(train)
+    return als(rank, reg, max_iter, blocks=blocks).fit(train)
 
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFrame, DataFrame]:
@@ -101,9 +105,11 @@ def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFra
     return ratings, rows.where(F.col("bucket") < TRAIN_SHARE), rows.where(F.col("bucket") >= TRAIN_SHARE)
 
 
-def fit_default(spark: SparkSession, data_dir: str) -> tuple[Ratings, DataFrame, DataFrame, ALSModel]:
+def fit_default(
+    spark: SparkSession, data_dir: str, blocks: int = BLOCKS
+) -> tuple[Ratings, DataFrame, DataFrame, ALSModel]:
     ratings, train, test = _split_ratings(spark, data_dir)
-    return ratings, train, test, fit_als(train)
+    return ratings, train, test, fit_als(train, blocks=blocks)
 
 
 # ---------------------------------------------------------------------------
@@ -139,22 +145,22 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
     )
 
 
-def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_predictions(spark: SparkSession, data_dir: str, blocks: int = BLOCKS) -> DataFrame:
     """ALS (rank 10, 10 iterations, reg 0.3) fitted on train; every held-out
     rating whose user and item were seen in training, with its prediction."""
-    _, _, test, model = fit_default(spark, data_dir)
+    _, _, test, model = fit_default(spark, data_dir, blocks)
     return model.transform(test).select("review_id", "user", "item", "rating", "prediction")
 
 
-def als_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_metrics(spark: SparkSession, data_dir: str, blocks: int = BLOCKS) -> DataFrame:
     """Hold-out RMSE and R squared of ALS, beside a global-mean baseline."""
-    _, train, test, model = fit_default(spark, data_dir)
+    _, train, test, model = fit_default(spark, data_dir, blocks)
     train_mean = train.agg(F.avg("rating").alias("m")).first()["m"]
     scored = model.transform(test).withColumn("baseline", F.lit(train_mean).cast("double"))
     return M.regression_metrics(scored, "rating", "prediction", baseline="baseline")
 
 
-def _ranked(recs: DataFrame, factors: DataFrame, subject: str, other: str, k: int) -> DataFrame:
+def ranked_recommendations(recs: DataFrame, factors: DataFrame, subject: str, other: str, k: int) -> DataFrame:
     """Explodes Spark ML's recommendation arrays and ranks them (score
     descending, then the other id ascending).
 
@@ -174,34 +180,34 @@ def _ranked(recs: DataFrame, factors: DataFrame, subject: str, other: str, k: in
 
 
 def user_recommendations(model: ALSModel, ratings: Ratings, k: int = TOP_K) -> DataFrame:
-    recs = _ranked(model.recommendForAllUsers(k), model.itemFactors, "user", "item", k)
+    recs = ranked_recommendations(model.recommendForAllUsers(k), model.itemFactors, "user", "item", k)
     return recs.join(ratings.users, "user").join(ratings.items, "item").select(
         "user", "user_name", "rank", "item", "business_name", "score"
     )
 
 
 def item_recommendations(model: ALSModel, ratings: Ratings, k: int = TOP_K) -> DataFrame:
-    recs = _ranked(model.recommendForAllItems(k), model.userFactors, "item", "user", k)
+    recs = ranked_recommendations(model.recommendForAllItems(k), model.userFactors, "item", "user", k)
     return recs.join(ratings.items, "item").join(ratings.users, "user").select(
         "item", "business_name", "rank", "user", "user_name", "score"
     )
 
 
-def recommend_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def recommend_items(spark: SparkSession, data_dir: str, k: int = TOP_K, blocks: int = BLOCKS) -> DataFrame:
     """Top k restaurants for every user with a training rating."""
-    ratings, _, _, model = fit_default(spark, data_dir)
+    ratings, _, _, model = fit_default(spark, data_dir, blocks)
     return user_recommendations(model, ratings, k)
 
 
-def recommend_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def recommend_users(spark: SparkSession, data_dir: str, k: int = TOP_K, blocks: int = BLOCKS) -> DataFrame:
     """Top k users for every restaurant with a training rating."""
-    ratings, _, _, model = fit_default(spark, data_dir)
+    ratings, _, _, model = fit_default(spark, data_dir, blocks)
     return item_recommendations(model, ratings, k)
 
 
 def grid_search(
     fit_rows: DataFrame, validation: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS, max_iter: int = MAX_ITER,
-    parallelism: int = GRID_PARALLELISM,
+    parallelism: int = GRID_PARALLELISM, blocks: int = BLOCKS,
 ) -> list[tuple[int, float, float | None]]:
     """Validation RMSE of every (rank, reg) point, in grid order.
 
@@ -210,7 +216,7 @@ def grid_search(
     points = [(int(rank), float(reg)) for rank in ranks for reg in regs]
 
     def score(point: tuple[int, float]) -> tuple[int, float, float | None]:
-        model = als(point[0], point[1], max_iter).fit(fit_rows)
+        model = als(point[0], point[1], max_iter, blocks=blocks).fit(fit_rows)
         row = M.regression_metrics(model.transform(validation), "rating", "prediction").first()
         return point[0], point[1], row["rmse"]
 
@@ -225,18 +231,18 @@ def best_point(points: list[tuple[int, float, float | None]]) -> tuple[int, floa
     return best[0], best[1]
 
 
-def _grid(spark: SparkSession, data_dir: str):
+def _grid(spark: SparkSession, data_dir: str, blocks: int):
     ratings = build_ratings(spark, data_dir)
     rows = with_split(ratings.rows).persist()
     fit_rows = rows.where(F.col("bucket") < FIT_SHARE)
     validation = rows.where((F.col("bucket") >= FIT_SHARE) & (F.col("bucket") < TRAIN_SHARE))
-    return ratings, rows, grid_search(fit_rows, validation)
+    return ratings, rows, grid_search(fit_rows, validation, blocks=blocks)
 
 
-def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_grid_search(spark: SparkSession, data_dir: str, blocks: int = BLOCKS) -> DataFrame:
     """Validation RMSE over rank x regularisation, on a validation split kept
     apart from the test rows, with the best point marked."""
-    _, _, points = _grid(spark, data_dir)
+    _, _, points = _grid(spark, data_dir, blocks)
     best = best_point(points)
     return spark.createDataFrame(
         [(r, g, e, (r, g) == best) for r, g, e in points],
@@ -244,12 +250,12 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tuned_recommend_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def tuned_recommend_items(spark: SparkSession, data_dir: str, k: int = TOP_K, blocks: int = BLOCKS) -> DataFrame:
     """Top k restaurants per user from the grid's best model, refitted on all
     training rows."""
-    ratings, rows, points = _grid(spark, data_dir)
+    ratings, rows, points = _grid(spark, data_dir, blocks)
     rank, reg = best_point(points)
-    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), rank, reg)
+    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), rank, reg, blocks=blocks)
     recs = user_recommendations(model, ratings, k)
     return recs.select(
         "user", "rank", "item", "business_name", "score",
@@ -333,7 +339,7 @@ def user_top_rated(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return packed.join(names, "user_id", "left").select("user_id", "user_name", "top")
 
 
-def recommender_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def recommender_job(spark: SparkSession, data_dir: str, k: int = TOP_K, blocks: int = BLOCKS) -> DataFrame:
     """The whole recommender run: the tuned model's top k restaurants for every
     user and top k users for every restaurant, both with names.
 
@@ -341,9 +347,9 @@ def recommender_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     ``restaurant_to_user``).  Every row also carries the grid's best rank and
     regularisation, and the hold-out error of the model refitted with them.
     """
-    ratings, rows, points = _grid(spark, data_dir)
+    ratings, rows, points = _grid(spark, data_dir, blocks)
     best_rank, best_reg = best_point(points)
-    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), best_rank, best_reg)
+    model = fit_als(rows.where(F.col("bucket") < TRAIN_SHARE), best_rank, best_reg, blocks=blocks)
     test = rows.where(F.col("bucket") >= TRAIN_SHARE)
     quality = M.regression_metrics(model.transform(test), "rating", "prediction").first()
     columns = ["direction", "subject", "subject_name", "rank", "recommended", "recommended_name", "score"]

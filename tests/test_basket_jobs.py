@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from plateful.operators.itemsets import containment_pairs, frequent_itemsets, single_item_rules, suggest_items
 from plateful.plans import baskets as B
 from tests.oracle import assert_same_rows
 
@@ -20,6 +21,7 @@ CASES = [
     (B.rules_for_item, B.RULES_FOR_ITEM_SQL),
     (B.basket_rules, B.BASKET_RULES_SQL),
     (B.basket_rule_lift, B.BASKET_RULE_LIFT_SQL),
+    (B.basket_recommendations, B.BASKET_RECOMMENDATIONS_SQL),
 ]
 
 
@@ -71,3 +73,20 @@ def test_baskets_by_hand_with_and_without_repeats(spark):
         for r in B.liked_basket_table(reviews, businesses, distinct=False).collect()
     }
     assert bags == {"u1": (["CafOl", "JoesPizza", "JoesPizza"], 3), "u4": (["CafOl"], 1)}
+
+
+def test_containment_with_an_item_in_most_baskets(spark):
+    """Holders of the common item are dealt over several tasks, and every pair is found once."""
+    baskets = [["all"] + [f"i{j}" for j in range(8) if i >> j & 1] for i in range(256)] + [["rare"], []]
+    sets = [["all"], ["all", "i1"], ["i1", "i2", "all"], ["all", "rare"], ["rare"], ["unknown"]]
+    holders = spark.createDataFrame([(b, i) for i, b in enumerate(baskets)], "held array<string>, n int")
+    found = containment_pairs(spark.createDataFrame([(s,) for s in sets], "items array<string>"), holders).collect()
+    wanted = {(tuple(s), i) for s in sets for i, b in enumerate(baskets) if set(s) <= set(b)}
+    assert len(found) == len(wanted) and {(tuple(r["items"]), r["n"]) for r in found} == wanted
+
+
+def test_suggestions_by_hand(spark):
+    baskets = spark.createDataFrame([(["a", "b"],)] * 3 + [(["a", "c"],)] * 2 + [(["a"],), (["d"],)], "items array<string>")
+    rules = single_item_rules(frequent_itemsets(baskets, 2))
+    found = {(tuple(r["items"]), r["rank"]): (r["item"], round(r["confidence"], 1), r["support"]) for r in suggest_items(baskets, rules, 1).collect()}
+    assert found == {(("a",), 1): ("b", 50.0, 3), (("a", "b"), 1): ("c", 33.3, 2), (("a", "c"), 1): ("b", 50.0, 3)}

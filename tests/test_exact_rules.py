@@ -40,7 +40,7 @@ def test_distinct_reviewers_are_close_for_every_business(spark, sf001):
 def test_equal_users_are_recommended_by_id(spark):
     ratings = [(u, i, 5.0 if i % 2 else 1.0) for u in range(1, 31) for i in range(1, 7)]
     model = recommender.fit_als(spark.createDataFrame(ratings, "user int, item int, rating double"))
-    ranked = recommender._ranked(model.recommendForAllItems(3), model.userFactors, "item", "user", 3).collect()
+    ranked = recommender.ranked_recommendations(model.recommendForAllItems(3), model.userFactors, "item", "user", 3).collect()
     factors = {r["id"]: tuple(r["features"]) for r in model.userFactors.collect()}
     listed = {(r["item"], r["user"]) for r in ranked}
     for item, user in listed:
