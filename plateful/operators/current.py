@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateful.runtime import checkpoint_dir
-from plateful.sources.tables import REVIEW_COLUMNS
 
 # Tie order for choosing the current version: latest arrival, then text, then
 # stars (nulls lowest, as in Spark's struct ordering), then the rest.
@@ -97,32 +96,3 @@ def _current_without_text(reviews: DataFrame, wanted: list[str]) -> DataFrame:
     ids = F.broadcast(contested) if n_contested <= MAX_BROADCAST_CONTESTED else contested
     resolved = current_reviews(reviews.join(ids, "review_id", "left_semi")).select("review_id", *wanted)
     return settled.unionByName(resolved)
-
-
-def review_versions(deliveries: DataFrame) -> DataFrame:
-    """Distinct delivered rows: identical re-deliveries collapse to one version."""
-    return deliveries.select(*[c for c in REVIEW_COLUMNS if c in deliveries.columns]).dropDuplicates()
-
-
-def merge_versions(versions: DataFrame | None, deliveries: DataFrame) -> DataFrame:
-    """Upserts a batch of deliveries into a table of distinct versions.
-
-    The merge is a set union, so it is commutative, associative and
-    idempotent: any batching of the deliveries, applied in any order and any
-    number of times, gives the same table.
-    """
-    incoming = review_versions(deliveries)
-    if versions is None:
-        return incoming
-    return versions.unionByName(incoming).dropDuplicates()
-
-
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Current row per review_id from a distinct-versions table, with n_versions."""
-    fields = _tie_fields(versions)
-    latest = versions.groupBy("review_id").agg(
-        F.max(F.struct(*fields)).alias("v"), F.count(F.lit(1)).alias("n_versions")
-    )
-    return latest.select(
-        "review_id", *[F.col(f"v.{c}").alias(c) for c in REVIEW_COLUMNS if c in fields], "n_versions"
-    )

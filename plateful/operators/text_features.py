@@ -104,3 +104,22 @@ def idf(n_docs: Column | int, df: Column) -> Column:
     """Smoothed inverse document frequency ln((N + 1) / (df + 1))."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
     return F.log((n + 1) / (df + 1))
+
+
+def distinctive_terms(docs: DataFrame, group: str, k: int) -> DataFrame:
+    """The k terms of each group with the highest TF-IDF, taking all its documents as one.
+
+    ``docs`` has ``group`` and ``terms``.  Returns ``group``, ``rank`` from 1, ``term``, ``n``
+    (uses in the group), ``df`` (groups with the term) and ``score``, to 6 decimals; of equal
+    scores the smaller term comes first.  Uses are added up before the shuffle, so a group with
+    very many documents costs no more than its vocabulary.
+    """
+    # A null term for every document counts the groups, also those without terms, in the same pass.
+    terms = F.explode(F.array_append("terms", F.lit(None)))
+    counts = docs.select(group, terms.alias("term")).groupBy(group, "term").agg(F.count("*").alias("n")).persist()
+    n_groups = counts.where(F.col("term").isNull()).count()
+    found = counts.where(F.col("term").isNotNull())
+    holders = found.groupBy("term").agg(F.count("*").alias("df"))
+    scored = found.join(holders, "term").withColumn("score", F.round(F.col("n") * idf(n_groups, F.col("df")), 6))
+    order = Window.partitionBy(group).orderBy(F.col("score").desc(), F.col("term").asc())
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(group, "rank", "term", "n", "df", "score")

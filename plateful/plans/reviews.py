@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plateful.functions.reviews import is_well_formed_id, valid_rating
 from plateful.functions.text import clean_text as clean_text_expr
 from plateful.functions.text import normalize_name as normalize_name_expr
-from plateful.operators.current import current_reviews, latest_versions, review_versions
+from plateful.operators.current import current_reviews
 from plateful.operators.dense_ids import dense_ids, number_rows
 from plateful.operators.profile import null_counts
 from plateful.operators.scope import (
@@ -21,7 +21,9 @@ from plateful.operators.scope import (
     with_label,
     with_valid_rating,
 )
+from plateful.runtime import scratch_path
 from plateful.sources import tables
+from plateful.sources.review_table import ReviewTable
 
 # ---------------------------------------------------------------------------
 # Reference statements shared by the DuckDB checks below.
@@ -101,11 +103,16 @@ SELECT cur.*, versions.n_versions FROM cur JOIN versions USING (review_id)
 """
 
 
-def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts every delivery into one current row per review, with the number
-    of distinct versions seen.  The merge is a set union of versions, so any
-    batching or re-application of deliveries gives the same table."""
-    return latest_versions(review_versions(tables.reviews(spark, data_dir)))
+def latest_review_versions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merges every delivery into the stored current reviews, one row per review, and returns them
+    with the number of distinct versions seen.
+
+    ``table_dir`` is the folder of the stored reviews; by default a new one under the checkpoint
+    folder.  Deliveries merged before change nothing.
+    """
+    table = ReviewTable(spark, table_dir or scratch_path(spark, "current-reviews"))
+    table.merge(tables.reviews(spark, data_dir))
+    return table.reviews()
 
 
 REVIEW_QUARANTINE_SQL = f"""

@@ -8,7 +8,9 @@ held-out documents, or every current review with text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
@@ -33,6 +35,8 @@ SVM_REG = 0.01
 TOP_TERMS = 25
 # Training documents per task of the SVM's iterations.
 DOCS_PER_TASK = 50_000
+FOLDS = 5
+FITS_AT_ONCE = 3
 
 
 @dataclass
@@ -92,14 +96,18 @@ def split_documents(
     return docs, phrases
 
 
+def fit_classifier(train: DataFrame, phrases: list[str], vocab_size: int = TF.DEFAULT_VOCAB_SIZE) -> SentimentModel:
+    """Fits vocabulary, document frequencies and classifier to documents with ``terms`` and ``label``."""
+    train = for_iterative_fit(train, DOCS_PER_TASK)
+    vocab = TF.vocabulary_terms(TF.vocabulary(TF.term_counts(train), vocab_size))
+    return SentimentModel(classifier_pipeline(vocab_size, vocab).fit(train), phrases)
+
+
 def fit_sentiment(spark: SparkSession, data_dir: str, vocab_size: int = TF.DEFAULT_VOCAB_SIZE) -> tuple[SentimentModel, DataFrame]:
     """Fits the classifier on the training documents; returns it and the documents."""
     docs, phrases = split_documents(spark, data_dir)
     docs = docs.withColumn("label", F.col("label").cast("double")).persist()
-    train = for_iterative_fit(docs.where(F.col("split") == "train"), DOCS_PER_TASK)
-    vocab = TF.vocabulary_terms(TF.vocabulary(TF.term_counts(train), vocab_size))
-    model = classifier_pipeline(vocab_size, vocab).fit(train)
-    return SentimentModel(model, phrases), docs
+    return fit_classifier(docs.where(F.col("split") == "train"), phrases, vocab_size), docs
 
 
 def sentiment_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +205,52 @@ def business_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month written: share of reviews read as positive, beside the mean rating.
+
+    Cities count as stored; reviews without a date, or of a business without a city, are left out.
+    """
+    model, _ = fit_sentiment(spark, data_dir)
+    scored = score_reviews(model, current(spark, data_dir)).where(F.col("date").isNotNull())
+    month, rating = F.trunc("date", "month"), valid_rating("stars")
+    # Grouped before the join, so a business with very many reviews brings one row a month.
+    sums = scored.groupBy("business_id", month.alias("month")).agg(
+        F.count("*").alias("n"), F.sum("prediction").alias("positive"), F.count(rating).alias("rated"), F.sum(rating).alias("stars")
+    )
+    cities = tables.businesses(spark, data_dir).where(F.col("city").isNotNull()).select("business_id", "city")
+    return sums.join(cities, "business_id").groupBy("city", "month").agg(
+        F.sum("n").alias("n_scored"), (F.sum("positive") / F.sum("n")).alias("positive_share"),
+        F.sum("rated").alias("n_rated"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
+    )
+
+
+def out_of_fold_scores(docs: DataFrame, phrases: list[str], folds: int = FOLDS) -> DataFrame:
+    """Scores each document by a classifier fitted to the other folds only.
+
+    ``docs`` has ``fold`` from 0, ``terms`` and ``label``.  The fits are independent Spark
+    jobs; ``FITS_AT_ONCE`` of them run at a time.
+    """
+
+    def fit(fold: int) -> DataFrame:
+        own = F.col("fold") == fold
+        return fit_classifier(docs.where(~own), phrases).score(docs.where(own))
+
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        return reduce(DataFrame.union, pool.map(fit, range(folds)))
+
+
+def label_conflict_audit(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Every labelled review with the verdict of a classifier that never saw it.
+
+    ``conflict`` marks reviews whose text reads otherwise than their stars say.
+    """
+    docs, phrases = merged_documents(spark, data_dir)
+    fold = split_bucket("review_id", SPLIT_SEED) % folds
+    docs = docs.select("review_id", "terms", F.col("label").cast("double").alias("label"), fold.alias("fold")).persist()
+    scored = out_of_fold_scores(docs, phrases, folds).withColumn("label", F.col("label").cast("int"))
+    return scored.select("review_id", "fold", "label", "margin", "prediction", (F.col("prediction") != F.col("label")).alias("conflict"))
+
+
 CLASSIFICATION_METRICS_SQL = f"""
 WITH j AS (
   SELECT CAST(r.stars >= 4 AS INTEGER) AS label, CAST(b.stars >= 3.5 AS INTEGER) AS prediction

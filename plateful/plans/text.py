@@ -17,7 +17,8 @@ from plateful.functions.text import (
 )
 from plateful.operators import text_features as TF
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY
-from plateful.plans.reviews import RESTAURANT_REVIEWS_SQL, restaurant_review_rows
+from plateful.plans.reviews import CURRENT_REVIEWS_SQL, RESTAURANT_REVIEWS_SQL, current, restaurant_review_rows
+from plateful.sources import tables
 
 # ---------------------------------------------------------------------------
 # Reference statements.
@@ -91,6 +92,19 @@ SELECT tf.review_id, tf.term, tf.tf, ln(((SELECT count(*) FROM m) + 1.0) / (v.df
 FROM tf JOIN v USING (term)
 """
 
+BUSINESS_DISTINCTIVE_TERMS_SQL = f"""
+WITH d AS (
+  SELECT r.business_id, b.name, regexp_replace(r.text, {CLEAN_SQL_PATTERN}, '', 'g') AS text
+  FROM ({CURRENT_REVIEWS_SQL}) r JOIN businesses b USING (business_id) WHERE r.text IS NOT NULL),
+w AS (SELECT business_id, name, unnest({filtered_sql(words_sql('text'))}) AS term FROM d),
+c AS (SELECT business_id, name, term, count(*) AS n FROM w WHERE term <> '' GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM c),
+r AS (SELECT *, round(n * ln(((SELECT count(DISTINCT business_id) FROM d) + 1.0) / (df + 1)), 6) AS score FROM s)
+SELECT business_id, name, CAST(row_number() OVER (PARTITION BY business_id ORDER BY score DESC, term) AS INTEGER) AS rank,
+       term, n, df, score
+FROM r QUALIFY rank <= 10
+"""
+
 
 # ---------------------------------------------------------------------------
 # Jobs.
@@ -179,3 +193,13 @@ def tf_idf(spark: SparkSession, data_dir: str, vocab_size: int = TF.DEFAULT_VOCA
     n_docs = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     weight = TF.idf(int(n_docs), F.col("df"))
     return counts.select("review_id", "term", "tf", weight.alias("idf"), (F.col("tf") * weight).alias("tfidf"))
+
+
+def business_distinctive_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that most set each business's reviews apart from those of other businesses."""
+    businesses = tables.businesses(spark, data_dir).select("business_id", "name")
+    reviewed = current(spark, data_dir).where(F.col("text").isNotNull()).select("business_id", "text")
+    reviewed = reviewed.join(businesses.select("business_id"), "business_id", "left_semi")
+    words = drop_empty(remove_stop_words(tokenize(clean_text("text"))))
+    top = TF.distinctive_terms(reviewed.select("business_id", words.alias("terms")), "business_id", k)
+    return top.join(businesses, "business_id").select("business_id", "name", "rank", "term", "n", "df", "score")

@@ -4,7 +4,8 @@ Fields may be quoted; a quote inside a quoted field is doubled; quoted fields
 may hold commas and line breaks, so files are read with ``multiLine`` (each
 file is parsed whole by one task; convert large inputs to Parquet once).
 Every column is read as text and typed with ``try_cast``, so junk values
-become null instead of failing the read under ANSI mode.
+become null instead of failing the read under ANSI mode.  An empty field is null;
+a quoted one with nothing in it is the empty string.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What Spark's reader takes for null.  By default that is the empty string, quoted or not.
+_NO_TEXT = "\x00null\x00"
+
 
 def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
     """Reads header CSV files by column name into the columns of ``schema``.
@@ -28,6 +32,7 @@ def read_csv_table(spark: SparkSession, paths: str | list[str], schema: T.Struct
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
+        .option("nullValue", _NO_TEXT)
         .csv(paths)
     )
     wanted = {f.name for f in schema.fields}

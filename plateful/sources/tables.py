@@ -35,6 +35,26 @@ REVIEW_SCHEMA = T.StructType(
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 
 
+def _schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+_TEXT, _COUNT, _NUMBER = T.StringType(), T.LongType(), T.DoubleType()
+
+# Columns and types of the site's three dumps.
+DUMP_SCHEMAS = {
+    BUSINESSES: _schema(
+        business_id=_TEXT, name=_TEXT, neighborhood=_TEXT, address=_TEXT, city=_TEXT, state=_TEXT, postal_code=_TEXT,
+        latitude=_NUMBER, longitude=_NUMBER, stars=_NUMBER, review_count=_COUNT, is_open=T.IntegerType(), categories=_TEXT,
+    ),
+    REVIEWERS: _schema(
+        user_id=_TEXT, name=_TEXT, review_count=_COUNT, member_since=_TEXT, useful=_COUNT, funny=_COUNT, cool=_COUNT,
+        fans=_COUNT, elite=_TEXT, average_stars=_NUMBER,
+    ),
+    REVIEWS: REVIEW_SCHEMA,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

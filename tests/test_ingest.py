@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from plateful.operators.profile import column_profile
 from plateful.plans import ingest
 from plateful.sources import tables
+from plateful.sources.csv_tables import read_csv_table, write_csv_table
 from plateful.sources.review_exports import quarantine, raw_records, typed_records
+from tests.oracle import assert_same_rows
 
 # Made-up export files for the test: a BOM and CRLF line ends, a reordered
 # header, a quoted text with a comma, doubled quotes and a line break, a short
@@ -89,7 +93,6 @@ def test_ingest_writes_rows_and_quarantine(spark, sf001, scratch):
 
 
 def test_csv_table_round_trip_keeps_quotes_and_line_breaks(spark, sf0001, scratch):
-    from plateful.sources.csv_tables import read_csv_table, write_csv_table
     from plateful.sources.tables import REVIEW_SCHEMA
 
     original = tables.reviews(spark, sf0001)
@@ -103,7 +106,6 @@ def test_csv_table_round_trip_keeps_quotes_and_line_breaks(spark, sf0001, scratc
 def test_csv_table_types_junk_as_null(spark, scratch):
     from pyspark.sql import types as T
 
-    from plateful.sources.csv_tables import read_csv_table
 
     path = os.path.join(scratch, "junk.csv")
     # Made-up rows for the test: a quoted comma and line break, a rating word, an empty vote.
@@ -115,3 +117,35 @@ def test_csv_table_types_junk_as_null(spark, scratch):
     ])
     rows = sorted(read_csv_table(spark, path, schema).collect())
     assert [tuple(r) for r in rows] == [("x1", 4.0, "a, b\nc", 3), ("x2", None, "plain", None)]
+
+
+def test_csv_table_keeps_null_and_empty_text_apart(spark, scratch):
+    texts = ["", None, " ", " a ", '"', '""', 'x"y', "\\", '\\"', "a\rb", "\r\n", "\n", "\t", ",", "#", "null", "\\N", "é😀"]
+    rows = spark.createDataFrame([(text, i, texts[i - 1]) for i, text in enumerate(texts)], "z string, i int, a string")
+    write_csv_table(rows.repartition(3), f"{scratch}/t")
+    assert sorted(read_csv_table(spark, f"{scratch}/t", rows.schema).collect(), key=lambda r: r["i"]) == rows.collect()
+
+
+def test_dumps_are_loaded_by_header_and_profiled(spark, odd_dir, scratch):
+    for name in tables.DUMP_SCHEMAS:
+        table = tables.read_table(spark, odd_dir, name)
+        write_csv_table(table.select(*sorted(table.columns, reverse=True)), f"{scratch}/dumps/{name}")
+    profile = ingest.load_dumps(spark, f"{scratch}/dumps", f"{scratch}/loaded")
+    assert_same_rows(profile, odd_dir, ingest.DUMP_PROFILE_SQL)
+    for name in tables.DUMP_SCHEMAS:
+        before, after = tables.read_table(spark, odd_dir, name), tables.read_table(spark, f"{scratch}/loaded", name)
+        assert before.dtypes == after.dtypes
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def test_a_dump_with_an_unknown_column_is_refused(spark, sf0001, scratch):
+    for name in tables.DUMP_SCHEMAS:
+        write_csv_table(tables.read_table(spark, sf0001, name).limit(5).withColumn("extra", F.lit(1)), f"{scratch}/dumps/{name}")
+    with pytest.raises(ValueError, match="extra"):
+        ingest.load_dumps(spark, f"{scratch}/dumps", f"{scratch}/loaded")
+
+
+def test_column_profile_of_odd_numbers_and_empty_tables(spark):
+    rows = spark.createDataFrame([(0.0, "a"), (-0.0, "b" * 100), (float("nan"), "b" * 100), (float("nan"), None), (None, "")], "x double, t string")
+    assert sorted(tuple(r) for r in column_profile(rows).collect()) == [("t", 5, 1, 3), ("x", 5, 1, 2)]
+    assert sorted(tuple(r) for r in column_profile(rows.limit(0)).collect()) == [("t", 0, 0, 0), ("x", 0, 0, 0)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plateful.plans import reviews as R
 from plateful.plans import sentiment as S
 from plateful.plans import text as X
-from plateful.functions.reviews import split_bucket
+from plateful.functions.reviews import split_bucket, valid_rating
 
 
 def _f1_all_positive(labels: list[int]) -> float:
@@ -102,3 +102,41 @@ def test_phrase_weights_follow_the_model(spark, sf001):
         assert r["in_vocabulary"] == (r["token"] in weight)
         assert r["weight"] == weight.get(r["token"])
     assert any(r["in_vocabulary"] for r in rows)
+
+
+def test_audit_scores_every_review_by_a_model_that_never_saw_it(spark, sf001):
+    rows = S.label_conflict_audit(spark, sf001).collect()
+    docs = X.labelled_reviews(spark, sf001).where("text is not null")
+    wanted = {r["review_id"]: (r["fold"], r["label"]) for r in docs.withColumn("fold", split_bucket("review_id", 42) % 5).collect()}
+    assert len(rows) == len(wanted) and {r["review_id"]: (r["fold"], r["label"]) for r in rows} == wanted
+    assert all(r["prediction"] == (r["margin"] > 0) and r["conflict"] == (r["prediction"] != r["label"]) for r in rows)
+    scored = spark.createDataFrame(rows)
+    assert S.prediction_metrics(scored).first()["weighted_f1"] > _f1_all_positive([r["label"] for r in rows])
+
+
+def test_own_label_never_reaches_a_documents_score(spark):
+    """Invented documents: turning the labels of one fold changes the scores of the other folds only."""
+    words = ["good", "fine", "bad", "poor", "plain"]
+    rows = [(f"r{i}", i % 2, [words[i % 5], words[i * 3 % 5], f"w{i % 7}"], float(i % 5 < 2)) for i in range(60)]
+    schema = "review_id string, fold int, terms array<string>, label double"
+
+    def margins(rows):
+        return {r["review_id"]: r["margin"] for r in S.out_of_fold_scores(spark.createDataFrame(rows, schema), [], folds=2).collect()}
+
+    turned = margins([(i, fold, terms, 1 - label if fold == 0 else label) for i, fold, terms, label in rows])
+    before = margins(rows)
+    same = {fold: [before[i] == pytest.approx(turned[i], abs=1e-9) for i, f, *_ in rows if f == fold] for fold in (0, 1)}
+    assert all(same[0]) and not any(same[1])
+
+
+def test_city_shares_agree_with_the_scored_reviews(spark, sf001):
+    found = S.city_sentiment_share(spark, sf001).collect()
+    reviews = R.current(spark, sf001).join(S.score_all_reviews(spark, sf001), "review_id").where("date is not null")
+    cities = spark.read.parquet(f"{sf001}/businesses.parquet").where("city is not null").select("business_id", "city")
+    plain = reviews.join(cities, "business_id").withColumn("rating", valid_rating("stars")).groupBy("city", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.avg("prediction").alias("share"), F.count("rating").alias("rated"), F.avg("rating").alias("mean")
+    ).collect()
+    assert {tuple(r)[:2] for r in found} == {tuple(r)[:2] for r in plain} and len(found) == len(plain)
+    for mine, other in zip(sorted(found), sorted(plain)):
+        assert (mine["n_scored"], mine["n_rated"]) == (other["n"], other["rated"])
+        assert mine["positive_share"] == pytest.approx(other["share"]) and mine["mean_rating"] == (other["mean"] and pytest.approx(other["mean"]))

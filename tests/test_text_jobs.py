@@ -14,6 +14,7 @@ CASES = [
     (X.merge_phrases, X.MERGE_PHRASES_SQL),
     (X.term_frequency, X.TERM_FREQUENCY_SQL),
     (X.tf_idf, X.TF_IDF_SQL),
+    (X.business_distinctive_terms, X.BUSINESS_DISTINCTIVE_TERMS_SQL),
 ]
 
 
