@@ -262,6 +262,11 @@ def shard_basket_rules(spark: SparkSession, data_dir: str, min_count: int | None
     return I.association_rules(I.frequent_itemsets(shard_baskets(spark, data_dir), min_count))
 
 
+def shard_file_rules(spark: SparkSession, paths: str | list[str], min_count: int | None = None) -> DataFrame:
+    """Like shard_basket_rules, but straight from shard text files."""
+    return I.association_rules(I.frequent_itemsets(line_baskets(read_basket_files(spark, paths)), min_count))
+
+
 RULES_FOR_ITEM_SQL = _frequent_sql(LINE_BASKETS_SQL, "2") + """
 , top AS (SELECT items[1] AS item FROM f WHERE len(items) = 1 ORDER BY n DESC, items[1] LIMIT 1),
 r AS (

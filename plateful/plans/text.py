@@ -177,7 +177,8 @@ def merge_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vocab_counts(spark: SparkSession, data_dir: str, vocab_size: int) -> tuple[DataFrame, DataFrame]:
     docs, _ = merged_documents(spark, data_dir)
-    tf = TF.term_counts(docs)
+    # Read for the vocabulary and again for its terms.
+    tf = TF.term_counts(docs).persist()
     return docs, TF.restrict_to_vocabulary(tf, TF.vocabulary(tf, vocab_size))
 
 

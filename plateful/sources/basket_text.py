@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateful.functions.baskets import format_basket_line, item_set, parse_basket_line
@@ -19,15 +19,18 @@ from plateful.functions.baskets import format_basket_line, item_set, parse_baske
 def read_basket_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Reads shard files into ``(shard, line_no, line)``, every line once.
 
-    Each file is read whole so that line numbers are exact; a trailing line
-    break does not make an extra empty line.
+    Large files are read in splits.  A line's number is its place in its split after the
+    lines of the file's earlier splits, so only the number of lines of each split is shuffled.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
-    lines = raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("shard"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_name").alias("shard"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    return lines.select("shard", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    splits = lines.groupBy("file", "start").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("start")) - F.col("n")
+    numbered = lines.join(splits.select("file", "start", "first", earlier.alias("earlier")), ["file", "start"])
+    return numbered.select("shard", (F.col("earlier") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from plateful.operators.itemsets import containment_pairs, frequent_itemsets, single_item_rules, suggest_items
 from plateful.plans import baskets as B
+from plateful.sources import tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -90,3 +91,22 @@ def test_suggestions_by_hand(spark):
     rules = single_item_rules(frequent_itemsets(baskets, 2))
     found = {(tuple(r["items"]), r["rank"]): (r["item"], round(r["confidence"], 1), r["support"]) for r in suggest_items(baskets, rules, 1).collect()}
     assert found == {(("a",), 1): ("b", 50.0, 3), (("a", "b"), 1): ("c", 33.3, 2), (("a", "c"), 1): ("b", 50.0, 3)}
+
+
+def test_shard_files_read_in_splits_match_the_line_table(spark, sf001, scratch):
+    """The lines of each shard as a text file, cut into splits of 500 bytes."""
+    lines = tables.basket_lines(spark, sf001).orderBy("shard", "line_no").collect()
+    for shard in {r["shard"] for r in lines}:
+        end = "\r\n" if shard.endswith("1.csv") else "\n"
+        with open(f"{scratch}/{shard}", "w", newline="") as file:
+            file.write(end.join(r["line"] for r in lines if r["shard"] == shard))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500")
+    try:
+        scanned = B.scan_shard_files(spark, scratch)
+        assert scanned.rdd.getNumPartitions() > len(set(r["shard"] for r in lines))
+        assert_same_rows(scanned, sf001, B.BASKET_SHARD_SCAN_SQL)
+    finally:
+        spark.conf.set(size, before)
+    assert_same_rows(B.shard_file_rules(spark, scratch), sf001, B.SHARD_BASKET_RULES_SQL)

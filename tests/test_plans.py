@@ -107,3 +107,9 @@ def test_narrow_current_versions_leave_text_out(spark):
     plan = fetched._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert {r["review_id"]: r["stars"] for r in fetched.collect()} == {"a": "4", "c": "5"}
+
+
+def test_term_counts_are_made_once(spark, sf0001):
+    """Both uses of the counts, for the vocabulary and for the weights, read the kept table."""
+    plan = text.tf_idf(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation [review_id" in plan and "Aggregate [review_id" not in plan
