@@ -22,6 +22,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_EPOCHS = 2.0
 _RANGE_BITS = 12
+_DEALS = 64
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -69,12 +70,14 @@ def mix_sources(
     one are replaced.  The same rows and seed give the same mix.
     """
     new = ["size", "source_size", "target", "taken"]
-    keyed = docs.drop(*new).withColumns({
-        "size": F.coalesce(F.regexp_count(F.col(text_col), F.lit(_WORD)), F.lit(0)).cast("long"),
-        "_key": F.xxhash64(F.col(id_col), F.lit(seed)),
+    # The columns go by other names until the end, so theirs can't clash with those used here.
+    given = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
+    keyed = docs.toDF(*given.values()).withColumns({
+        "size": F.coalesce(F.regexp_count(F.col(given[text_col]), F.lit(_WORD)), F.lit(0)).cast("long"),
+        "key": F.xxhash64(F.col(given[id_col]), F.lit(seed)),
     })
     part = F.shiftright("key", 64 - _RANGE_BITS).alias("part")
-    rows = keyed.select(F.col(source_col).alias("source"), F.col("_key").alias("key"), "size").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keyed.select(F.col(given[source_col]).alias("source"), "key", "size").persist(StorageLevel.MEMORY_AND_DISK)
     parts = rows.groupBy("source", part).agg(F.sum("size").alias("words")).persist(StorageLevel.MEMORY_AND_DISK)
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_epochs)
     budget = F.round("target").cast("long")
@@ -96,14 +99,16 @@ def mix_sources(
     )
     cuts = crossing(inside, "key", "rest").select("source", F.col("key").alias("cut"), "words", (F.col("rest") - F.col("before")).alias("part_words"))
     plan = targets.alias("t").join(cuts.alias("p"), same, "left").select("t.*", "cut", "words", "part_words")
-    plan = plan.withColumnRenamed("source", "_source")
+    # Each source's plan goes to several tasks, and its documents are dealt over them.
+    plan = plan.select("*", F.explode(F.sequence(F.lit(0), F.lit(_DEALS - 1))).alias("deal"))
 
-    more = F.when(F.col("_key") < F.col("cut"), F.col("size")).when(
-        F.col("_key") == F.col("cut"), F.floor(F.col("part_words") * F.col("size") / F.col("words"))
+    more = F.when(F.col("key") < F.col("cut"), F.col("size")).when(
+        F.col("key") == F.col("cut"), F.floor(F.col("part_words") * F.col("size") / F.col("words"))
     ).otherwise(0)
     taken = (F.col("size") * F.col("epochs") + more).cast("long")
-    return keyed.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn("taken", taken).select(
-        *[F.col(c) for c in docs.columns if c not in new], *new
+    own = F.col(given[source_col]).eqNullSafe(F.col("source")) & (F.pmod("key", F.lit(_DEALS)) == F.col("deal"))
+    return keyed.join(plan, own).withColumn("taken", taken).select(
+        *[F.col(given[name]).alias(name) for name in docs.columns if name not in new], *new
     )
 
 
