@@ -29,6 +29,7 @@ from plateful.llm.words import SPACED_EXACT, Texts, Words, byte_table, mix, row_
 from plateful.sources.tables import read_table
 
 TRAINING_DOCS = 1000
+LINES_PER_TASK = 50_000
 MIN_CONTENT = 0.5
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -154,26 +155,36 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield features, np.frombuffer(bad.as_buffer(), bool), np.frombuffer(bounds.as_buffer(), np.int64)
 
 
-def _fit(lines: DataFrame, n_lines: int, steps: int = 150, penalty: float = 1e-3) -> LineModel:
-    """Maximum likelihood by gradient steps over all ``lines``: rows of features, kinds and texts' bounds."""
-    size = 12
-    theta, first, second = np.zeros(size + 4), np.zeros(size + 4), np.zeros(size + 4)
-    for step in range(1, steps + 1):
-        model = LineModel(theta[:size], theta[size:].reshape(2, 2))
+def _fit(lines: DataFrame, n_lines: int, start: LineModel | None = None, penalty: float = 1e-3, passes: int = 20) -> LineModel:
+    """Maximum likelihood by Newton steps over all ``lines``: rows of features, kinds and texts' bounds.
 
-        def add(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size + 4)
+    One pass gives the slope, and how it changes with each of the 16 parameters.
+    """
+    size, tiny, reach, last = 12, 1e-4, 4.0, np.inf
+    theta = np.concatenate([start.emit, start.move.ravel()]) if start else np.zeros(size + 4)
+    for _ in range(passes):
+        points = theta + tiny * np.eye(size + 5, size + 4, -1)
+        models = [LineModel(point[:size], point[size:].reshape(2, 2)) for point in points]
+
+        def add(batches: Iterator[pa.RecordBatch], models=models) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(models), size + 4))
             for batch in batches:
                 for x, bad, bounds in _unpacked(batch):
                     starts = np.zeros(len(x), bool)
                     starts[bounds[:-1][np.diff(bounds) > 0]] = True
-                    total += _slope(model, x, bad.astype(np.int64), starts)
-            yield pa.record_batch({"slope": pa.array([total.tolist()])})
-
-        parts = lines.mapInArrow(add, "slope array<double>").toArrow()["slope"].to_pylist()
-        slope = np.sum(parts, axis=0) / n_lines - penalty * theta
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        theta = theta + 0.2 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+                    total += [_slope(model, x, bad.astype(np.int64), starts) for model in models]
+            yield pa.record_batch({"slopes": pa.array([total.ravel().tolist()])})
+
+        parts = lines.mapInArrow(add, "slopes array<double>").toArrow()["slopes"].to_pylist()
+        slopes = np.sum(parts, axis=0).reshape(points.shape) / n_lines - penalty * points
+        steepest = np.abs(slopes[0]).max()
+        if steepest < 1e-6:
+            break
+        # Far from the top a full step may lead too far: after one that did, steps are shorter.
+        reach, last = (reach / 2 if steepest > last else reach), steepest
+        bend = (slopes[1:] - slopes[0]) / tiny
+        step = np.linalg.solve(-(bend + bend.T) / 2, slopes[0])
+        theta = theta + step * min(1.0, reach / np.abs(step).max())
     return LineModel(theta[:size], theta[size:].reshape(2, 2))
 
 
@@ -204,15 +215,17 @@ def fit_lines(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS)
     if not n_lines:
         lines.unpersist()
         return LineModel(np.array([-1.0] + [0.0] * 11), np.zeros((2, 2)))
-    begun = _fit(lines, n_lines)
+    # The sample is small, and each pass is a job: a few tasks do.
+    few = lines.coalesce(-(-n_lines // LINES_PER_TASK))
+    begun = _fit(few, n_lines)
 
     def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for x, bad, bounds in _unpacked(batch):
                 yield _packed(x.astype(np.float32), bad & begun.decode(x, bounds), bounds)
 
-    relabelled = lines.mapInArrow(relabel, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    model = _fit(relabelled, n_lines)
+    relabelled = few.mapInArrow(relabel, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    model = _fit(relabelled, n_lines, begun)
     relabelled.unpersist()
     lines.unpersist()
     return model

@@ -7,12 +7,15 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plateful.llm.decontamination import find_benchmark_passages
 from plateful.llm.jaccard_join import near_duplicates
-from plateful.llm.line_rules import apply_line_rules, fit_lines
+from plateful.llm.line_rules import LineModel, _slope, apply_line_rules, fit_lines
 from plateful.llm.lm_scoring import score_texts
 from plateful.llm.mixing import mix_sources
 from plateful.llm.quality_model import fit_quality, score_quality
@@ -176,3 +179,53 @@ def test_empty_tables(docs):
     assert mix_sources(none).count() == 0
     assert score_texts(none, none, turns=1).count() == 0
     assert find_benchmark_passages(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_mix_of_a_table_with_clashing_columns(docs):
+    """Extra columns may have any name, also those that the mix uses itself."""
+    names = ["words", "cut", "epochs", "rest", "key", "deal", "part_words", "column_0", "_source"]
+    odd = docs.drop("score").withColumns({name: F.lit(name) for name in names})
+    found, plain = mix_sources(odd), mix_sources(docs)
+    assert found.columns == ["doc_id", "text", "source", *names, "size", "source_size", "target", "taken"]
+    results = ["doc_id", "size", "source_size", "target", "taken"]
+    assert sorted(map(str, found.select(results).collect())) == sorted(map(str, plain.select(results).collect()))
+    assert all(r[name] == name for r in found.collect() for name in names)
+
+
+@pytest.fixture(scope="module")
+def chains():
+    """Line features of short invented texts, their kinds, a model, and the score of every labelling."""
+    rng = np.random.default_rng(2)
+    model = LineModel(rng.normal(size=12), rng.normal(size=(2, 2)))
+    bounds = np.array([0, 3, 3, 4, 9])
+    x = rng.normal(size=(9, 12))
+
+    def score(model, kinds, start, stop):
+        moves = sum(model.move[a, b] for a, b in zip(kinds, kinds[1:]))
+        return moves + sum(float(x[start + i] @ model.emit) for i, kind in enumerate(kinds) if kind)
+
+    return x, rng.integers(0, 2, 9), bounds, model, score
+
+
+def test_lines_are_decoded_to_the_best_of_all_labellings(chains):
+    x, _, bounds, model, score = chains
+    found = model.decode(x, bounds).astype(int)
+    for start, stop in zip(bounds, bounds[1:]):
+        best = max(product((0, 1), repeat=stop - start), key=lambda kinds: score(model, kinds, start, stop))
+        assert tuple(found[start:stop]) == best
+
+
+def test_slope_of_the_line_model_matches_all_labellings(chains):
+    x, y, bounds, model, score = chains
+
+    def likelihood(theta):
+        at, total = LineModel(theta[:12], theta[12:].reshape(2, 2)), 0.0
+        for start, stop in zip(bounds, bounds[1:]):
+            every = [score(at, kinds, start, stop) for kinds in product((0, 1), repeat=stop - start)]
+            total += score(at, tuple(y[start:stop]), start, stop) - np.logaddexp.reduce(every)
+        return total
+
+    theta, first = np.concatenate([model.emit, model.move.ravel()]), np.zeros(9, bool)
+    first[[0, 3, 4]] = True
+    numeric = [(likelihood(theta + d) - likelihood(theta - d)) / 2e-5 for d in 1e-5 * np.eye(16)]
+    assert _slope(model, x, y, first) == pytest.approx(numeric, abs=1e-6)
