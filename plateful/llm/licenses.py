@@ -29,21 +29,36 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 _EVERYDAY = frozenset("a an and any are be by for in is it of or that the this to under use with you".split())
 
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published"
+    " by the Free Software Foundation, either version {number} of the License, or (at your option) any later version."
+)
+_GNU_NAMES = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+_CC_PARTS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+
 #: Usual notices, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *(
+        (f"{short}-{version}", text.format(name=_GNU_NAMES[short], number=number))
+        for short, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+        for number in sorted({version, version.removesuffix(".0")})
+        for text in ("This work is licensed under the GNU {name}, version {number}.", _GNU)
+    ),
+    *(
+        (f"CC-{kind}-4.0", text)
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for text in (
+            f"This work is licensed under a Creative Commons {'-'.join(_CC_PARTS[part] for part in kind.split('-'))} 4.0 International License.",
+            f"Licensed under CC {kind} 4.0.",
+        )
+    ),
 )
 
 
@@ -139,11 +154,15 @@ def match_notices(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
         F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))).alias("terms"),
     )
-    table = _table(terms.sparkSession, weights, "license string, template int, term string, share double")
+    # Versions differ by little else than their number, so a notice must have those of the template.
+    numbers = Counter(template for _, template, term, _ in weights if re.search("[0-9]", term))
+    rows = [(*row, bool(re.search("[0-9]", row[2])), numbers[row[1]]) for row in weights]
+    table = _table(terms.sparkSession, rows, "license string, template int, term string, share double, number boolean, numbers int")
     cosines = (
         vectors.select("path", "passage", "norm", F.inline("terms")).join(table, "term")
-        .groupBy("path", "passage", "license", "template").agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine - 1e-9)
+        .groupBy("path", "passage", "license", "template", "numbers")
+        .agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("cosine"), F.count_if("number").alias("found"))
+        .where((F.col("cosine") >= min_cosine - 1e-9) & (F.col("found") == F.col("numbers")))
     )
     # The highest cosine wins; of equal ones, the first licence by name.
     best = F.min(F.struct((-F.round("cosine", 9)).alias("c"), "license")).alias("best")
