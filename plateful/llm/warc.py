@@ -7,7 +7,8 @@ store that Spark can write.  Pages with equal payloads refer to one of them.
 
 The reader checks each record's lengths and digests.  Where a check fails, it
 searches for the next gzip member or version line that begins a valid record,
-reports the bytes between as a gap, and goes on from there.
+reports the bytes between as a gap, and goes on from there.  It does the same inside
+a gzip member that holds several records.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from plateful.sources.tables import read_table
 
 LEAST_REPEATED_BYTES = 1000
 RECORDS_PER_ARCHIVE = 2000
+_DEALS = 16
 _ID = "urn:x-page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
@@ -75,8 +77,11 @@ def write_archives(pages: DataFrame, path: str, least_repeated: int = LEAST_REPE
         rows.where((F.col("size") >= least_repeated) & F.col("page_id").isNotNull()).groupBy("sha1")
         .agg(F.min("page_id").alias("least"), F.max("page_id").alias("most")).where("least < most").drop("least")
     )
+    # Copies of one payload are dealt over several tasks.
+    repeated = repeated.select("*", F.explode(F.sequence(F.lit(0), F.lit(_DEALS - 1))).alias("deal"))
+    rows = rows.withColumn("deal", F.pmod(F.xxhash64("page_id"), F.lit(_DEALS)).cast("int"))
     revisit = F.col("page_id") < F.col("most")
-    rows = rows.join(repeated, "sha1", "left").select(
+    rows = rows.join(repeated, ["sha1", "deal"], "left").select(
         "page_id", "url", F.when(F.coalesce(revisit, F.lit(False)), F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
         "size", "sha1", F.when(revisit, F.col("most")).alias("refers_to"),
     )
@@ -126,17 +131,45 @@ def _read_record(whole: bytes, start: int) -> tuple[dict, int]:
     return fields | {"block": block}, stop + 4
 
 
+def _member_records(data: bytes) -> list[dict]:
+    """The records of a decompressed member, and a gap with its ``reason`` for what lies between valid ones."""
+    found, at, gap, reason = [], 0, None, ""
+
+    def close(stop: int) -> None:
+        if gap is not None:
+            found.append({"reason": f"{reason}, in bytes {gap} to {stop} of the member"})
+
+    while at < len(data):
+        try:
+            record, stop = _read_record(data, at)
+        except ValueError as error:
+            if gap is None:
+                gap, reason = at, str(error)
+            at = data.find(_VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        close(at)
+        gap = None
+        found.append(record)
+        at = stop
+    close(len(data))
+    return found
+
+
 def salvage(content: bytes) -> Iterator[dict]:
-    """The records of an archive, each with its ``start`` and ``stop``, and the gaps, with a ``reason``."""
+    """The records of an archive, each with its ``start`` and ``stop``, and the gaps, with a ``reason``.
+
+    What lies inside a gzip member has the member's ``start`` and ``stop``.
+    """
     view, at, gap, reason = memoryview(content), 0, None, ""
     while at < len(content):
         try:
             if content.startswith(_MEMBER, at):
                 data, stop = _read_member(view, at)
-                found, inner = [], 0
-                while inner < len(data):
-                    record, inner = _read_record(data, inner)
-                    found.append(record)
+                found = _member_records(data)
+                if found and all("reason" in f for f in found):
+                    raise ValueError(found[0]["reason"])
             else:
                 record, stop = _read_record(content, at)
                 found = [record]

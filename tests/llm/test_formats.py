@@ -41,6 +41,29 @@ def test_salvage_goes_on_after_damage():
     assert list(salvage(b"")) == []
 
 
+def test_salvage_inside_a_gzip_member():
+    """An archive packed as one member with one bad record loses only that record."""
+    sha1 = "da39a3ee5e6b4b0d3255bfef95601890afd80709"
+    plain = [gzip.decompress(_record(i, None, b"text %d" % i, 6, sha1, None, "2020-01-01T00:00:00Z")) for i in range(4)]
+    plain[1] = plain[1].replace(b"text 1", b"test 1")  # damage made for the test
+    content = gzip.compress(b"".join(plain))
+    found = list(salvage(content + gzip.compress(plain[0])))
+    assert [f["warc-record-id"][-2] for f in found if "reason" not in f] == ["0", "2", "3", "0"]
+    (gap,) = [f for f in found if "reason" in f]
+    assert (gap["start"], gap["stop"]) == (0, len(content)) and "digest" in gap["reason"]
+    assert f"bytes {len(plain[0])} to {len(plain[0] + plain[1])}" in gap["reason"]
+
+
+def test_archives_of_many_copies_and_of_none(spark, scratch):
+    page = "x" * 2000
+    rows = [(i, "u", page if i % 3 else f"{i} {page}") for i in range(300)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/many", records_per_archive=50)
+    found = read_archives(spark, f"{scratch}/many").groupBy("record_type", "refers_to").count().collect()
+    assert {(r["record_type"], r["refers_to"]): r["count"] for r in found} == {("response", None): 101, ("revisit", "urn:x-page:299"): 199}
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_licenses_are_matched_and_inherited(spark):
     mit = "Released under the MIT License."
     files = [
@@ -81,6 +104,29 @@ copies or substantial portions of the Software.
     assert found == {"a/one.py": "GPL-3.0", "b/LICENSE": "MIT", "b/src/two.py": "MIT", "c/three.c": "MIT", "c/four.c": None}
 
 
+def test_licences_are_told_from_their_siblings(spark):
+    gnu = """# This {work} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {name}
+# as published by the Free Software Foundation; either version {number}
+# of the License, or (at your option) any later version.
+"""
+    notices = {
+        "GPL-2.0": gnu.format(work="program", name="General Public License", number=2),
+        "GPL-3.0": gnu.format(work="program", name="General Public License", number=3),
+        "LGPL-2.1": gnu.format(work="library", name="Lesser General Public License", number=2.1),
+        "AGPL-3.0": gnu.format(work="program", name="Affero General Public License", number=3),
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        None: "This work is licensed under the GNU General Public License, version 1.",
+    }
+    files = [(f"{name}/file", text) for name, text in notices.items()] * 2  # repeated paths have one result
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert len(found) == len(files)
+    assert {(r["path"], r["license"]) for r in found} == {(f"{name}/file", name) for name in notices}
+    assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_transcripts_in_several_styles(spark):
     # Dialogue made up for the test.
     texts = ["User: Hello\nthere\n\nAssistant: Hi.\n\nUser: Bye", "Q: What is it?\n\nA: A <|im_end|> test.", "Maria: Hi\n\nTom: Hello\n\nMaria: Bye", None, " "]
