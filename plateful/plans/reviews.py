@@ -413,6 +413,47 @@ def business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RATING_TURNING_POINTS_SQL = f"""
+WITH r AS (SELECT business_id, CAST(date AS DATE) AS day, rating FROM ({CURRENT_VALID_SQL})
+           WHERE rating IS NOT NULL AND business_id IS NOT NULL AND date IS NOT NULL),
+s AS (
+  SELECT d.business_id, d.day AS changed_on, count(*) FILTER (WHERE r.day < d.day) AS n_before,
+         avg(r.rating) FILTER (WHERE r.day < d.day) AS mean_before, count(*) FILTER (WHERE r.day >= d.day) AS n_after,
+         avg(r.rating) FILTER (WHERE r.day >= d.day) AS mean_after
+  FROM (SELECT DISTINCT business_id, day FROM r) d JOIN r USING (business_id) GROUP BY ALL)
+SELECT *, round(abs(mean_after - mean_before) * sqrt(n_before * n_after / (n_before + n_after)), 6) AS strength
+FROM s WHERE n_before >= 5 AND n_after >= 5
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY strength DESC, changed_on) = 1
+"""
+
+
+def rating_turning_points(spark: SparkSession, data_dir: str, min_side: int = 5) -> DataFrame:
+    """The day each business's ratings changed most, with their mean before and since.
+
+    Every day with a rating can divide a business's ratings; ``min_side`` must lie on each side.
+    Ratings are first added up by day, so a business has no more rows to order than days.
+    """
+    rated = current_valid(spark, data_dir, ["business_id", "stars", "date"]).where(
+        F.col("business_id").isNotNull() & F.col("date").isNotNull()
+    )
+    days = rated.groupBy("business_id", F.to_date("date").alias("changed_on")).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    whole = Window.partitionBy("business_id")
+    until = whole.orderBy("changed_on")
+    sides = days.select(
+        "business_id", "changed_on",
+        (F.sum("n").over(until) - F.col("n")).alias("n_before"), (F.sum("stars").over(until) - F.col("stars")).alias("before"),
+        F.sum("n").over(whole).alias("n_all"), F.sum("stars").over(whole).alias("all"),
+    ).withColumn("n_after", F.col("n_all") - F.col("n_before")).where((F.col("n_before") >= min_side) & (F.col("n_after") >= min_side))
+    means = sides.withColumns({
+        "mean_before": F.col("before") / F.col("n_before"), "mean_after": (F.col("all") - F.col("before")) / F.col("n_after"),
+    })
+    weight = F.sqrt(F.col("n_before") * F.col("n_after") / F.col("n_all"))
+    strength = F.round(F.abs(F.col("mean_after") - F.col("mean_before")) * weight, 6)
+    first = Window.partitionBy("business_id").orderBy(F.col("strength").desc(), F.col("changed_on").asc())
+    best = means.withColumn("strength", strength).withColumn("place", F.row_number().over(first)).where(F.col("place") == 1)
+    return best.select("business_id", "changed_on", "n_before", "mean_before", "n_after", "mean_after", "strength")
+
+
 REVIEWER_ACTIVITY_SQL = f"""
 SELECT r.user_id, u.name, u.user_id IS NOT NULL AS in_reviewers, r.n_reviews, r.n_businesses, r.mean_rating,
        r.first_date, r.last_date

@@ -22,6 +22,7 @@ CASES = [
     (R.orphan_reviews, R.ORPHAN_REVIEWS_SQL),
     (R.duplicate_review_report, R.DUPLICATE_REVIEW_REPORT_SQL),
     (R.business_rating_summary, R.BUSINESS_RATING_SUMMARY_SQL),
+    (R.rating_turning_points, R.RATING_TURNING_POINTS_SQL),
     (R.reviewer_activity, R.REVIEWER_ACTIVITY_SQL),
     (R.monthly_city_ratings, R.MONTHLY_CITY_RATINGS_SQL),
     (R.normalize_name, R.NORMALIZE_NAME_SQL),
