@@ -3,7 +3,8 @@
 Reviews lie in buckets by the hash of their id.  A merge compares the deliveries with the
 buckets they fall into and rewrites only those in which a review changes.  It keeps the
 greatest delivery of each review and the set of versions seen, so deliveries can come in any
-batches and order, and applying one again changes no file.
+batches and order, and applying one again changes no file.  Spark swaps rewritten buckets in
+one after another: if a job dies just then, merge the deliveries again.
 """
 
 from __future__ import annotations
