@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plateful.llm.words import mix
 
 FILTER_BITS = 1 << 25
+MAX_FILTER_BITS = 1 << 29
 _BLOCK = 1 << 16
 
 
@@ -51,6 +52,11 @@ def membership_filter(values: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     return table
 
 
+def bits_for(count: int) -> int:
+    """Filter size at which some three in a hundred other values pass, up to 64 MB."""
+    return min(MAX_FILTER_BITS, max(FILTER_BITS, 1 << (32 * count).bit_length()))
+
+
 def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """True for every value that was put in, and for few others."""
     bit = filter_bit(values, len(table) * 64)

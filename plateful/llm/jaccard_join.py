@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateful.llm.components import components
-from plateful.llm.filters import hashed_counts, membership_filter, passes
+from plateful.llm.filters import bits_for, hashed_counts, membership_filter, passes
 from plateful.llm.words import SPACED, Texts, mix, row_of, shingles, split_words, text_groups
+from plateful.runtime import checkpoint_dir
 from plateful.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -40,7 +41,7 @@ SLICE_ROWS = 1000
 # Of a member's hash so many bytes are enough to tell it from the others of two sets.
 _MEMBER_BYTES = 5
 _SIGNATURE = [f"s{i}" for i in range(4)]
-_WIDE_BITS = 2048
+_LEAST_BITS = 256
 
 
 def _shingle_rows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +139,9 @@ def _signatures(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
     """The chosen documents' set sizes, with a wide signature of each set and a short one of 256 bits.
 
     Every member flips one bit of a signature, so two signatures differ in at
-    most as many bits as the sets have members of their own.
+    most as many bits as the sets have members of their own.  A wide signature
+    has one to two bits for each member, so that it tells long texts apart as
+    well as short ones.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,10 +149,11 @@ def _signatures(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
             keep = passes(chosen.value, batch.column(0).to_numpy())
             sizes, wide, short = [], [], []
             for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value):
-                flips = np.bincount((mix(s) & np.uint64(_WIDE_BITS - 1)).astype(np.int64), minlength=_WIDE_BITS)
+                bits = max(_LEAST_BITS, 1 << len(s).bit_length())
+                flips = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
                 sizes.append(len(s))
                 wide.append(np.packbits((flips & 1).astype(np.uint8)).tobytes())
-                short.append(np.packbits((flips.reshape(-1, 256).sum(axis=0) & 1).astype(np.uint8)).view(np.int64))
+                short.append(np.packbits((flips.reshape(-1, _LEAST_BITS).sum(axis=0) & 1).astype(np.uint8)).view(np.int64))
             parts = np.array(short, np.int64).reshape(-1, len(_SIGNATURE))
             yield pa.record_batch({
                 "node": batch.column(0).filter(pa.array(keep)), "size": pa.array(sizes, pa.int64()), "wide": pa.array(wide, pa.binary()),
@@ -171,15 +175,20 @@ def _members(packed: pa.Scalar) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, 8 - _MEMBER_BYTES))).view(np.int64).ravel()
 
 
+def _differing_bits(x: pa.Scalar, y: pa.Scalar) -> int:
+    """In how many bits two signatures differ, the wider one folded to the width of the other."""
+    x, y = (np.frombuffer(s.as_buffer(), np.uint8) for s in (x, y))
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in (x, y))
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def _near(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The pairs whose wide signatures allow enough similarity."""
 
-    def bits(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), _WIDE_BITS // 8)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differing = np.bitwise_count(bits(batch.column(3)) ^ bits(batch.column(4))).sum(axis=1, dtype=np.int64)
+            differing = np.array([_differing_bits(x, y) for x, y in zip(batch.column(3), batch.column(4))], np.int64)
             near = differing * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(near))
 
@@ -206,8 +215,11 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
     pairs = _near(pairs, signatures, percent).persist(StorageLevel.DISK_ONLY)
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(pairs.select(F.explode(F.array("a", "b")))))
     sets = _members_of(docs, size, levels, wanted).persist(StorageLevel.DISK_ONLY)
-    first, second = sets.toDF("a", "x"), sets.toDF("b", "y")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    links = both.mapInArrow(compare, "a long, b long").checkpoint()
+    for table in (pairs, sets):
+        table.unpersist()
+    return links
 
 
 def near_duplicates(
@@ -228,6 +240,7 @@ def near_duplicates(
     a larger corpus.
     """
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -246,7 +259,7 @@ def near_duplicates(
     # Shingles that several groups have in their prefixes; each gets two groups that speak for it.
     every = _postings(known, shingle_words, min_percent, levels, chosen)
     several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token").persist(StorageLevel.DISK_ONLY)
-    shared = spark.sparkContext.broadcast(membership_filter(several))
+    shared = spark.sparkContext.broadcast(membership_filter(several, bits_for(several.count())))
     postings = _postings(known, shingle_words, min_percent, levels, chosen, shared).join(several, "token").persist(StorageLevel.DISK_ONLY)
     drawn = F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")
     speakers = postings.groupBy("token").agg(F.array(F.min(drawn), F.max(drawn)).alias("speakers"))
@@ -254,6 +267,7 @@ def near_duplicates(
 
     # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
+    several.unpersist()
     signatures = _signatures(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
     spoken = (
         voiced.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
@@ -279,6 +293,8 @@ def near_duplicates(
     )
     joined = _verified(others, signatures, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
     found = components(joined).withColumnRenamed("component", "component_id")
+    for table in (postings, signatures, labelled):
+        table.unpersist()
 
     members = groups.join(found, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))
     return sets.join(members, key, "left").select(

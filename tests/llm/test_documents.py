@@ -65,6 +65,14 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {k: found[k]["n_shingles"] for k in sets} == {k: len(s) for k, s in sets.items()}
 
 
+def test_long_near_copies_of_different_lengths_link(spark):
+    """Invented texts: one longer by a sixth than its copy, and others that only share a passage."""
+    first, second, third = ([f"{letter}{i}" for i in range(3000)] for letter in "xyz")
+    texts = [first[:1000], first[:1160], first[:1000] + second[:1000], second, third[:200] + second[:900] + third[200:]]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
+
+
 def test_benchmark_passages_match_a_plain_search(spark, docs, rows):
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, " ".join(rows[0][1].split(" ")[2:22])), (2, rows[3][1]), (2, None), (3, "two WORDS"), (None, "one"), (4, ""), (10, "absent words")]
