@@ -11,6 +11,7 @@ from plateful.functions.text import clean_text as clean_text_expr
 from plateful.functions.text import normalize_name as normalize_name_expr
 from plateful.operators.current import current_reviews
 from plateful.operators.dense_ids import dense_ids, number_rows
+from plateful.operators.fair_levels import fair_levels
 from plateful.operators.profile import null_counts
 from plateful.operators.scope import (
     DEFAULT_CATEGORY,
@@ -413,6 +414,12 @@ def business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fair_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of each business, corrected for how generous or harsh its reviewers are."""
+    rated = current_valid(spark, data_dir, ["user_id", "business_id", "stars"])
+    return fair_levels(rated, "user_id", "business_id", "rating")
+
+
 RATING_TURNING_POINTS_SQL = f"""
 WITH r AS (SELECT business_id, CAST(date AS DATE) AS day, rating FROM ({CURRENT_VALID_SQL})
            WHERE rating IS NOT NULL AND business_id IS NOT NULL AND date IS NOT NULL),
