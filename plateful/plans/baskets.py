@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateful.functions.baskets import format_basket_line, item_set, parse_basket_line
 from plateful.functions.reviews import parse_rating
 from plateful.functions.text import normalize_name
 from plateful.operators import itemsets as I
+from plateful.operators.dense_ids import number_rows
 from plateful.operators.scope import DEFAULT_CATEGORY, DEFAULT_CITY, scope_businesses, votes_complete
 from plateful.plans.reviews import CURRENT_REVIEWS_SQL, SCOPED_BUSINESSES_SQL, current
 from plateful.runtime import scratch_path
@@ -267,6 +268,51 @@ def shard_file_rules(spark: SparkSession, paths: str | list[str], min_count: int
     return I.association_rules(I.frequent_itemsets(line_baskets(read_basket_files(spark, paths)), min_count))
 
 
+def rule_backtest(lines: DataFrame, every: int = 5, k: int = 10, min_count: int | None = None) -> DataFrame:
+    """How often rules of most basket files find an item withheld from a basket of the others.
+
+    ``lines`` has ``shard`` and ``line``.  Every fifth shard by name is for testing; rules come
+    from the others.  Each item of a test basket is withheld once.  Per number of items left:
+    the cases, those with any suggestion, those whose k suggestions hold the item, and those
+    where the k most popular other items hold it.
+    """
+    shards = number_rows(lines.select("shard").distinct(), [F.col("shard").asc()], "place")
+    lines = lines.join(shards, "shard")
+    train = line_baskets(lines.where(F.col("place") % every != 0)).persist()
+    rules = I.single_item_rules(I.frequent_itemsets(train, min_count)).persist()
+    popular = train.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    popular = number_rows(popular, [F.col("n").desc(), F.col("item").asc()], "place", id_type="long").select("item", "place")
+
+    # Equal baskets are tried once and counted as often as they occur.
+    tests = line_baskets(lines.where(F.col("place") % every == 0)).where(F.size("items") >= 2).groupBy("items").agg(F.count("*").alias("n"))
+    cases = tests.select("items", "n", F.explode("items").alias("item")).join(popular, "item", "left")
+    # Items of the basket that are more popular than the withheld one aren't in the list, so it moves up.
+    above = F.row_number().over(Window.partitionBy("items").orderBy(F.col("place").asc_nulls_last())) - 1
+    cases = cases.select(
+        F.array_remove("items", F.col("item")).alias("items"), "n", F.col("item").alias("withheld"),
+        F.coalesce(F.col("place") - above <= k, F.lit(False)).alias("popular_hit"),
+    ).persist()
+    lists = I.suggest_items(cases, rules, k).groupBy("items").agg(F.collect_list("item").alias("suggested"))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return cases.join(lists, "items", "left").groupBy(F.size("items").alias("n_given")).agg(
+        F.sum("n").alias("n_cases"), total(F.col("suggested").isNotNull()).alias("n_covered"),
+        total(F.array_contains("suggested", F.col("withheld"))).alias("n_hits"), total(F.col("popular_hit")).alias("n_popular_hits"),
+    )
+
+
+def shard_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests the rules of most basket files on the baskets of the rest."""
+    return rule_backtest(tables.basket_lines(spark, data_dir))
+
+
+def shard_file_backtest(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Like shard_rule_backtest, but straight from shard text files."""
+    return rule_backtest(read_basket_files(spark, paths))
+
+
 RULES_FOR_ITEM_SQL = _frequent_sql(LINE_BASKETS_SQL, "2") + """
 , top AS (SELECT items[1] AS item FROM f WHERE len(items) = 1 ORDER BY n DESC, items[1] LIMIT 1),
 r AS (

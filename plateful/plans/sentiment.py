@@ -224,6 +224,40 @@ def city_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_term_pulls(model: SentimentModel, reviews: DataFrame) -> DataFrame:
+    """How far each vocabulary term moves the summed margins of each business's reviews.
+
+    ``amount`` is the term's TF-IDF over all of the business's reviews with text, ``pull`` that
+    times the term's ``weight``; a business's pulls add up to its reviews' margins.  Uses are
+    added up before the shuffle, so no business brings more rows than the vocabulary has terms.
+    """
+    counter, idf = model.pipeline.stages[:2]
+    known = reviews.sparkSession.createDataFrame(
+        list(zip(counter.vocabulary, (float(x) for x in idf.idf.toArray()), model.weights)), "term string, idf double, weight double"
+    )
+    terms = F.explode(TF.document_terms("text", model.phrases, cleaned=False)).alias("term")
+    used = reviews.where(F.col("text").isNotNull() & F.col("business_id").isNotNull()).select("business_id", terms)
+    counts = used.join(F.broadcast(known), "term").groupBy("business_id", "term", "idf", "weight").agg(F.count("*").alias("n"))
+    amount = F.col("n") * F.col("idf")
+    return counts.select("business_id", "term", "weight", amount.alias("amount"), (F.col("weight") * amount).alias("pull"))
+
+
+def strongest_pulls(pulls: DataFrame, k: int) -> DataFrame:
+    """The k terms of each business that raise its scores most (``side`` up) and the k that lower them most (down)."""
+    side = F.when(F.col("pull") > 0, "up").when(F.col("pull") < 0, "down")
+    order = Window.partitionBy("business_id", "side").orderBy(F.abs("pull").desc(), F.col("term").asc())
+    sided = pulls.withColumn("side", side).where(F.col("side").isNotNull())
+    return sided.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def business_sentiment_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Why each business's reviews read well or badly: the terms that move its sentiment scores most."""
+    model, _ = fit_sentiment(spark, data_dir)
+    top = strongest_pulls(business_term_pulls(model, current(spark, data_dir)), k)
+    names = tables.businesses(spark, data_dir).select("business_id", "name")
+    return top.join(names, "business_id").select("business_id", "name", "side", "rank", "term", "weight", "amount", "pull")
+
+
 def out_of_fold_scores(docs: DataFrame, phrases: list[str], folds: int = FOLDS) -> DataFrame:
     """Scores each document by a classifier fitted to the other folds only.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from plateful.operators.itemsets import containment_pairs, frequent_itemsets, single_item_rules, suggest_items
 from plateful.plans import baskets as B
@@ -110,3 +113,36 @@ def test_shard_files_read_in_splits_match_the_line_table(spark, sf001, scratch):
     finally:
         spark.conf.set(size, before)
     assert_same_rows(B.shard_file_rules(spark, scratch), sf001, B.SHARD_BASKET_RULES_SQL)
+
+
+def test_backtest_of_rules_matches_a_plain_one(spark, sf001, scratch):
+    lines = tables.basket_lines(spark, sf001).select("shard", "line").collect()
+    # The table has few shards at this scale, so its lines are dealt over twelve files.
+    dealt = [(f"part-{i % 12:02}.csv", r["line"]) for i, r in enumerate(lines)]
+    for shard in {s for s, _ in dealt}:
+        with open(f"{scratch}/{shard}", "w", newline="") as file:
+            file.write("\n".join(line for s, line in dealt if s == shard))
+    test_shards = {"part-04.csv", "part-09.csv"}
+    table = spark.createDataFrame(dealt, "shard string, line string")
+    train, test = (
+        [r["items"] for r in B.line_baskets(table.where(F.col("shard").isin(test_shards) == held)).collect()] for held in (False, True)
+    )
+    mined = frequent_itemsets(spark.createDataFrame([(b,) for b in train], "items array<string>"))
+    rules = [(set(r["antecedent"]), r["item"], r["confidence"], r["support_all"]) for r in single_item_rules(mined).collect()]
+    counts = Counter(item for b in train for item in b)
+    popular = sorted(counts, key=lambda item: (-counts[item], item))
+    expected = {}
+    for basket in test:
+        for item in basket if len(basket) > 1 else []:
+            given = set(basket) - {item}
+            best = {}
+            for antecedent, found, confidence, support in rules:
+                if antecedent <= given and found not in given:
+                    best[found] = max(best.get(found, (0, 0)), (confidence, support))
+            top = sorted(best, key=lambda i: (-best[i][0], -best[i][1], i))[:10]
+            row = expected.setdefault(len(given), [0, 0, 0, 0])
+            hits = (True, bool(top), item in top, item in [i for i in popular if i not in given][:10])
+            expected[len(given)] = [a + b for a, b in zip(row, hits)]
+    assert sum(row[2] for row in expected.values()) > 0
+    for found in (B.rule_backtest(table), B.shard_file_backtest(spark, scratch)):
+        assert {r[0]: list(r[1:]) for r in found.collect()} == expected

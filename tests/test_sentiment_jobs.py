@@ -140,3 +140,18 @@ def test_city_shares_agree_with_the_scored_reviews(spark, sf001):
     for mine, other in zip(sorted(found), sorted(plain)):
         assert (mine["n_scored"], mine["n_rated"]) == (other["n"], other["rated"])
         assert mine["positive_share"] == pytest.approx(other["share"]) and mine["mean_rating"] == (other["mean"] and pytest.approx(other["mean"]))
+
+
+def test_pulls_of_terms_add_up_to_the_margins(spark, sf0001):
+    model, _ = S.fit_sentiment(spark, sf0001)
+    reviews = R.current(spark, sf0001).where(F.col("business_id").isNotNull()).persist()
+    pulls = S.business_term_pulls(model, reviews).persist()
+    added = {r[0]: r[1] for r in pulls.groupBy("business_id").agg(F.sum("pull")).collect()}
+    margins = {r[0]: r[1] for r in S.score_reviews(model, reviews).groupBy("business_id").agg(F.sum("margin")).collect()}
+    assert added == pytest.approx({k: margins[k] for k in added}, abs=1e-6)
+    every = {}
+    for r in pulls.collect():
+        every.setdefault((r["business_id"], "up" if r["pull"] > 0 else "down"), []).append(abs(r["pull"]))
+    for r in S.strongest_pulls(pulls, 5).collect():
+        ranked = sorted(every[r["business_id"], r["side"]], reverse=True)
+        assert r["rank"] <= 5 and abs(r["pull"]) == pytest.approx(ranked[r["rank"] - 1])
