@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateful.functions.reviews import valid_rating
@@ -83,6 +83,23 @@ def _set_aside(records: DataFrame, path: str) -> None:
     records.write.mode("append").parquet(path)
 
 
+def unusable_reason() -> Column:
+    """Why an export record can't become a current review; null for those that can."""
+    return (
+        F.when(~F.col("is_complete"), "missing_fields")
+        .when(F.col("review_id").isNull(), "no_id")
+        .when(F.col("stars").isNull() | ~F.col("stars").between(1, 5), "bad_stars")
+        .when(F.col("date").isNull(), "bad_date")
+    )
+
+
+def added_reviews(usable: DataFrame, current_reviews: DataFrame) -> DataFrame:
+    """The latest version of each exported review without a current one."""
+    order = ["date", "text", "stars", "business_id", "user_id", "raw_stars", "useful", "funny", "cool"]
+    latest = usable.groupBy("review_id").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select("review_id", "latest.*").join(current_reviews, "review_id", "left_anti")
+
+
 def review_backfill(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:
@@ -98,23 +115,15 @@ def review_backfill(
     """
     table = ReviewTable(spark, table_dir or scratch_path(spark, "current-reviews"))
     table.merge(tables.reviews(spark, data_dir))
-    reason = (
-        F.when(~F.col("is_complete"), "missing_fields")
-        .when(F.col("review_id").isNull(), "no_id")
-        .when(F.col("stars").isNull() | ~F.col("stars").between(1, 5), "bad_stars")
-        .when(F.col("date").isNull(), "bad_date")
-    )
     checked_path = scratch_path(spark, "checked-exports")
-    parsed_exports(spark, data_dir).withColumn("reason", reason).write.parquet(checked_path)
+    parsed_exports(spark, data_dir).withColumn("reason", unusable_reason()).write.parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     unusable = checked.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", "raw_stars", "raw_date")
     _set_aside(unusable, quarantine_dir or scratch_path(spark, "unusable-exports"))
 
-    order = ["date", "text", "stars", "business_id", "user_id", "raw_stars", "useful", "funny", "cool"]
-    latest = checked.where(F.col("reason").isNull()).groupBy("review_id").agg(F.max(F.struct(*order)).alias("latest"))
     stored = table.reviews()
     added_path = scratch_path(spark, "added-reviews")
-    latest.select("review_id", "latest.*").join(stored, "review_id", "left_anti").write.parquet(added_path)
+    added_reviews(checked.where(F.col("reason").isNull()), stored).write.parquet(added_path)
     added = spark.read.parquet(added_path)
 
     rated = stored.select("business_id", valid_rating("stars").alias("stars"), F.lit(0).alias("new")).where(F.col("stars").isNotNull())

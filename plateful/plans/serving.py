@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from plateful.operators.best_matches import best_matches, unit_vector
 from plateful.operators.metrics import ranking_metrics
-from plateful.plans.recommender import BLOCKS, TOP_K, TRAIN_SHARE, build_ratings, fit_als, ranked_recommendations, with_split
+from plateful.plans.ingest import added_reviews, parsed_exports, unusable_reason
+from plateful.plans.recommender import BLOCKS, TOP_K, TRAIN_SHARE, Ratings, build_ratings, fit_als, ranked_recommendations, with_split
+from plateful.plans.reviews import current
 from plateful.runtime import scratch_path
 
 LIKED = (3.0, 4.0, 5.0)
@@ -62,7 +64,11 @@ def store_recommender(spark: SparkSession, data_dir: str, path: str, blocks: int
     ratings = build_ratings(spark, data_dir)
     with_split(ratings.rows).select("review_id", "user", "item", "rating", "bucket").write.parquet(f"{path}/ratings")
     stored = StoredRecommender(spark, path)
-    model = fit_als(stored.train, blocks=blocks)
+    _write_model(fit_als(stored.train, blocks=blocks), ratings, path)
+    return stored
+
+
+def _write_model(model: ALSModel, ratings: Ratings, path: str) -> None:
     model.save(f"{path}/model")
     for name, factors, known in (
         ("user_factors", model.userFactors, ratings.users.toDF("number", "name", "source_id")),
@@ -70,7 +76,6 @@ def store_recommender(spark: SparkSession, data_dir: str, path: str, blocks: int
     ):
         table = factors.toDF("number", "factors").join(known, "number").select("number", "source_id", "name", "factors")
         table.write.parquet(f"{path}/{name}")
-    return stored
 
 
 def _stored(spark: SparkSession, data_dir: str, model_dir: str | None, blocks: int = BLOCKS) -> StoredRecommender:
@@ -102,6 +107,37 @@ def similar_restaurants(
     )
 
 
+def recommender_refresh(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None, blocks: int = BLOCKS
+) -> DataFrame:
+    """Refits the stored recommender with newly exported reviews and keeps the better model.
+
+    Both models predict the stored test ratings that the stored one can score.  The one with
+    the smaller error, the stored one on a tie, is written with its ratings to ``out_dir`` (by
+    default a new folder under the checkpoint folder), which later jobs take as ``model_dir``.
+    """
+    stored = _stored(spark, data_dir, model_dir, blocks)
+    out_dir = out_dir or scratch_path(spark, "refreshed-recommender")
+    ratings = build_ratings(spark, data_dir)
+    usable = parsed_exports(spark, data_dir).where(unusable_reason().isNull())
+    new = added_reviews(usable, current(spark, data_dir).select("review_id")).join(ratings.items, "business_id").join(ratings.users, "user_id")
+    new = new.select("review_id", "user", "item", F.col("stars").cast("double").alias("rating"), F.lit(0).alias("bucket")).persist()
+    n_new, n_train = new.count(), stored.train.count()
+    refitted = fit_als(stored.train.unionByName(new), blocks=blocks) if n_new else stored.model
+
+    error = F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))
+    scored = stored.model.transform(stored.test).persist()
+    n_scored, before = scored.agg(F.count("*"), error).first()
+    after = refitted.transform(scored.drop("prediction")).agg(error).first()[0]
+    better = before is not None and n_new > 0 and after < before
+    (stored.ratings.unionByName(new) if better else stored.ratings).write.parquet(f"{out_dir}/ratings")
+    _write_model(refitted if better else stored.model, ratings, out_dir)
+    return spark.createDataFrame(
+        [("stored", n_train, n_scored, before, not better), ("refitted", n_train + n_new, n_scored, after, better)],
+        "model string, n_train long, n_scored long, rmse double, chosen boolean",
+    )
+
+
 def _most_active(train: DataFrame, subject: str, n: int) -> DataFrame:
     counts = train.groupBy(subject).agg(F.count("*").alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col(subject).asc()).limit(n).select(subject)

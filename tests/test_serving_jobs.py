@@ -115,3 +115,18 @@ def test_a_stored_model_is_not_overwritten(spark, sf001, stored):
     with pytest.raises(Exception, match="(?i)exists"):
         serving.store_recommender(spark, sf001, stored.path)
     assert stored.ratings.where(F.col("bucket").isNull()).count() == 0
+
+
+def test_refresh_keeps_the_better_model(spark, sf0001, scratch):
+    rows = {r["model"]: r for r in serving.recommender_refresh(spark, sf0001, out_dir=f"{scratch}/model").collect()}
+    held_out = recommender.als_holdout_predictions(spark, sf0001).collect()
+    rmse = (sum((r["rating"] - r["prediction"]) ** 2 for r in held_out) / len(held_out)) ** 0.5
+    assert rows["stored"]["rmse"] == pytest.approx(rmse, abs=1e-4)
+    assert {r["n_scored"] for r in rows.values()} == {len(held_out)}
+    assert rows["refitted"]["n_train"] > rows["stored"]["n_train"]
+    best = min(rows.values(), key=lambda r: r["rmse"])
+    assert best["chosen"] and sum(r["chosen"] for r in rows.values()) == 1
+    kept = serving.StoredRecommender(spark, f"{scratch}/model")
+    assert kept.train.count() == best["n_train"]
+    assert kept.model.transform(kept.train).count() == best["n_train"]
+    assert kept.items.count() == kept.train.select("item").distinct().count()
