@@ -3,9 +3,10 @@
 A basket table has one row per basket and an ``items`` column holding its
 distinct items sorted by code point.  Support is always a number of baskets.
 
-* Frequent itemsets come from Spark ML's parallel FP-growth, whose relative
-  support threshold is set half a basket below the wanted count so that
-  floating-point rounding can never lift it to the next integer.
+* Frequent itemsets grow by one item at a time.  Each set keeps, for the baskets
+  holding it, only the more frequent items they hold besides, and equal rests are
+  merged.  So common items have short rests, and no task needs all baskets of an
+  item or a structure as deep as a basket is long.
 * Rules use every non-empty proper subset of each frequent set as an
   antecedent (multi-item consequents included), found by enumerating subset
   bit masks of the sorted set, one row each, and equi-joining on the sorted
@@ -15,10 +16,14 @@ distinct items sorted by code point.  Support is always a number of baskets.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateful.operators.dense_ids import number_rows
+from plateful.runtime import checkpoint_dir
+
 # Subsets are enumerated by bit masks, in runs of so many bits.
 _RUN_BITS = 12
 # Holders of an item go to one task unless they are more than one in so many occurrences.
@@ -52,26 +57,51 @@ def frequent_itemsets(
     items; empty baskets are ignored.  The result is persisted, so a job that
     reads it several times mines once.
     """
-    spark = baskets.sparkSession
-    data = baskets.select(F.col(items_col).alias("items")).where(F.size("items") > 0)
-    empty = spark.createDataFrame([], "items array<string>, size int, n_baskets bigint")
-    if min_count is None:
-        min_count = auto_min_count(data)
-        if min_count is None:
-            return empty
-    n = data.count()
-    if n == 0 or min_count > n:
-        return empty
-    min_count = max(int(min_count), 1)
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
+    checkpoint_dir(baskets.sparkSession)
+    unique = F.size(F.array_distinct("items")) == F.size("items")
+    data = baskets.select(F.col(items_col).alias("items")).where(
+        F.when(unique, F.size("items") > 0).when(~unique, F.raise_error(F.lit("Items in a basket must be unique")).cast("boolean"))
+    )
     if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(data)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").cast("long").alias("n_baskets"),
-    ).persist()
+        data = data.repartition(num_partitions)
+    contents = data.groupBy("items").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = contents.select(F.explode("items").alias("item"), "n").where("item IS NOT NULL").groupBy("item").agg(F.sum("n").alias("n_baskets"))
+    if min_count is None:
+        min_count = max(counts.agg(F.min("n_baskets")).first()[0] or 0, 2)
+    enough = F.col("n_baskets") >= max(int(min_count), 1)
+
+    # Items are numbered from the rarest to the most common.
+    places = number_rows(counts.where(enough), [F.col("n_baskets").asc(), F.col("item").asc()], "place")
+    held = (
+        contents.withColumn("basket", F.monotonically_increasing_id()).select("basket", "n", F.explode("items").alias("item"))
+        .join(places.select("item", "place"), "item")
+        .groupBy("basket", "n").agg(F.sort_array(F.collect_list("place")).alias("rest"))
+    )
+    rests = _extended(held.withColumn("set", F.array().cast("array<int>")))
+    found = []
+    while not rests.isEmpty():
+        larger = rests.select("set", F.explode("rest").alias("place"), "n").groupBy("set", "place").agg(F.sum("n").alias("n_baskets"))
+        larger = larger.where(enough).checkpoint()
+        found.append(larger.select(F.concat("set", F.array("place")).alias("set"), "n_baskets"))
+        kept = larger.groupBy("set").agg(F.collect_list("place").alias("kept"))
+        rests = _extended(rests.join(kept, "set").select("set", F.array_intersect("rest", "kept").alias("rest"), "n"))
+
+    itemsets = places.select(F.array("item").alias("items"), "n_baskets")
+    if found:
+        sets = reduce(DataFrame.union, found)
+        named = sets.select("set", "n_baskets", F.explode("set").alias("place")).join(places.select("item", "place"), "place")
+        itemsets = itemsets.union(
+            named.groupBy("set", "n_baskets").agg(F.array_sort(F.collect_list("item")).alias("items")).select("items", "n_baskets")
+        )
+    return itemsets.select("items", F.size("items").alias("size"), "n_baskets").persist()
+
+
+def _extended(rests: DataFrame) -> DataFrame:
+    """Each ``set`` with each item of its ``rest`` added, and what follows that item as the new rest."""
+    longer = rests.select("set", "rest", "n", F.posexplode("rest").alias("at", "place")).where(F.col("at") < F.size("rest") - 1)
+    return longer.select(
+        F.concat("set", F.array("place")).alias("set"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n"
+    ).groupBy("set", "rest").agg(F.sum("n").alias("n")).checkpoint()
 
 
 def subset_pairs(itemsets: DataFrame) -> DataFrame:

@@ -146,3 +146,26 @@ def test_backtest_of_rules_matches_a_plain_one(spark, sf001, scratch):
     assert sum(row[2] for row in expected.values()) > 0
     for found in (B.rule_backtest(table), B.shard_file_backtest(spark, scratch)):
         assert {r[0]: list(r[1:]) for r in found.collect()} == expected
+
+
+# Made-up items: one basket holds all of them, and each neighbouring pair is a basket too.
+LONG = [f"i{j:03}" for j in range(800)]
+PAIRS = [LONG[j:j + 2] for j in range(0, len(LONG), 2)]
+
+
+@pytest.mark.parametrize(
+    "job,n_rows", [(B.basket_rules, 800)], ids=lambda x: getattr(x, "__name__", "")
+)
+def test_liked_restaurants_with_a_very_long_basket(spark, scratch, job, n_rows):
+    """The last user likes one restaurant of a pair, so the other one is suggested."""
+    from datetime import datetime
+
+    at = datetime(2020, 1, 1)
+    spark.createDataFrame(
+        [(i, i, "Toronto", "Restaurants") for i in LONG], "business_id string, name string, city string, categories string"
+    ).write.parquet(f"{scratch}/businesses.parquet")
+    liked = [(f"u{u}", i) for u, b in enumerate([LONG, *PAIRS, LONG[:1]]) for i in b]
+    spark.createDataFrame(
+        [(f"r{n}", u, i, "5", at, "t", 0, 0, 0, at) for n, (u, i) in enumerate(liked)], tables.REVIEW_SCHEMA
+    ).write.parquet(f"{scratch}/reviews.parquet")
+    assert job(spark, scratch).count() == n_rows
