@@ -153,6 +153,17 @@ LONG = [f"i{j:03}" for j in range(800)]
 PAIRS = [LONG[j:j + 2] for j in range(0, len(LONG), 2)]
 
 
+@pytest.mark.parametrize(
+    "job,n_rows",
+    [(B.shard_basket_rules, 800)],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_shards_with_a_very_long_basket(spark, scratch, job, n_rows):
+    lines = [("a.csv", i, ",".join(b)) for i, b in enumerate([LONG, *PAIRS])]
+    spark.createDataFrame(lines, "shard string, line_no long, line string").write.parquet(f"{scratch}/basket_lines.parquet")
+    assert job(spark, scratch).count() == n_rows
+
+
 @pytest.mark.parametrize(
     "job,n_rows", [(B.basket_rules, 800)], ids=lambda x: getattr(x, "__name__", "")
 )
