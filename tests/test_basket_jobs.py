@@ -155,7 +155,7 @@ PAIRS = [LONG[j:j + 2] for j in range(0, len(LONG), 2)]
 
 @pytest.mark.parametrize(
     "job,n_rows",
-    [(B.shard_basket_rules, 800), (B.frequent_itemsets, 1200), (B.itemset_subset_pairs, 800)],
+    [(B.shard_basket_rules, 800), (B.frequent_itemsets, 1200), (B.itemset_subset_pairs, 800), (B.rules_for_item, 1)],
     ids=lambda x: getattr(x, "__name__", ""),
 )
 def test_shards_with_a_very_long_basket(spark, scratch, job, n_rows):
