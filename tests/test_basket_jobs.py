@@ -155,7 +155,7 @@ PAIRS = [LONG[j:j + 2] for j in range(0, len(LONG), 2)]
 
 @pytest.mark.parametrize(
     "job,n_rows",
-    [(B.shard_basket_rules, 800), (B.frequent_itemsets, 1200), (B.itemset_subset_pairs, 800), (B.rules_for_item, 1)],
+    [(B.frequent_itemsets, 1200), (B.itemset_subset_pairs, 800), (B.shard_basket_rules, 800), (B.rules_for_item, 1)],
     ids=lambda x: getattr(x, "__name__", ""),
 )
 def test_shards_with_a_very_long_basket(spark, scratch, job, n_rows):
@@ -165,7 +165,7 @@ def test_shards_with_a_very_long_basket(spark, scratch, job, n_rows):
 
 
 @pytest.mark.parametrize(
-    "job,n_rows", [(B.basket_rules, 800)], ids=lambda x: getattr(x, "__name__", "")
+    "job,n_rows", [(B.basket_rules, 800), (B.basket_rule_lift, 800)], ids=lambda x: getattr(x, "__name__", "")
 )
 def test_liked_restaurants_with_a_very_long_basket(spark, scratch, job, n_rows):
     """The last user likes one restaurant of a pair, so the other one is suggested."""
