@@ -165,7 +165,7 @@ def test_shards_with_a_very_long_basket(spark, scratch, job, n_rows):
 
 
 @pytest.mark.parametrize(
-    "job,n_rows", [(B.basket_rules, 800), (B.basket_rule_lift, 800)], ids=lambda x: getattr(x, "__name__", "")
+    "job,n_rows", [(B.basket_rules, 800), (B.basket_rule_lift, 800), (B.basket_recommendations, 1)], ids=lambda x: getattr(x, "__name__", "")
 )
 def test_liked_restaurants_with_a_very_long_basket(spark, scratch, job, n_rows):
     """The last user likes one restaurant of a pair, so the other one is suggested."""
