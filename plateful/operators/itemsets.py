@@ -12,6 +12,8 @@ distinct items sorted by code point.  Support is always a number of baskets.
   bit masks of the sorted set, one row each, and equi-joining on the sorted
   child array.
   No pairwise comparison of itemsets is made.
+* Suggestions look for a basket's antecedents by growing them item by item too, and
+  join only as many rules of each as the basket can need.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from plateful.runtime import checkpoint_dir
 _RUN_BITS = 12
 # Holders of an item go to one task unless they are more than one in so many occurrences.
 _HOT_SHARE = 512
+# An antecedent's rules are joined to baskets in runs of so many, by parts of so many baskets that hold it.
+_RULE_RUN = 16
+_HOLDERS = 10_000
 
 
 def item_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
@@ -222,30 +227,91 @@ def containment_support(baskets: DataFrame, items_col: str = "items") -> DataFra
 
 
 def single_item_rules(itemsets: DataFrame) -> DataFrame:
-    """Rules that suggest one item: ``antecedent``, ``item``, ``support_all`` and ``confidence`` in percent.
+    """Rules that suggest one item: ``antecedent``, ``item``, ``support_all``, ``support_antecedent`` and
+    ``confidence`` in percent.
 
     Of an antecedent's rules with an item among their consequents, the one with nothing
     else there has the greatest support and confidence, so these stand for all of them.
     """
     suggested = itemsets.where(F.size("items") >= 2).select("items", "n_baskets", F.explode("items").alias("item"))
-    counts = itemsets.select(F.col("items").alias("antecedent"), F.col("n_baskets").alias("n"))
+    counts = itemsets.select(F.col("items").alias("antecedent"), F.col("n_baskets").alias("support_antecedent"))
     return suggested.withColumn("antecedent", F.array_remove("items", F.col("item"))).join(counts, "antecedent").select(
-        "antecedent", "item", F.col("n_baskets").alias("support_all"), (F.lit(100.0) * F.col("n_baskets") / F.col("n")).alias("confidence")
+        "antecedent", "item", F.col("n_baskets").alias("support_all"), "support_antecedent",
+        (F.lit(100.0) * F.col("n_baskets") / F.col("support_antecedent")).alias("confidence"),
     )
 
 
+def held_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each basket with each of the sets whose items it all holds.
+
+    ``baskets`` has ``basket``, a key, and ``held``; ``sets`` has ``items`` and ``n_baskets``, and with a set
+    all its subsets.  Returns ``basket``, ``n_held``, ``path`` and the other columns of ``sets``; a path
+    stands for the set's items, as numbers from the rarest to the most common.
+
+    A basket's sets grow by one item at a time, and only by items that follow in some larger set.
+    """
+    order = [F.col("n_baskets").asc(), F.col("item").asc()]
+    places = number_rows(sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "n_baskets"), order, "place")
+    places = places.select("item", "place").persist()
+    others = [c for c in sets.columns if c != "items"]
+    paths = (
+        sets.select("*", F.explode("items").alias("item")).join(places, "item")
+        .groupBy("items", *others).agg(F.sort_array(F.collect_list("place")).alias("path")).drop("items").persist()
+    )
+    following = (
+        paths.where(F.size("path") > 1).select(F.expr("slice(path, 1, size(path) - 1)").alias("path"), F.element_at("path", -1).alias("place"))
+        .groupBy("path").agg(F.collect_list("place").alias("following"))
+    )
+    paths = paths.join(following, "path", "left").persist()
+    rests = (
+        baskets.select("basket", F.size("held").alias("n_held"), F.explode("held").alias("item")).join(places, "item")
+        .groupBy("basket", "n_held").agg(F.sort_array(F.collect_list("place")).alias("rest"))
+        .withColumn("path", F.array().cast("array<int>"))
+    )
+    found = []
+    for size in range(1, (paths.agg(F.max(F.size("path"))).first()[0] or 1) + 1):
+        longer = rests.select("basket", "n_held", "path", "rest", F.posexplode("rest").alias("at", "place")).select(
+            "basket", "n_held", F.concat("path", F.array("place")).alias("path"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+        )
+        level = longer.join(paths.where(F.size("path") == size), "path").checkpoint()
+        found.append(level.select("basket", "n_held", "path", *others))
+        rests = level.select("basket", "n_held", "path", F.array_intersect("rest", "following").alias("rest")).where(F.size("rest") > 0)
+    return reduce(DataFrame.union, found)
+
+
 def suggest_items(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """The k items that rules suggest most strongly to each distinct basket content and that it lacks.
 
     ``baskets`` has ``items``; ``rules`` comes from ``single_item_rules``.  Returns ``items``,
     ``rank`` from 1, ``item``, ``confidence`` and ``support``.  Suggestions are ordered by
     confidence, then support, then item.
+
+    A basket of n items holds at most n - a of the items that an antecedent of a items suggests.
+    So its k suggestions are among the k + n - a strongest rules of each antecedent, and no others are joined.
     """
-    contents = baskets.select(F.col("items").alias("held")).distinct()
-    applying = containment_pairs(rules.select(F.col("antecedent").alias("items")).distinct(), contents)
-    lacking = applying.join(rules.withColumnRenamed("antecedent", "items"), "items").where(~F.array_contains("held", F.col("item")))
-    best = lacking.groupBy("held", "item").agg(F.max(F.struct("confidence", "support_all")).alias("best"))
-    order = Window.partitionBy("held").orderBy(F.col("best.confidence").desc(), F.col("best.support_all").desc(), F.col("item").asc())
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    contents = baskets.select(F.col("items").alias("held")).distinct().withColumn("basket", F.monotonically_increasing_id()).checkpoint()
+    antecedents = rules.groupBy(F.col("antecedent").alias("items")).agg(
+        F.max("support_antecedent").alias("n_baskets"), F.count(F.lit(1)).alias("n_rules")
+    ).withColumn("rule_set", F.monotonically_increasing_id()).checkpoint()
+    strongest = Window.partitionBy("rule_set").orderBy(F.col("support_all").desc(), F.col("item").asc())
+    # Rules of an antecedent are joined by runs, and apart for parts of the baskets if many hold it.
+    ranked = rules.join(antecedents.withColumnRenamed("items", "antecedent"), "antecedent").select(
+        "rule_set", "n_baskets", "item", F.struct("confidence", "support_all").alias("rule"),
+        F.floor((F.row_number().over(strongest) - 1) / _RULE_RUN).alias("run"),
+    ).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), _parts() - 1)))
+    needed = F.least(F.col("n_rules"), k + F.col("n_held") - F.size("path"))
+    applying = held_sets(contents, antecedents).select(
+        "basket", "rule_set", F.pmod("basket", _parts()).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((needed - 1) / _RULE_RUN))).alias("run"),
+    )
+    best = applying.join(ranked, ["rule_set", "part", "run"]).groupBy("basket", "item").agg(F.max("rule").alias("best"))
+    lacking = best.join(contents.select("basket", F.explode("held").alias("item")), ["basket", "item"], "left_anti")
+    order = Window.partitionBy("basket").orderBy(F.col("best.confidence").desc(), F.col("best.support_all").desc(), F.col("item").asc())
+    top = lacking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.join(contents, "basket").select(
         F.col("held").alias("items"), "rank", "item", "best.confidence", F.col("best.support_all").alias("support")
     )
+
+
+def _parts() -> Column:
+    return F.floor(F.col("n_baskets") / _HOLDERS) + 1

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plateful.operators import itemsets
 from plateful.operators.itemsets import containment_pairs, frequent_itemsets, single_item_rules, suggest_items
 from plateful.plans import baskets as B
 from plateful.sources import tables
@@ -96,6 +97,27 @@ def test_suggestions_by_hand(spark):
     assert found == {(("a",), 1): ("b", 50.0, 3), (("a", "b"), 1): ("c", 33.3, 2), (("a", "c"), 1): ("b", 50.0, 3)}
 
 
+def test_suggestions_from_runs_and_parts_match_plain_ones(spark, monkeypatch):
+    """Rules are joined by runs of two and by parts of three baskets, and one basket holds most items."""
+    monkeypatch.setattr(itemsets, "_RULE_RUN", 2)
+    monkeypatch.setattr(itemsets, "_HOLDERS", 3)
+    names = "abcdefghij"
+    baskets = [sorted({names[i * j % 10] for j in range(1, 2 + i % 4)} | {"a"}) for i in range(30)] + [list(names[1:9])]
+    table = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    rules = single_item_rules(frequent_itemsets(table, 2)).persist()
+    plain = [(set(r["antecedent"]), r["item"], (r["confidence"], r["support_all"])) for r in rules.collect()]
+    wanted = set()
+    for held in {tuple(b) for b in baskets}:
+        best = {}
+        for antecedent, item, strength in plain:
+            if antecedent <= set(held) and item not in held:
+                best[item] = max(best.get(item, strength), strength)
+        order = sorted(best, key=lambda i: (-best[i][0], -best[i][1], i))[:2]
+        wanted |= {(held, rank, item, *best[item]) for rank, item in enumerate(order, 1)}
+    found = suggest_items(table, rules, 2).collect()
+    assert len(found) == len(wanted) and {(tuple(r[0]), *r[1:]) for r in found} == wanted
+
+
 def test_shard_files_read_in_splits_match_the_line_table(spark, sf001, scratch):
     """The lines of each shard as a text file, cut into splits of 500 bytes."""
     lines = tables.basket_lines(spark, sf001).orderBy("shard", "line_no").collect()
