@@ -304,7 +304,10 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
         "basket", "rule_set", F.pmod("basket", _parts()).alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((needed - 1) / _RULE_RUN))).alias("run"),
     )
-    best = applying.join(ranked, ["rule_set", "part", "run"]).groupBy("basket", "item").agg(F.max("rule").alias("best"))
+    # A small row here meets a whole run of rules, so the tasks stay as many as set, however small their input.
+    keys = ["rule_set", "part", "run"]
+    applying = applying.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    best = applying.join(ranked, keys).groupBy("basket", "item").agg(F.max("rule").alias("best"))
     lacking = best.join(contents.select("basket", F.explode("held").alias("item")), ["basket", "item"], "left_anti")
     order = Window.partitionBy("basket").orderBy(F.col("best.confidence").desc(), F.col("best.support_all").desc(), F.col("item").asc())
     top = lacking.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -170,6 +170,14 @@ def test_backtest_of_rules_matches_a_plain_one(spark, sf001, scratch):
         assert {r[0]: list(r[1:]) for r in found.collect()} == expected
 
 
+def test_backtest_with_an_item_in_every_basket(spark):
+    """Made-up baskets: each holds the common item and one of 400 others, so every other item is suggested to all."""
+    lines = [(f"s{i % 5}", f"all, i{i // 10}") for i in range(4000)]
+    found = B.rule_backtest(spark.createDataFrame(lines, "shard string, line string")).collect()
+    # The common item is always found, and of the others only the ten that are suggested to everyone, with two cases each.
+    assert [tuple(r) for r in found] == [(1, 1600, 1600, 820, 820)]
+
+
 # Made-up items: one basket holds all of them, and each neighbouring pair is a basket too.
 LONG = [f"i{j:03}" for j in range(800)]
 PAIRS = [LONG[j:j + 2] for j in range(0, len(LONG), 2)]
