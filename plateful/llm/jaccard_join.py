@@ -3,16 +3,18 @@
 The join is a grouped prefix join.  Every document becomes the set of its word
 shingles, sorted from rare to frequent.  Two sets can only be similar enough if
 the short prefixes of that order share a shingle, so only prefixes are
-shuffled.  Documents whose prefix, size and whole set agree form one group,
+compared, and of those only shingles that several documents hold, one of them
+near enough to its start, are shuffled as rows.  Documents whose prefix, size and whole set agree form one group,
 which takes part once.  Pairs of groups that share a prefix shingle are
 filtered by exact bounds (sizes, positions, set signatures), expanded, and
 verified on the whole sets.
 
 A group of m near copies has m*m links, which nobody needs to see.  Two steps
-avoid them: each shared shingle first links its documents to two of them only;
-the documents that this connects then count as one cluster, and afterwards only
-pairs from different clusters are formed.  The clusters lose no link between
-texts that were not connected already, so the components are exact.
+avoid them: a shingle of many documents first pairs them with two of them only,
+and of its likely partners each document is compared with one.  The documents
+that this connects then count as one cluster, and afterwards only pairs from
+different clusters are compared.  The clusters lose no link between texts that
+were not connected already, so the components are exact.
 
 Rarity comes from counters that shingles share.  It orders the work and has no
 influence on the result.
@@ -42,6 +44,10 @@ SLICE_ROWS = 1000
 _MEMBER_BYTES = 5
 _SIGNATURE = [f"s{i}" for i in range(4)]
 _LEAST_BITS = 256
+# A token is a shingle's hash of 40 bits: the number of a block, and the rest.
+_BLOCK_BITS, _REST_BITS = 12, 28
+# A shingle of so many documents pairs all of them at once.
+_FEW = 8
 
 
 def _shingle_rows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,40 +105,101 @@ def _sets(docs: DataFrame, size: int, levels) -> DataFrame:
     return docs.mapInArrow(summarize, "doc_id long, n long, f long, g long")
 
 
-def _postings(docs: DataFrame, size: int, percent: int, levels, chosen, shared=None) -> DataFrame:
-    """A row for each prefix shingle of the chosen documents, with the set's size and the shingle's position.
+def _prefixes(batch: pa.RecordBatch, size: int, percent: int, levels, chosen) -> tuple[np.ndarray, ...]:
+    """Token, document, set size and position of each prefix shingle of the chosen documents."""
+    ids = batch.column(0).to_numpy()
+    keep = passes(chosen.value, ids)
+    found = list(_ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value))
+    sizes = np.array([len(s) for s in found], np.int64)
+    cut = np.array([_prefix_size(len(s), percent) for s in found], np.int64)
+    position = np.arange(cut.sum()) - np.repeat(np.cumsum(cut) - cut, cut)
+    # Short tokens take less room; those that then agree by chance only add pairs to verify.
+    shingle = np.concatenate([s[:k] for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64)
+    token = (mix(shingle) >> np.uint64(64 - _BLOCK_BITS - _REST_BITS)).astype(np.int64)
+    return token, np.repeat(ids[keep], cut), np.repeat(sizes, cut), position
 
-    With ``shared``, a membership filter of tokens, only those that pass it.
+
+def _packed(marked: np.ndarray) -> pa.RecordBatch:
+    """Sorted marked tokens as a row for each block, their bytes in planes, which compress better."""
+    blocks, first = np.unique(marked >> (_REST_BITS + 1), return_index=True)
+    rest = (marked & ((2 << _REST_BITS) - 1)).astype(np.uint32)
+    rows = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in np.split(rest, first[1:])] if len(rest) else []
+    return pa.record_batch({"block": blocks, "tokens": pa.array(rows, pa.binary())})
+
+
+def _ends_of_runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of the sorted marked tokens is the first, and the last, of its token."""
+    change = np.diff(marked >> 1) != 0
+    edge = np.ones(min(1, len(marked)), bool)
+    return np.concatenate([edge, change]), np.concatenate([change, edge])
+
+
+def _shared_tokens(docs: DataFrame, size: int, percent: int, levels, chosen) -> DataFrame:
+    """The tokens through which two of the chosen documents can be similar enough.
+
+    Several documents have such a token in their prefixes, and the smallest of
+    two similar sets has it near its start.  That mark is the lowest bit of a
+    packed token.
     """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for piece in _slices([batch]):
+                token, _, sizes, position = _prefixes(piece, size, percent, levels, chosen)
+                parts.append((token << 1) | (position * (100 + percent) <= sizes * (100 - percent)))
+            marked = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
+            first, last = _ends_of_runs(marked)
+            yield _packed(marked[first | last])
+
+    def shared(block: int, packed: list[bytes]) -> pa.RecordBatch:
+        rest = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view(np.uint32).ravel() for x in packed]
+        marked = np.sort(np.concatenate(rest)).astype(np.int64)
+        first, last = _ends_of_runs(marked)
+        found = marked[last & ~first & (marked & 1 == 1)] >> 1
+        return pa.record_batch({"token": found | (block << _REST_BITS)})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, packed = -1, []
+        for batch in batches:
+            for block, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if block != current and packed:
+                    yield shared(current, packed)
+                    packed = []
+                current = block
+                packed.append(tokens)
+        if packed:
+            yield shared(current, packed)
+
+    blocks = docs.mapInArrow(pack, "block long, tokens binary").repartition("block").sortWithinPartitions("block")
+    return blocks.mapInArrow(merge, "token long")
+
+
+def _postings(docs: DataFrame, size: int, percent: int, levels, chosen, shared) -> DataFrame:
+    """A row for each prefix shingle of the chosen documents that passes ``shared``, a membership
+    filter of tokens, with the set's size and the shingle's position."""
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            ids = batch.column(0).to_numpy()
-            keep = passes(chosen.value, ids)
-            ids, found = ids[keep], [s for s in _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value)]
-            sizes = np.array([len(s) for s in found], np.int64)
-            cut = np.array([_prefix_size(len(s), percent) for s in found], np.int64)
-            position = np.arange(cut.sum()) - np.repeat(np.cumsum(cut) - cut, cut)
-            # Shorter tokens take less room; those that then agree by chance only add pairs to verify.
-            token = np.concatenate([s[:k] >> 16 for s, k in zip(found, cut)]) if cut.sum() else np.zeros(0, np.int64)
-            node, place = np.repeat(ids, cut), (np.repeat(sizes, cut) << 32) | position
-            held = slice(None) if shared is None else passes(shared.value, token)
-            yield pa.record_batch({"token": token[held], "node": node[held], "place": place[held]})
+            token, node, sizes, position = _prefixes(batch, size, percent, levels, chosen)
+            held = passes(shared.value, token)
+            yield pa.record_batch({"token": token[held], "node": node[held], "place": ((sizes << 32) | position)[held]})
 
     return docs.mapInArrow(post, "token long, node long, place long")
 
 
-def _members_of(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
-    """The chosen documents' whole sets, packed."""
+def _members_of(docs: DataFrame, size: int, levels, chosen, heads) -> DataFrame:
+    """The chosen documents' whole sets, packed, and whether ``heads`` has the document too."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             keep = passes(chosen.value, batch.column(0).to_numpy())
             sets = _ordered_sets(batch.column(1).filter(pa.array(keep)), size, levels.value)
             packed = [mix(s).view(np.uint8).reshape(-1, 8)[:, :_MEMBER_BYTES].tobytes() for s in sets]
-            yield pa.record_batch({"node": batch.column(0).filter(pa.array(keep)), "members": pa.array(packed, pa.binary())})
+            node = batch.column(0).filter(pa.array(keep))
+            yield pa.record_batch({"node": node, "members": pa.array(packed, pa.binary()), "head": pa.array(passes(heads.value, node.to_numpy()))})
 
-    return docs.mapInArrow(pack, "node long, members binary")
+    return docs.mapInArrow(pack, "node long, members binary, head boolean")
 
 
 def _signatures(docs: DataFrame, size: int, levels, chosen) -> DataFrame:
@@ -197,14 +264,11 @@ def _near(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", F.col("m") + F.col("n"), "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough.
-
-    Signatures rule out most of the others first; only the sets of what is left are shuffled.
-    """
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough; only the sets of these pairs are shuffled."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             linked = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
                 x, y = _members(x), _members(y)
@@ -212,16 +276,26 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
                 linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield pa.record_batch({"a": batch.column(0), "b": batch.column(1)}).filter(pa.array(linked))
 
-    pairs = _near(pairs, signatures, percent).persist(StorageLevel.DISK_ONLY)
-    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(pairs.select(F.explode(F.array("a", "b")))))
-    sets = _members_of(docs, size, levels, wanted).persist(StorageLevel.DISK_ONLY)
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    share = docs.sparkSession.sparkContext.broadcast
+    heads = share(membership_filter(pairs.select("a")))
+    wanted = share(membership_filter(pairs.select(F.explode(F.array("a", "b")))))
+    sets = _members_of(docs, size, levels, wanted, heads).persist(StorageLevel.DISK_ONLY)
+    both = (
+        pairs.join(sets.where("head").select(F.col("node").alias("a"), F.col("members").alias("x")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("members").alias("y")), "b").select("a", "b", "x", "y")
+    )
     links = both.mapInArrow(compare, "a long, b long").checkpoint()
-    for table in (pairs, sets):
-        table.unpersist()
+    sets.unpersist()
     return links
 
 
+def _across(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The pairs whose documents are not in one cluster."""
+    for node in ("a", "b"):
+        pairs = pairs.join(clusters.toDF(node, f"of_{node}"), node, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT, count_slots: int = COUNT_SLOTS,
@@ -256,44 +330,54 @@ def near_duplicates(
     chosen = spark.sparkContext.broadcast(membership_filter(groups.select("node")))
     known = texts.where("doc_id is not null")
 
-    # Shingles that several groups have in their prefixes; each gets two groups that speak for it.
-    every = _postings(known, shingle_words, min_percent, levels, chosen)
-    several = every.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token").persist(StorageLevel.DISK_ONLY)
+    # Shingles that several groups have in their prefixes.
+    several = _shared_tokens(known, shingle_words, min_percent, levels, chosen).persist(StorageLevel.DISK_ONLY)
     shared = spark.sparkContext.broadcast(membership_filter(several, bits_for(several.count())))
     postings = _postings(known, shingle_words, min_percent, levels, chosen, shared).join(several, "token").persist(StorageLevel.DISK_ONLY)
-    drawn = F.struct(F.xxhash64("node", "token").alias("h"), "node", "place")
-    speakers = postings.groupBy("token").agg(F.array(F.min(drawn), F.max(drawn)).alias("speakers"))
-    voiced = postings.join(speakers, "token").withColumn("first", F.explode("speakers"))
-
-    # Links through those speakers make clusters.
     holders = spark.sparkContext.broadcast(membership_filter(postings.select("node").distinct()))
     several.unpersist()
     signatures = _signatures(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
+
+    # Each is paired with the groups that speak for the shingle: all if they are few, else two.
+    drawn = F.struct(F.xxhash64("node", "token").alias("h"), "node")
+    tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(drawn)["node"].alias("x"), F.max(drawn)["node"].alias("y"))
+    speakers = postings.join(tokens, "token").where((F.col("n") <= _FEW) | F.col("node").isin(F.col("x"), F.col("y")))
     spoken = (
-        voiced.select(F.struct("node", "place").alias("p"), F.struct("first.node", "first.place").alias("q"))
+        postings.alias("p").join(speakers.select("token", "node", "place").alias("q"), F.col("p.token") == F.col("q.token"))
         .where(F.col("p.node") != F.col("q.node")).where(_may_link("p", "q", min_percent))
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    links = _verified(spoken, signatures, known, shingle_words, levels, min_percent)
-    clusters = components(links)
+    near = _near(spoken, signatures, min_percent).checkpoint()
+
+    # Links of each group to its first likely partner make clusters.
+    first = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    clusters = components(_verified(first, known, shingle_words, levels, min_percent))
 
     # What is left: pairs of groups from different clusters.
-    labelled = postings.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node")).drop("component")
+    busy = tokens.where(F.col("n") > _FEW).select("token")
+    labelled = (
+        postings.join(busy, "token", "left_semi").join(clusters, "node", "left")
+        .withColumn("cluster", F.coalesce("component", "node")).drop("component").checkpoint()
+    )
     mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
-    labelled = labelled.join(mixed, "token", "left_semi").join(signatures.select("node", *_SIGNATURE), "node").persist(StorageLevel.DISK_ONLY)
+    signed = labelled.join(mixed, "token", "left_semi").join(signatures.select("node", *_SIGNATURE), "node").persist(StorageLevel.DISK_ONLY)
     differing = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in _SIGNATURE), F.lit(0))
     sizes = F.shiftright("p.place", 32) + F.shiftright("q.place", 32)
     others = (
-        labelled.alias("p").join(
-            labelled.alias("q"),
+        signed.alias("p").join(
+            signed.alias("q"),
             (F.col("p.token") == F.col("q.token")) & (F.col("p.cluster") < F.col("q.cluster"))
             & _may_link("p", "q", min_percent) & (differing * (100 + min_percent) <= sizes * (100 - min_percent)),
         )
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )
-    joined = _verified(others, signatures, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
+    left = (
+        _across(near, clusters).union(_near(others, signatures, min_percent)).distinct()
+        .join(first, ["a", "b"], "left_anti").checkpoint()
+    )
+    joined = _verified(left, known, shingle_words, levels, min_percent).union(clusters.toDF("a", "b"))
     found = components(joined).withColumnRenamed("component", "component_id")
-    for table in (postings, signatures, labelled):
+    for table in (postings, signatures, signed):
         table.unpersist()
 
     members = groups.join(found, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))

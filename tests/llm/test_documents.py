@@ -10,15 +10,18 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plateful.llm.decontamination import find_benchmark_passages
-from plateful.llm.jaccard_join import near_duplicates
+from plateful.llm.filters import membership_filter
+from plateful.llm.jaccard_join import _shared_tokens, _shingle_rows, near_duplicates
 from plateful.llm.line_rules import LineModel, _slope, apply_line_rules, fit_lines
 from plateful.llm.lm_scoring import score_texts
 from plateful.llm.mixing import mix_sources
 from plateful.llm.quality_model import fit_quality, score_quality
+from plateful.llm.words import text_groups
 
 SCHEMA = "doc_id long, text string, source string, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +76,23 @@ def test_long_near_copies_of_different_lengths_link(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
 
 
+@pytest.mark.parametrize("own, linked", [(20, False), (8, True)])
+def test_only_shingles_that_can_link_are_shuffled(spark, own, linked):
+    """Two invented texts of 100 shingles, of which the first ``own`` differ."""
+    shared = [f"s{i}" for i in range(104 - own)]
+    texts = [[f"{letter}{i}" for i in range(own)] + shared for letter in "xy"]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    # Shingles that start in the texts' own words are rare; the shared ones come after them.
+    hashes = [_shingle_rows(group, 5)[0] for group in text_groups(pa.array([" ".join(t) for t in texts]))]
+    levels = np.zeros(1 << 22, np.uint8)
+    slots, counts = np.unique(np.concatenate(hashes) & np.uint64(len(levels) - 1), return_counts=True)
+    levels[slots.astype(np.int64)] = counts
+    share = spark.sparkContext.broadcast
+    tokens = _shared_tokens(docs, 5, 75, share(levels), share(membership_filter(docs.select("doc_id"))))
+    assert (tokens.count() > 0) == linked
+    assert [r["component_id"] for r in near_duplicates(docs).orderBy("doc_id").collect()] == [0, 0 if linked else 1]
+
+
 def test_benchmark_passages_match_a_plain_search(spark, docs, rows):
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, " ".join(rows[0][1].split(" ")[2:22])), (2, rows[3][1]), (2, None), (3, "two WORDS"), (None, "one"), (4, ""), (10, "absent words")]
