@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateful.llm.decontamination import find_benchmark_passages
+from plateful.llm.filters import without
 from plateful.llm.jaccard_join import near_duplicates
 from plateful.llm.line_rules import apply_line_rules, fit_lines
 from plateful.llm.mixing import mix_sources
@@ -33,14 +34,13 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text; rows without an id stay."""
     found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, found.where("contaminated").select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

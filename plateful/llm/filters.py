@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,24 @@ def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows whose value of the first column of ``gone``, a long, is not in it; null is never in it.
+
+    Most rows surely stay by a membership filter.  Only the others are shuffled,
+    so wide rows such as texts stay where they are.
+    """
+    name = gone.columns[0]
+    gone = gone.where(F.col(name).isNotNull()).distinct().persist(StorageLevel.DISK_ONLY)
+    table = rows.sparkSession.sparkContext.broadcast(membership_filter(gone, bits_for(gone.count())))
+
+    def listed(values: pa.Array) -> pa.Array:
+        found = passes(table.value, values.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(found & values.is_valid().to_numpy(zero_copy_only=False))
+
+    maybe = F.arrow_udf(listed, "boolean")(F.col(name).cast("long"))
+    return rows.where(~maybe).union(rows.where(maybe).join(gone, name, "left_anti").select(*rows.columns))
+
+
 def _narrow(counts: np.ndarray) -> np.ndarray:
     """Counts as single bytes if they all fit."""
     return counts.astype(np.uint8) if counts.max() < 256 else counts

@@ -12,6 +12,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from plateful.llm.filters import without
 from plateful.llm.line_runs import LineRuns, drop_repeated_lines
 from plateful.llm.ranked_search import Segment, search_documents
 from plateful.llm.target_sampling import resample_like, word_run_buckets
@@ -175,3 +176,15 @@ def test_runs_are_merged_by_level_and_leave_settled_lines_out(spark):
     assert [tuple(r) for r in runs.repeated().collect()] == [(1, 1, 2, 100)]
     runs.close()
     assert not runs.runs
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("if(id = 501, null, id) AS doc_id", "concat('text ', id) AS text")
+    gone = spark.range(0, 1000, 2).selectExpr("id AS doc_id").union(spark.createDataFrame([(None,), (4,)], "doc_id long"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r["text"] for r in without(rows, gone).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [f"text {i}" for i in range(1, 1000, 2)]  # a shuffle would change their order
