@@ -48,6 +48,8 @@ _LEAST_BITS = 256
 _BLOCK_BITS, _REST_BITS = 12, 28
 # A shingle of so many documents pairs all of them at once.
 _FEW = 8
+# So many earlier tokens tell whether two documents meet at one of them.
+_EARLIER = 8
 
 
 def _shingle_rows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -264,6 +266,15 @@ def _near(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", F.col("m") + F.col("n"), "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _with_hubs(near: DataFrame) -> DataFrame:
+    """Each document's pair with the partner that has the most partners itself."""
+    ends = near.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    partners = ends.groupBy("node").agg(F.count("*").alias("partners")).withColumnRenamed("node", "other")
+    other = F.when(F.col("node") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    best = F.max(F.struct("partners", "other", "a", "b")).alias("best")
+    return ends.withColumn("other", other).join(partners, "other").groupBy("node").agg(best).select("best.a", "best.b").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough; only the sets of these pairs are shuffled."""
 
@@ -289,6 +300,19 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, levels, percent: int
     return links
 
 
+def _with_earlier(postings: DataFrame) -> DataFrame:
+    """The postings with ``earlier``, the first few tokens that the same set has before this one.
+
+    Two sets that have one of these in common meet there already, as rarer
+    shingles only leave them more room to be similar.
+    """
+    held = postings.groupBy("node", "cluster", F.shiftright("place", 32).alias("size")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "token"))).alias("held")
+    )
+    rows = held.select("node", "cluster", F.slice("held.token", 1, _EARLIER).alias("first"), F.posexplode("held").alias("rank", "at"))
+    return rows.select("at.token", "node", "at.place", "cluster", F.slice("first", F.lit(1), F.col("rank")).alias("earlier"))
+
+
 def _across(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
     """The pairs whose documents are not in one cluster."""
     for node in ("a", "b"):
@@ -338,9 +362,13 @@ def near_duplicates(
     several.unpersist()
     signatures = _signatures(known, shingle_words, levels, holders).persist(StorageLevel.DISK_ONLY)
 
-    # Each is paired with the groups that speak for the shingle: all if they are few, else two.
-    drawn = F.struct(F.xxhash64("node", "token").alias("h"), "node")
-    tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min(drawn)["node"].alias("x"), F.max(drawn)["node"].alias("y"))
+    # Each is paired with the groups that speak for the shingle: all if they are few, else one drawn by
+    # hash and the one with the fewest rarer shingles, which of near copies is the least changed.
+    drawn = F.xxhash64("node", "token").alias("h")
+    rarer = (F.col("place").bitwiseAND(0xFFFFFFFF) / F.shiftright("place", 32)).alias("rarer")
+    tokens = postings.groupBy("token").agg(
+        F.count("*").alias("n"), F.min(F.struct(rarer, drawn, "node"))["node"].alias("x"), F.max(F.struct(drawn, "node"))["node"].alias("y"),
+    )
     speakers = postings.join(tokens, "token").where((F.col("n") <= _FEW) | F.col("node").isin(F.col("x"), F.col("y")))
     spoken = (
         postings.alias("p").join(speakers.select("token", "node", "place").alias("q"), F.col("p.token") == F.col("q.token"))
@@ -349,8 +377,8 @@ def near_duplicates(
     )
     near = _near(spoken, signatures, min_percent).checkpoint()
 
-    # Links of each group to its first likely partner make clusters.
-    first = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    # Links of each group to one likely partner make clusters.
+    first = _with_hubs(near).checkpoint()
     clusters = components(_verified(first, known, shingle_words, levels, min_percent))
 
     # What is left: pairs of groups from different clusters.
@@ -360,14 +388,18 @@ def near_duplicates(
         .withColumn("cluster", F.coalesce("component", "node")).drop("component").checkpoint()
     )
     mixed = labelled.groupBy("token").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y")).where("x <> y").select("token")
-    signed = labelled.join(mixed, "token", "left_semi").join(signatures.select("node", *_SIGNATURE), "node").persist(StorageLevel.DISK_ONLY)
+    signed = (
+        _with_earlier(labelled.join(mixed, "token", "left_semi"))
+        .join(signatures.select("node", *_SIGNATURE), "node").persist(StorageLevel.DISK_ONLY)
+    )
     differing = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in _SIGNATURE), F.lit(0))
     sizes = F.shiftright("p.place", 32) + F.shiftright("q.place", 32)
     others = (
         signed.alias("p").join(
             signed.alias("q"),
             (F.col("p.token") == F.col("q.token")) & (F.col("p.cluster") < F.col("q.cluster"))
-            & _may_link("p", "q", min_percent) & (differing * (100 + min_percent) <= sizes * (100 - min_percent)),
+            & _may_link("p", "q", min_percent) & (differing * (100 + min_percent) <= sizes * (100 - min_percent))
+            & ~F.arrays_overlap("p.earlier", "q.earlier"),
         )
         .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
     )

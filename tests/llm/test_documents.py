@@ -14,9 +14,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plateful.llm import jaccard_join
 from plateful.llm.decontamination import find_benchmark_passages
 from plateful.llm.filters import membership_filter
-from plateful.llm.jaccard_join import _shared_tokens, _shingle_rows, near_duplicates
+from plateful.llm.jaccard_join import _shared_tokens, _shingle_rows, _with_earlier, near_duplicates
 from plateful.llm.line_rules import LineModel, _slope, apply_line_rules, fit_lines
 from plateful.llm.lm_scoring import score_texts
 from plateful.llm.mixing import mix_sources
@@ -93,6 +94,38 @@ def test_only_shingles_that_can_link_are_shuffled(spark, own, linked):
     assert [r["component_id"] for r in near_duplicates(docs).orderBy("doc_id").collect()] == [0, 0 if linked else 1]
 
 
+def test_many_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Invented copies of one text, each with up to six words changed, so that many pairs of copies do not link."""
+    rng = random.Random(3)
+    texts = []
+    for i in range(300):
+        words = [f"w{k}" for k in range(150)]
+        for place in rng.sample(range(150), i % 7):
+            words[place] = f"changed{i}at{place}"
+        texts.append((i, " ".join(words)))
+    compared = []
+    verified = jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    sets = [{tuple(t.split(" ")[k : k + 5]) for k in range(146)} for _, t in texts]
+    part = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if part[a] != part[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((part[a], part[b]))
+                part = [low if p == high else p for p in part]
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(part))
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_two_sets_meet_at_one_shared_shingle(spark):
+    rows = [(token, node, 100 << 32 | token + node, node) for node in (1, 2) for token in range(node, 30)]
+    held = _with_earlier(spark.createDataFrame(rows, "token long, node long, place long, cluster long"))
+    assert held.count() == len(rows)
+    pairs = held.alias("p").join(held.alias("q"), "token").where("p.node < q.node and not arrays_overlap(p.earlier, q.earlier)")
+    assert [r["token"] for r in pairs.select("token").collect()] == [2]
+
+
 def test_benchmark_passages_match_a_plain_search(spark, docs, rows):
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, " ".join(rows[0][1].split(" ")[2:22])), (2, rows[3][1]), (2, None), (3, "two WORDS"), (None, "one"), (4, ""), (10, "absent words")]
